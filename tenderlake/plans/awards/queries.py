@@ -1,0 +1,239 @@
+"""Entry points of the award model. `data_dir` is an export or a warehouse.
+
+`today` decides which offers count as lost and which as open. The reports on open offers use the
+model-free baseline score unless `predictions_dir` names a warehouse with published predictions.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderlake.functions.calendar import DEFAULT_TODAY
+from tenderlake.functions.text import EXAMPLE_SEARCHES
+from tenderlake.plans.awards import evaluation, ranking, scoring, splits, tuning
+from tenderlake.plans.awards.encoding import Encoder
+from tenderlake.plans.awards.features import (
+    BASELINE_INPUTS,
+    FEATURES,
+    IDENTITY,
+    LINE_STATE,
+    baseline_score,
+    candidates,
+    labelled,
+    still_open,
+)
+from tenderlake.plans.awards.history import offer_history
+from tenderlake.plans.awards.models import BoostingSettings, ForestSettings, fit
+from tenderlake.plans.curated.star import StarSchema, open_star
+from tenderlake.sources.schemas import OFFER_LINE
+from tenderlake.sources.scratch import materialize
+from tenderlake.sources.warehouse import Warehouse
+
+
+def offer_history_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer with its supplier's track record from strictly earlier days."""
+    return offer_history(open_star(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The ten features and the label of every offer line whose outcome is known."""
+    rows = _labelled(spark, data_dir, today, *FEATURES)
+    return rows.select(*OFFER_LINE, "offered_on", *FEATURES, "won")
+
+
+def pending_set(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The ten features of the offers that await a decision."""
+    offers = candidates(open_star(spark, data_dir), *FEATURES, *LINE_STATE)
+    return still_open(offers, today).select(*IDENTITY, *FEATURES)
+
+
+def chronological_split(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The labelled offers in time order: the oldest 80 percent train, the newest test."""
+    return _split(spark, data_dir, today).drop("block")
+
+
+def split_class_balance(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Size, dates and class balance of the train and test sets, with the majority baseline."""
+    return splits.class_balance(_split(spark, data_dir, today))
+
+
+def expanding_time_folds(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The five validation folds, each fitting on the past and checking on what follows."""
+    return splits.fold_summary(_split(spark, data_dir, today))
+
+
+def feature_encoding(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The model's inputs for every labelled offer, by rules learned from the train rows only."""
+    split = _split(spark, data_dir, today, *FEATURES)
+    train, _ = splits.train_and_test(split)
+    return split.select(*OFFER_LINE, "split", Encoder.learn(train).inputs().alias("features"))
+
+
+def train_award_forest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Train and save the random forest; returns its predictions for the newest offers."""
+    split = _split(spark, data_dir, today, *FEATURES)
+    return scoring.train_forest(split, Warehouse(spark, warehouse_dir))
+
+
+def score_open_offers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    force: bool = False,
+) -> DataFrame:
+    """Retrain the forest if due or forced, then publish the chances of all open offers."""
+    star, warehouse = open_star(spark, data_dir), Warehouse(spark, warehouse_dir)
+    scored = scoring.refresh_predictions(star, warehouse, today, force)
+    return scored.select(*IDENTITY, "probability")
+
+
+def train_award_boosting(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Train boosted trees, the forest's lighter rival; returns predictions for the newest offers."""
+    train, test = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
+    scored = fit(train, BoostingSettings()).score(test)
+    return evaluation.with_prediction(scored.select(*OFFER_LINE, "won", "probability"))
+
+
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The forest's inputs ranked by how much they contribute to its splits."""
+    train, _ = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
+    return fit(train, ForestSettings()).importances(spark)
+
+
+def forest_random_search(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    draws: int = tuning.DRAWS,
+) -> DataFrame:
+    """Rank random forest settings by validation ROC AUC, and save the best one refitted."""
+    split = _split(spark, data_dir, today, *FEATURES)
+    (result,) = tuning.search(split, [tuning.FOREST_SPACE], Warehouse(spark, warehouse_dir), draws)
+    return result.ranking
+
+
+def boosting_random_search(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    draws: int = tuning.DRAWS,
+) -> DataFrame:
+    """Rank random boosting settings by validation ROC AUC, and save the best one refitted."""
+    split = _split(spark, data_dir, today, *FEATURES)
+    (result,) = tuning.search(split, [tuning.BOOSTING_SPACE], Warehouse(spark, warehouse_dir), draws)
+    return result.ranking
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    draws: int = tuning.DRAWS,
+) -> DataFrame:
+    """Tune the forest and the boosted trees, then judge both on the same held-out offers."""
+    split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
+    results = tuning.search(split, [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE], warehouse, draws)
+    return tuning.compare(split, {result.name: result.best for result in results}, warehouse)
+
+
+def roc_pr_curve(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The ROC and precision-recall curves of the baseline score on the test rows."""
+    return _baseline_curve(spark, data_dir, today).select(*evaluation.CURVE_COLUMNS)
+
+
+def classification_report(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """How well the baseline score classifies the test rows: the bar that a model must clear."""
+    return evaluation.class_report(evaluation.summary(_baseline_curve(spark, data_dir, today)))
+
+
+def ranked_open_offers(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = DEFAULT_TODAY,
+    predictions_dir: str | None = None,
+) -> DataFrame:
+    """Every open offer with its tender, buyer and supplier, its percentile and a priority."""
+    star = open_star(spark, data_dir)
+    return ranking.listing(_scored(star, today, predictions_dir, *ranking.LISTING_INPUTS), star)
+
+
+def open_offer_search(
+    spark: SparkSession,
+    data_dir: str,
+    texts: Sequence[str] = EXAMPLE_SEARCHES,
+    today: date = DEFAULT_TODAY,
+    predictions_dir: str | None = None,
+) -> DataFrame:
+    """The ranked open offers of the suppliers whose name or id contains a search text."""
+    return ranking.search_listing(ranked_open_offers(spark, data_dir, today, predictions_dir), texts)
+
+
+def supplier_open_offer_summary(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = DEFAULT_TODAY,
+    predictions_dir: str | None = None,
+) -> DataFrame:
+    """Each supplier's open offers by priority, and their median probability."""
+    star = open_star(spark, data_dir)
+    return ranking.supplier_summary(_scored(star, today, predictions_dir), star)
+
+
+def open_offer_score_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = DEFAULT_TODAY,
+    predictions_dir: str | None = None,
+) -> DataFrame:
+    """The distribution of the open offers' probabilities, in steps of five percent."""
+    return ranking.score_histogram(_scored(open_star(spark, data_dir), today, predictions_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str, today: date, *attributes: str) -> DataFrame:
+    star = open_star(spark, data_dir)
+    return labelled(candidates(star, *attributes), star, today).drop("tender_no", "supplier_id")
+
+
+def _split(spark: SparkSession, data_dir: str, today: date, *attributes: str) -> DataFrame:
+    return splits.split_by_time(_labelled(spark, data_dir, today, *attributes))
+
+
+def _baseline_curve(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    _, test = splits.train_and_test(_split(spark, data_dir, today, *BASELINE_INPUTS))
+    return evaluation.curve(test.withColumn("probability", baseline_score()))
+
+
+def _scored(
+    star: StarSchema, today: date, predictions_dir: str | None, *attributes: str
+) -> DataFrame:
+    if predictions_dir is None:
+        offers = candidates(star, *BASELINE_INPUTS, *LINE_STATE, *attributes)
+        scored = still_open(offers, today).withColumn("probability", baseline_score())
+    else:
+        predictions = Warehouse(star.spark, predictions_dir).read(scoring.PREDICTIONS)
+        predictions = predictions.select(*OFFER_LINE, "probability")
+        scored = candidates(star, *attributes).join(predictions, list(OFFER_LINE))
+    return materialize(scored.select(*IDENTITY, *attributes, "probability"))

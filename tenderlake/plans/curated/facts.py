@@ -33,6 +33,11 @@ def typed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dates | numbers)
 
 
+def converted(rows: DataFrame) -> DataFrame:
+    """Turn the money columns of typed rows into colones."""
+    return rows.withColumns({name: in_colones(name) for name in rows.columns if name in _MONEY})
+
+
 def current(rows: DataFrame, keys: Sequence[str], columns: Collection[str]) -> DataFrame:
     """The latest staged row per key, typed."""
     return typed(latest(rows, keys, columns))
@@ -48,7 +53,7 @@ def tender_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     headers = current(staging("stg_tenders"), ["tender_no"], needed)
     if "awarded" in needed:
         lines = mark(lines, staging("stg_award_lines"), TENDER_LINE, "awarded")
-    return _converted(lookup(lines, headers, ["tender_no"], "inner"))
+    return converted(lookup(lines, headers, ["tender_no"], "inner"))
 
 
 def offer_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
@@ -56,7 +61,7 @@ def offer_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     needed = _with_currency(columns)
     if "line_amount" in needed:
         needed |= {"quantity", "unit_price"}
-    lines = _converted(current(staging("stg_offer_lines"), OFFER_LINE, needed))
+    lines = converted(current(staging("stg_offer_lines"), OFFER_LINE, needed))
     if "line_amount" in needed:
         lines = lines.withColumn("line_amount", F.col("quantity") * F.col("unit_price"))
     headers = current(staging("stg_offers"), ["offer_no"], needed)
@@ -68,7 +73,7 @@ def award_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     needed = _with_currency(columns)
     winners = current(staging("stg_award_lines"), AWARD_LINE, needed)
     decisions = current(staging("stg_awards"), TENDER_LINE, needed - {"product_code"})
-    return _converted(lookup(winners, decisions, TENDER_LINE, "inner"))
+    return converted(lookup(winners, decisions, TENDER_LINE, "inner"))
 
 
 def with_budget_ratio(offers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,7 +103,3 @@ def with_competition(offers: DataFrame) -> DataFrame:
 
 def _with_currency(columns: Collection[str]) -> set[str]:
     return {*columns, *(CURRENCY if _MONEY.intersection(columns) else ())}
-
-
-def _converted(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: in_colones(name) for name in rows.columns if name in _MONEY})

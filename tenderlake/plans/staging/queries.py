@@ -1,0 +1,85 @@
+"""Entry points that load the downloads of the export `data_dir` into a warehouse's staging."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderlake.functions.calendar import DEFAULT_RUN_TIME, open_period, periods_between
+from tenderlake.operators.joins import merge_groups
+from tenderlake.plans.staging import loading
+from tenderlake.plans.staging.notices import download_notices
+from tenderlake.sources.csv_drops import read_records, with_target
+from tenderlake.sources.schemas import SOURCES
+from tenderlake.sources.scratch import small_frame
+from tenderlake.sources.warehouse import Export, Warehouse
+
+FIRST_PUBLISHED_PERIOD = "202301"
+
+
+def ingest_drop_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Read each month's newest CSV files into the eight staging tables; returns the stored rows."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loading.adopt_export(export, warehouse, [loading.CATALOGUE])
+    loading.load_downloads(export.downloads(), warehouse)
+    return loading.staged_records(warehouse.read)
+
+
+def ingest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every download for unknown or missing files, missing columns and malformed records."""
+    pieces = with_target(Export(spark, data_dir).downloads())
+    return download_notices(pieces, read_records(pieces.where(F.col("target").isNotNull())))
+
+
+def staging_period_replace(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace the delivered months in existing staging; returns each month before and after."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loading.adopt_export(export, warehouse)
+    before = loading.staged_months(warehouse.read)
+    before = before.select("target", "period", F.col("row_count").alias("rows_before"))
+    delivered = loading.delivery_frame(spark, loading.load_downloads(export.downloads(), warehouse))
+    after = loading.staged_months(warehouse.read)
+    return (
+        merge_groups([before, delivered, after], "target", "period")
+        .fillna(0)
+        .select(
+            "target",
+            "period",
+            (F.col("pieces") > 0).alias("replaced"),
+            "rows_before",
+            F.col("row_count").alias("rows_after"),
+            F.col("nulls").alias("nulls_after"),
+            F.col("chars").alias("chars_after"),
+        )
+    )
+
+
+def backfill_months(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first: str = FIRST_PUBLISHED_PERIOD,
+    last: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Load the months from `first` to `last` or the open one; returns what became of each."""
+    periods = periods_between(first, last or open_period(run_time))
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loading.adopt_export(export, warehouse)
+    deliveries = loading.backfill(export.downloads(), warehouse, periods)
+
+    slots = [(period, target) for period in periods for target in SOURCES]
+    facts = [
+        small_frame(spark, slots, "period string, target string"),
+        loading.delivery_frame(spark, deliveries),
+        loading.staged_months(warehouse.read).where(F.col("period").isin(periods)),
+    ]
+    status = (
+        F.when(F.col("pieces") > 0, "loaded").when(F.col("row_count") > 0, "kept").otherwise("absent")
+    )
+    months = merge_groups(facts, "period", "target").fillna(0)
+    return months.select("period", "target", status.alias("status"), "row_count")

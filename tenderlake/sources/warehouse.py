@@ -6,13 +6,13 @@ jobs store: staging, the star schema, models and published reports.
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.session import configure
 from tenderlake.sources.files import Folder
+from tenderlake.sources.landing import read_landing_folder
 from tenderlake.sources.published import PartitionedTable, current_release, new_release
 from tenderlake.sources.schemas import DROP_FILES_SCHEMA, SEGMENT_NAMES_SCHEMA, SOURCES
 from tenderlake.sources.scratch import shared_folder
@@ -44,6 +44,12 @@ class Export:
         """A table, read with its declared schema."""
         return self.spark.read.schema(_EXPORT_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def downloads(self) -> DataFrame:
+        """The CSV downloads: the `drop_files` table, or else the month folders in `landing`."""
+        if self.has("drop_files"):
+            return self.read("drop_files")
+        return read_landing_folder(self.spark, f"{self.path}/landing")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and of those added later."""
         reader = self.spark.readStream.schema(_EXPORT_SCHEMAS[name])
@@ -67,19 +73,14 @@ class Warehouse:
         """The path of one of the warehouse's parts."""
         return f"{self.path}/{name}"
 
-    @cached_property
-    def staging(self) -> dict[str, PartitionedTable]:
-        """The eight staging tables, split by period."""
-        return {
-            name: PartitionedTable(
-                self.spark, self.folder(f"staging/{name}"), source.schema, "period"
-            )
-            for name, source in SOURCES.items()
-        }
+    def staging(self, name: str) -> PartitionedTable:
+        """One of the eight staging tables as it is now, split by period."""
+        path = self.folder(f"staging/{name}")
+        return PartitionedTable(self.spark, path, SOURCES[name].schema, "period")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a staging table or of a published table."""
-        rows = self.staging[name].read() if name in SOURCES else self.published(name)
+        rows = self.staging(name).read() if name in SOURCES else self.published(name)
         if rows is None:
             raise FileNotFoundError(f"{name} has not been published in {self.path}")
         return rows

@@ -1,0 +1,76 @@
+"""Entry points of the streaming jobs.
+
+Each follows tables of the export `data_dir`, handles the files that have arrived since its last run
+on the same `warehouse_dir`, and returns the stored result.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenderlake.plans.curated.facts import typed
+from tenderlake.plans.staging import loading
+from tenderlake.sources.warehouse import Export, Warehouse
+from tenderlake.streaming.batches import DEFAULT_BUCKETS, BucketedTable, catch_up
+from tenderlake.streaming.drop_loader import load_batch
+from tenderlake.streaming.line_competition import CompetitionTracker, offer_events
+
+
+def stream_drop_loader(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep staging at each month's newest download; returns what every loaded month holds."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    loading.adopt_export(export, warehouse, [loading.CATALOGUE])
+    catch_up(
+        export.stream("drop_files", files_per_batch),
+        lambda batch, batch_id: load_batch(batch, batch_id, warehouse),
+        warehouse,
+        "drop_loader",
+    )
+    return (
+        loading.delivery_frame(spark, loading.loaded_deliveries(warehouse))
+        .join(loading.staged_months(warehouse.read), ["target", "period"], "left")
+        .drop("fetched")
+        .fillna(0)
+    )
+
+
+def stream_supplier_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Keep the supplier register at each supplier's latest listing."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    listings = Export(spark, data_dir).stream("stg_suppliers", files_per_batch)
+    # The register keeps dates as text, because ties between listings are settled on the text.
+    register = BucketedTable(warehouse, "supplier_register", listings.schema, "supplier_id", buckets)
+    catch_up(
+        listings,
+        lambda batch, _: register.upsert_latest(batch, ["supplier_id"]),
+        warehouse,
+        "supplier_register",
+    )
+    return typed(register.read())
+
+
+def stream_line_competition(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Keep each tender line's offers, bidders, lowest price and last offer date current."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    events = offer_events(
+        export.stream("stg_offers", files_per_batch),
+        export.stream("stg_offer_lines", files_per_batch),
+    )
+    tracker = CompetitionTracker(warehouse, buckets)
+    catch_up(events, lambda batch, _: tracker.apply(batch), warehouse, "line_competition")
+    return tracker.competition.read()
