@@ -1,0 +1,175 @@
+"""Entry points of the supplier analysis. `data_dir` is an export or a warehouse.
+
+The reports on profiles use fixed rules to assign them, unless `profiles_dir` names a warehouse in
+which `supplier_segmentation` has published its clusters.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenderlake.functions.text import EXAMPLE_SEARCHES
+from tenderlake.plans.curated.star import open_star
+from tenderlake.plans.suppliers import diagnostics, features, profiles, segmentation
+from tenderlake.plans.suppliers.matrix import SupplierMatrix, by_variable
+from tenderlake.sources.scratch import materialize
+from tenderlake.sources.warehouse import Warehouse
+
+
+def supplier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bidder's volume, breadth, success, competition faced, pricing and money won."""
+    star = open_star(spark, data_dir)
+    return features.behaviour(star, "supplier_size", "supplier_type", "geo_zone")
+
+
+def supplier_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric supplier feature, which show their long tails."""
+    return features.measure_summary(features.behaviour(open_star(spark, data_dir)))
+
+
+def supplier_population_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers with enough history to be segmented against occasional ones."""
+    return features.population_split(features.bidding_volume(open_star(spark, data_dir)))
+
+
+def supplier_search(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = EXAMPLE_SEARCHES
+) -> DataFrame:
+    """Established suppliers by a piece of their name or id, the most active first."""
+    return features.search(open_star(spark, data_dir), texts)
+
+
+def supplier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven clustering variables of each established supplier: raw, transformed and scaled."""
+    forms = ("raw", "transformed", "z")
+    values = by_variable(_matrix(spark, data_dir).established, *forms)
+    return values.select("supplier_id", "variable", *forms)
+
+
+def supplier_variable_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the log transforms reduce the skew of the clustering variables."""
+    return diagnostics.skewness(_matrix(spark, data_dir))
+
+
+def supplier_variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of the clustering variables, to spot redundant ones."""
+    return diagnostics.correlations(_matrix(spark, data_dir))
+
+
+def supplier_variable_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributions of the four long-tailed variables before and after the log transform."""
+    return diagnostics.histograms(_matrix(spark, data_dir))
+
+
+def supplier_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two principal components of supplier behaviour."""
+    return diagnostics.component_loadings(_matrix(spark, data_dir))
+
+
+def supplier_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every established supplier on the plane of the first two principal components."""
+    return diagnostics.projection(_matrix(spark, data_dir))
+
+
+def supplier_segmentation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Cluster the established suppliers into four named profiles and publish the table."""
+    table = segmentation.cluster_profiles(_matrix(spark, data_dir, "supplier_size"))
+    return Warehouse(spark, warehouse_dir).publish(segmentation.PROFILE_TABLE, table)
+
+
+def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to eight groups compared by inertia, silhouette, Davies-Bouldin index and stability."""
+    return segmentation.compare_group_counts(_matrix(spark, data_dir))
+
+
+def assign_new_suppliers(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Give suppliers with little history the nearest profile, without clustering again."""
+    matrix = _matrix(spark, data_dir)
+    centres = segmentation.profile_centres(_with_profile(matrix, profiles_dir))
+    assigned = segmentation.assign_profiles(matrix.newcomers, centres)
+    return assigned.select("supplier_id", "profile", "distance")
+
+
+def refine_supplier_profiles(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Update a segmentation on current data, moving suppliers until the groups are stable."""
+    return segmentation.refine(_members(spark, data_dir, profiles_dir))
+
+
+def supplier_silhouette(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """How well each supplier fits its profile, with the mean and share of misfits per profile."""
+    return profiles.silhouettes(_members(spark, data_dir, profiles_dir))
+
+
+def profile_quality_scores(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """A segmentation's compactness, and its agreement with the nearest-centre grouping."""
+    return profiles.quality_scores(_members(spark, data_dir, profiles_dir))
+
+
+def profile_summary(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Each profile's size, median behaviour and share of the awarded money."""
+    return profiles.summary(_members(spark, data_dir, profiles_dir))
+
+
+def profile_z_means(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """How far each profile lies from the average supplier, in standard deviations."""
+    return profiles.z_means(_members(spark, data_dir, profiles_dir))
+
+
+def profile_size_mix(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Profiles by company size, as counts and as shares within each profile."""
+    return profiles.size_mix(_members(spark, data_dir, profiles_dir, "supplier_size"))
+
+
+def profile_size_association(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Whether company size explains the profile: chi-square, p-value and Cramér's V."""
+    return profiles.size_association(_members(spark, data_dir, profiles_dir, "supplier_size"))
+
+
+def profile_box_statistics(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Quartiles and whiskers of four key variables, to show how far the profiles overlap."""
+    return profiles.box_statistics(_members(spark, data_dir, profiles_dir))
+
+
+def supplier_vs_profile(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+) -> DataFrame:
+    """Every established supplier against its profile's median, in values and percentiles."""
+    return profiles.benchmarks(_members(spark, data_dir, profiles_dir))
+
+
+def _matrix(spark: SparkSession, data_dir: str, *register_columns: str) -> SupplierMatrix:
+    return SupplierMatrix.of(features.behaviour(open_star(spark, data_dir), *register_columns))
+
+
+def _members(
+    spark: SparkSession, data_dir: str, profiles_dir: str | None, *register_columns: str
+) -> DataFrame:
+    return _with_profile(_matrix(spark, data_dir, *register_columns), profiles_dir)
+
+
+def _with_profile(matrix: SupplierMatrix, profiles_dir: str | None) -> DataFrame:
+    suppliers = matrix.established
+    if profiles_dir is None:
+        return suppliers.withColumn("profile", segmentation.rule_profile())
+    published = Warehouse(suppliers.sparkSession, profiles_dir).read(segmentation.PROFILE_TABLE)
+    return materialize(suppliers.join(published.select("supplier_id", "profile"), "supplier_id"))
