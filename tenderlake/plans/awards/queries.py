@@ -25,7 +25,7 @@ from tenderlake.plans.awards.features import (
     still_open,
 )
 from tenderlake.plans.awards.history import offer_history
-from tenderlake.plans.awards.models import BoostingSettings, ForestSettings, fit
+from tenderlake.plans.awards.models import BoostingSettings, ForestSettings, TrainingData
 from tenderlake.plans.curated.star import StarSchema, open_star
 from tenderlake.sources.schemas import OFFER_LINE
 from tenderlake.sources.scratch import materialize
@@ -106,7 +106,7 @@ def train_award_boosting(
 ) -> DataFrame:
     """Train boosted trees, the forest's lighter rival; returns predictions for the newest offers."""
     train, test = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
-    scored = fit(train, BoostingSettings()).score(test)
+    scored = TrainingData.of(train).fit(BoostingSettings()).score(test)
     return evaluation.with_prediction(scored.select(*OFFER_LINE, "won", "probability"))
 
 
@@ -115,7 +115,7 @@ def forest_feature_importance(
 ) -> DataFrame:
     """The forest's inputs ranked by how much they contribute to its splits."""
     train, _ = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
-    return fit(train, ForestSettings()).importances(spark)
+    return TrainingData.of(train).fit(ForestSettings()).importances(spark)
 
 
 def forest_random_search(
@@ -138,10 +138,14 @@ def boosting_random_search(
     today: date = DEFAULT_TODAY,
     draws: int = tuning.DRAWS,
 ) -> DataFrame:
-    """Rank random boosting settings by validation ROC AUC, and save the best one refitted."""
-    split = _split(spark, data_dir, today, *FEATURES)
-    (result,) = tuning.search(split, [tuning.BOOSTING_SPACE], Warehouse(spark, warehouse_dir), draws)
-    return result.ranking
+    """Rank random boosting settings by validation ROC AUC, and save the best one refitted.
+
+    MLlib's boosting has no penalty on leaf values, so `l2` is not searched and is null.
+    """
+    split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
+    (result,) = tuning.search(split, [tuning.BOOSTING_SPACE], warehouse, draws)
+    unsearched = F.lit(None).cast("double").alias("l2")
+    return result.ranking.select("rank", *tuning.BOOSTING_SPACE.choices, unsearched, *tuning.SCORES)
 
 
 def model_comparison(

@@ -1,7 +1,7 @@
 """Session settings and concurrent job submission."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so the default factor of 5 can miss a third of a table.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose measured build partitions are all small needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -45,13 +47,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, in the caller's job group."""
+    """Submit independent Spark actions side by side, in the caller's job group.
+
+    After the first failure no further action is started.
+    """
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            for future in as_completed(futures):
+                future.result()
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -28,11 +28,12 @@ def defined(name: str, folder: str, staged_rows: str = "TRUE") -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names and types, and equal rows in any order."""
-    actual = actual.toArrow()
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
-    assert _columns(actual) == _columns(expected)
+    actual, expected = (
+        rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)
+    )
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
