@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _YEAR_FIRST = r"^(?!0000)\d{4}([-/])\d{1,2}\1\d{1,2} *\z"
 _DAY_FIRST = r"^ *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z"
-_NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_NUMBER_CHARACTERS = r"^[-+.0-9eE ]++\z"
 _UP_TO_16_SIGNIFICANT_DIGITS = r"^ *+0*\d{1,16} *+\z"
 _STARTS_WITH_16_DIGITS = r"^ *+\d{16}"
 _INFINITY = float("inf")
@@ -35,7 +35,7 @@ def read_date(text: Column | str) -> Column:
 def read_number(text: Column | str) -> Column:
     """A finite double written with an optional sign, point and exponent."""
     text = F.col(text) if isinstance(text, str) else text
-    number = F.when(text.rlike(_NUMBER), text).cast("double")
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("double")
     return F.when((number > -_INFINITY) & (number < _INFINITY), number)
 
 

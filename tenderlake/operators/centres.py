@@ -21,7 +21,8 @@ def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     """The `distance` to the nearest centre and its `index`; ties go to the earlier centre."""
     arrays = (f"array({', '.join(f'{float(value)!r}D' for value in centre)})" for centre in centres)
     candidate = f"struct({_distance_sql(len(centres[0]))} AS distance, place AS index)"
-    return F.expr(f"array_min(transform(array({', '.join(arrays)}), (centre, place) -> {candidate}))")
+    candidates = f"transform(array({', '.join(arrays)}), (centre, place) -> {candidate})"
+    return F.array_min(F.expr(candidates))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

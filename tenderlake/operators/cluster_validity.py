@@ -101,7 +101,7 @@ def with_silhouette(members: DataFrame, key: str, dimensions: int) -> DataFrame:
 def _rate(groups: pd.DataFrame) -> Compactness:
     centres, spreads = np.stack(groups["centre"].to_numpy()), groups["spread"].to_numpy()
     apart = np.linalg.norm(centres[:, None] - centres, axis=2)
-    overlap = np.divide(spreads[:, None] + spreads, apart, out=np.zeros_like(apart), where=apart > 0)
+    overlap = (spreads[:, None] + spreads) / np.where(apart > 0, apart, np.inf)
     return Compactness(
         len(groups),
         int(groups["members"].min()),

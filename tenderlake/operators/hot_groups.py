@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.sources.scratch import materialize
@@ -12,6 +12,11 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 500
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def split_hot(
     rows: DataFrame, keys: Sequence[str], at_most: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -21,7 +26,7 @@ def split_hot(
     lower. Groups are counted by hash, so a collision can only send an ordinary group the hot way.
     The rows are read several times and should come from a stored table.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint.alias("_hot")).count()
     hot_groups = sizes.where(F.col("count") > min(limit, at_most or limit)).select("_hot")

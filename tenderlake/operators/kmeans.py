@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.centres import squared_distances
 from tenderlake.operators.ordering import top_per_group
+from tenderlake.sources.scratch import checkpoint
 
 SEEDING_POOL = 1_000
 MAX_STEPS = 300
-# A run has settled once its centres' squared movement is below this; winners go on to the second.
+# A run has settled once its centres' squared movement is below this; leaders go on to the second.
 TOLERANCE = 1e-4
 FINAL_TOLERANCE = 1e-6
 
@@ -49,21 +50,33 @@ def best_kmeans(
     `points` has a unique `key` and at least max(ks) distinct points `z`. Random choices hang on the
     key, so the result does not depend on the order or partitioning of the rows.
     """
-    vectors = points.select("z").persist()
-    try:
-        solutions = _settle(vectors, _initial_centres(points, key, ks, seeds, starts), TOLERANCE)
-        winners: dict[tuple[int, int], Run] = {}
-        for run in sorted(solutions, key=lambda run: (_badness(solutions[run]), run)):
-            winners.setdefault((run.k, run.seed), run)
-        best = {run: solutions[run].centres for run in winners.values()}
-        return {(run.k, run.seed): end for run, end in _settle(vectors, best, FINAL_TOLERANCE).items()}
-    finally:
-        vectors.unpersist()
+    moving = _initial_centres(points, key, ks, seeds, starts)
+    vectors = checkpoint(points.select("z"))
+    solutions: dict[Run, Solution] = {}
+    means: dict[Run, np.ndarray] = {}
+    for _ in range(MAX_STEPS):
+        for run, sums in zip(moving, _sum_over_all(vectors, list(moving.values())), strict=True):
+            solutions[run] = Solution(moving[run], sums[:, 0], float(sums[:, 1].sum()))
+            means[run] = _means(sums, moving[run])
+        leaders = _leaders(solutions)
+        moving = {
+            run: means[run]
+            for run, solution in solutions.items()
+            if ((means[run] - solution.centres) ** 2).sum()
+            > (FINAL_TOLERANCE if run in leaders else TOLERANCE)
+        }
+        if not moving:
+            break
+    return {(run.k, run.seed): solutions[run] for run in leaders}
 
 
-def _badness(solution: Solution) -> tuple[bool, float]:
-    # Single precision hides the rounding noise that would reorder equally good runs.
-    return not solution.sizes.all(), float(np.float32(solution.inertia))
+def _leaders(solutions: dict[Run, Solution]) -> set[Run]:
+    def badness(run: Run) -> tuple:
+        # Single precision hides the rounding noise that would reorder equally good runs.
+        return not solutions[run].sizes.all(), np.float32(solutions[run].inertia), run
+
+    best_last = sorted(solutions, key=badness, reverse=True)
+    return set({(run.k, run.seed): run for run in best_last}.values())
 
 
 def _initial_centres(
@@ -78,7 +91,8 @@ def _initial_centres(
         distinct = np.unique([centres[np.lexsort(centres.T)].ravel() for centres in found], axis=0)
         return pd.DataFrame([(k, seed, start, flat) for start, flat in enumerate(distinct)])
 
-    draws = points.groupBy("z").agg(F.min(key).alias(key)).withColumn("seed", F.explode(F.lit(list(seeds))))
+    different = points.groupBy("z").agg(F.min(key).alias(key))
+    draws = different.withColumn("seed", F.explode(F.lit(list(seeds))))
     pools = top_per_group(draws, ["seed"], [F.xxhash64("seed", key), key], SEEDING_POOL)
     seeded = (
         pools.withColumn("k", F.explode(F.lit(list(ks))))
@@ -90,7 +104,7 @@ def _initial_centres(
 
 
 def _spread_out(pool: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007): each centre is likely far from the earlier ones."""
+    """k-means++ (Arthur and Vassilvitskii, 2007): a centre is likely far from earlier ones."""
     centres, gaps = [pool[generator.integers(len(pool))]], np.inf
     while len(centres) < k:
         gaps = np.minimum(gaps, ((pool - centres[-1]) ** 2).sum(axis=1))
@@ -106,22 +120,6 @@ def _settle_pool(pool: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return centres
 
 
-def _settle(
-    vectors: DataFrame, moving: dict[Run, np.ndarray], tolerance: float
-) -> dict[Run, Solution]:
-    solutions = {}
-    for _ in range(MAX_STEPS):
-        if not moving:
-            break
-        current, moving = moving, {}
-        for run, sums in zip(current, _sum_over_all(vectors, list(current.values())), strict=True):
-            solutions[run] = Solution(current[run], sums[:, 0], float(sums[:, 1].sum()))
-            means = _means(sums, current[run])
-            if ((means - current[run]) ** 2).sum() > tolerance:
-                moving[run] = means
-    return solutions
-
-
 def _sum_over_all(vectors: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
     """`_group_sums` of all points for the centres of each run, in one Spark job."""
     dimensions = runs[0].shape[1]
@@ -143,7 +141,8 @@ def _group_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: the points nearest to it, their squared distances, and their coordinate sums."""
     squares = squared_distances(points, centres)
     members = np.eye(len(centres))[squares.argmin(axis=1)]
-    return np.column_stack([members.sum(axis=0), (members * squares).sum(axis=0), members.T @ points])
+    inertias = np.einsum("ij,ij->j", members, squares)
+    return np.column_stack([members.sum(axis=0), inertias, members.T @ points])
 
 
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:

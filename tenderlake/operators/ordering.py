@@ -6,7 +6,7 @@ is handled alone, and what precedes it is added from a table with one row per sl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import join_groups
@@ -15,12 +15,22 @@ from tenderlake.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def by_group(keys: Sequence[str]) -> WindowSpec:
+    """A window per group, led by the keys' hash so that its sort compares numbers, not text."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """The same window over all rows of the group, sharing its sort."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered in `rank`.
 
     For limits below 1000 Spark trims every group before the shuffle, so hot groups do no harm.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(by_group(keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 

@@ -7,13 +7,14 @@ times and should come from a stored table. Rows with a null key have no peers an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.hot_groups import split_hot
 from tenderlake.operators.joins import lookup, stack
-from tenderlake.operators.ordering import number_rows
+from tenderlake.operators.ordering import by_group, number_rows, whole
 from tenderlake.operators.quantiles import interpolate, quantiles
+from tenderlake.sources.scratch import materialize
 
 MAX_PEERS = 1_000
 
@@ -21,7 +22,7 @@ MAX_PEERS = 1_000
 def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add `group_rows` and `group_median`, the median of the group's values, own included."""
     ordinary, hot = split_hot(rows.dropna(subset=list(keys)), keys, MAX_PEERS)
-    group = _whole(Window.partitionBy(*keys).orderBy(value))
+    group = whole(by_group(keys).orderBy(value))
     values = F.col("_values")
     lower, upper = (F.get(values, place - 1) for place in _middle_places(F.size(values)))
     listed = ordinary.withColumns(
@@ -29,6 +30,7 @@ def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     )
     parts = [listed.withColumn("group_median", interpolate(lower, upper, 0.5)).drop("_values")]
     if hot is not None:
+        hot = materialize(hot)
         sizes = hot.groupBy(*keys).agg(F.count("*").alias("group_rows"))
         medians = quantiles(hot, keys, value, {"group_median": 0.5}).drop("count")
         parts.append(lookup(hot, sizes.join(medians, list(keys), "left"), keys))
@@ -45,17 +47,19 @@ def with_rival_median(rows: DataFrame, keys: Sequence[str], owner: str, value: s
     ordinary, hot = split_hot(owned.dropna(subset=list(keys)), keys, MAX_PEERS)
     parts = [_rivals_from_lists(ordinary, keys, owner), _without_key(rows, keys)]
     if hot is not None:
-        parts.append(_rivals_from_ranks(hot, keys, owner))
+        parts.append(_rivals_from_ranks(materialize(hot), keys, owner))
     median = F.when(F.col("_value").isNotNull(), F.col("rival_median"))
     return stack(parts).select(*rows.columns, "owners", median.alias("rival_median"))
 
 
 def _rivals_from_lists(rows: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
-    own_rows = Window.partitionBy(*keys, owner).orderBy("_value")
-    group = _whole(Window.partitionBy(*keys).orderBy("_value"))
-    listed = rows.withColumns(
+    own_rows = Window.partitionBy("_hash", *keys, owner).orderBy("_value")
+    group = whole(Window.partitionBy("_hash", *keys).orderBy("_value"))
+    # One shuffle by group serves both windows.
+    grouped = rows.withColumn("_hash", F.xxhash64(*keys)).repartition("_hash")
+    listed = grouped.withColumns(
         {
-            "_own": F.collect_list("_value").over(_whole(own_rows)),
+            "_own": F.collect_list("_value").over(whole(own_rows)),
             "_own_place": F.row_number().over(own_rows),
         }
     ).withColumns(
@@ -114,9 +118,5 @@ def _middle_places(size: Column) -> tuple[Column, Column]:
     return F.floor((size + 1) / 2), F.floor(size / 2) + 1
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _without_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" OR ".join(f"{key} IS NULL" for key in keys))

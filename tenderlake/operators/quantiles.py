@@ -2,7 +2,8 @@
 
 Spark's own `percentile` holds all distinct values of a group in one task's memory. Here an ordinary
 group is sorted by a window. A hot group is never sorted whole: a histogram finds the narrow buckets
-that hold the wanted ranks, and only their distinct values are ranked, over many tasks.
+that hold the wanted ranks, and only their distinct values are ranked, over many tasks if even a
+bucket is too large for one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators.hot_groups import split_hot
+from tenderlake.operators.hot_groups import max_group_rows, split_hot
 from tenderlake.operators.joins import join_groups
-from tenderlake.operators.ordering import running_totals
+from tenderlake.operators.ordering import by_group, running_totals, whole
 from tenderlake.sources.scratch import materialize
 
 # Doubles span about 1455 natural logarithms, which bounds the size of a group's histogram.
@@ -67,10 +68,9 @@ def interpolate(lower: Column, upper: Column, fraction: Column | float) -> Colum
 
 def _rank_all(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every value the 0-based ranks `_first` to `_last` that it covers among `_size`."""
-    ascending = Window.partitionBy(*keys).orderBy("_value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ascending = by_group(keys).orderBy("_value")
     ranked = values.withColumns(
-        {"_first": F.row_number().over(ascending) - 1, "_size": F.count("*").over(whole)}
+        {"_first": F.row_number().over(ascending) - 1, "_size": F.count("*").over(whole(ascending))}
     )
     return ranked.withColumn("_last", F.col("_first"))
 
@@ -82,27 +82,30 @@ def _rank_near_levels(
     bucketed = values.withColumn("_bucket", _bucket(F.col("_value")))
     bucket_keys = [*keys, "_bucket"]
     group = Window.partitionBy(*keys)
-    through = F.sum("count").over(group.orderBy("_bucket"))
-    histogram = (
-        bucketed.groupBy(*bucket_keys)
-        .count()
-        .withColumns(
-            {
-                "_first": through - F.col("count"),
-                "_last": through - 1,
-                "_size": F.sum("count").over(group),
-            }
-        )
+    histogram = bucketed.groupBy(*bucket_keys).agg(
+        F.count("*").alias("count"), (F.min("_value") < F.max("_value")).alias("_mixed")
+    )
+    histogram = histogram.withColumn("_size", F.sum("count").over(group))
+    crowded = F.col("_mixed") & (F.col("count") > max_group_rows(values.sparkSession))
+    wanted = materialize(
+        _with_ranks(histogram, F.sum("count").over(group.orderBy("_bucket")))
+        .where(_covers_any(levels))
+        .select(*bucket_keys, F.col("_first").alias("_below"), "_size", crowded.alias("_crowded"))
     )
-    wanted = histogram.where(_covers_any(levels))
-    wanted = materialize(wanted.select(*bucket_keys, F.col("_first").alias("_below"), "_size"))
 
     candidates = join_groups(bucketed, wanted, bucket_keys, "inner")
     tally = candidates.groupBy(*bucket_keys, "_below", "_size", "_value").count()
-    through = F.col("_below") + F.col("count_through")
-    return running_totals(tally, bucket_keys, ["_value"], ["count"]).withColumns(
-        {"_first": through - F.col("count"), "_last": through - 1}
-    )
+    if wanted.where("_crowded").isEmpty():
+        so_far = Window.partitionBy(*bucket_keys).orderBy("_value")
+        tally = tally.withColumn("count_through", F.sum("count").over(so_far))
+    else:
+        tally = running_totals(tally, bucket_keys, ["_value"], ["count"])
+    return _with_ranks(tally, F.col("_below") + F.col("count_through"))
+
+
+def _with_ranks(tally: DataFrame, count_through: Column) -> DataFrame:
+    ranked = tally.withColumn("_last", count_through - 1)
+    return ranked.withColumn("_first", F.col("_last") - F.col("count") + 1)
 
 
 def _bucket(value: Column) -> Column:

@@ -1,14 +1,15 @@
 """The offers that the award model learns from and those it scores, with their features."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.calendar import DECISION_DAYS
+from tenderlake.functions.money import PRICE
 from tenderlake.operators.joins import lookup, mark
 from tenderlake.plans.awards.history import HISTORY, SUPPLIER_DAY, daily_history
+from tenderlake.plans.curated.facts import budget_ratio
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.sources.schemas import AWARD_LINE, OFFER_LINE, TENDER_LINE
 
@@ -29,18 +30,17 @@ IDENTITY = (*OFFER_LINE, "tender_no", "supplier_id")
 # What `still_open` and `baseline_score` read.
 LINE_STATE = ("awarded", "opens_on")
 BASELINE_INPUTS = ("prior_offers", "prior_wins", "bidders")
+# What a bidder is shown of a tender line.
+LINE_DETAILS = ("tender_title", "description", "tender_status", "published_on")
 
 # The attributes that come straight from a fact, and their names there.
-_OF_OFFER = {
-    "offered_quantity": "quantity",
-    **{name: name for name in ("budget_ratio", "bidders", "relative_price")},
-    **{name: name for name in ("unit_price", "currency", "fx_rate")},
+_OF_OFFER = {"offered_quantity": "quantity"} | {
+    name: name for name in ("bidders", "relative_price", "line_amount", *PRICE)
 }
-_OF_LINE = {
-    "requested_quantity": "quantity",
-    **{name: name for name in ("procedure_type", "institution_id", *LINE_STATE)},
-    **{name: name for name in ("tender_title", "description", "tender_status", "published_on")},
+_OF_LINE = {"requested_quantity": "quantity", "budget": "line_amount"} | {
+    name: name for name in ("procedure_type", "institution_id", *LINE_STATE, *LINE_DETAILS)
 }
+_DERIVED_FROM = {"awarded_suppliers": ["institution_id"], "budget_ratio": ["budget", "line_amount"]}
 _WINNER = (*AWARD_LINE, "supplier_id")
 
 
@@ -49,26 +49,31 @@ def candidates(star: StarSchema, *attributes: str) -> DataFrame:
 
     Only the tables behind those attributes are joined. A missing partner gives null.
     """
-    wanted = {*attributes, *(["institution_id"] if "awarded_suppliers" in attributes else [])}
+    wanted = set(attributes).union(*(_DERIVED_FROM.get(name, ()) for name in attributes))
     of_offer = {name: source for name, source in _OF_OFFER.items() if name in wanted}
     of_line = {name: source for name, source in _OF_LINE.items() if name in wanted}
     offer_columns = [*IDENTITY, "offered_on", *of_offer.values()]
-    line_columns = [*TENDER_LINE, *of_line.values()]
-    if attributes:
-        _keep_facts(star, wanted, offer_columns, line_columns)
+    with_history, with_products = not wanted.isdisjoint(HISTORY), "prior_products" in wanted
+    if with_history:
+        star.keep(
+            fact_offer_lines=offer_columns + (["product_code"] if with_products else []),
+            fact_award_lines=[*_WINNER, "institution_id"],
+        )
 
     rows = lookup(
         star.offer_lines(*offer_columns).toDF(*IDENTITY, "offered_on", *of_offer),
-        star.tender_lines(*line_columns).toDF(*TENDER_LINE, *of_line),
+        star.tender_lines(*TENDER_LINE, *of_line.values()).toDF(*TENDER_LINE, *of_line),
         TENDER_LINE,
         "inner",
     )
+    if "budget_ratio" in wanted:
+        rows = rows.withColumn("budget_ratio", budget_ratio())
     if "awarded_suppliers" in wanted:
         rows = star.with_institution(rows, "awarded_suppliers")
     if "supplier_size" in wanted:
         rows = star.with_supplier(rows, "supplier_size")
-    if not wanted.isdisjoint(HISTORY):
-        rows = lookup(rows, daily_history(star, "prior_products" in wanted), SUPPLIER_DAY)
+    if with_history:
+        rows = lookup(rows, daily_history(star, with_products), SUPPLIER_DAY)
     return rows.select(*IDENTITY, "offered_on", *attributes)
 
 
@@ -100,16 +105,3 @@ def baseline_score() -> Column:
     """
     wins, offers = (F.coalesce(name, F.lit(0)) for name in ("prior_wins", "prior_offers"))
     return (wins + 1) / ((offers + 2) * F.greatest("bidders", F.lit(1)))
-
-
-def _keep_facts(
-    star: StarSchema, wanted: set[str], offer_columns: Sequence[str], line_columns: Sequence[str]
-) -> None:
-    def if_wanted(attribute: str, column: str) -> list[str]:
-        return [column] if attribute in wanted else []
-
-    star.keep(
-        fact_offer_lines=[*offer_columns, *if_wanted("prior_products", "product_code")],
-        fact_tender_lines=[*line_columns, *if_wanted("budget_ratio", "line_amount")],
-        fact_award_lines=[*_WINNER, *if_wanted("awarded_suppliers", "institution_id")],
-    )

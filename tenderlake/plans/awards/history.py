@@ -35,13 +35,9 @@ def daily_history(star: StarSchema, with_products: bool = True) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     days = events.groupBy(*SUPPLIER_DAY).agg(*(F.sum(name).alias(name) for name in counts))
-    return (
-        days.withColumns(
-            {f"prior_{name}": F.coalesce(F.sum(name).over(earlier_days), F.lit(0)) for name in counts}
-        )
-        .withColumn("prior_success_rate", F.try_divide("prior_wins", "prior_offers"))
-        .drop(*counts)
-    )
+    priors = (F.sum(name).over(earlier_days).alias(f"prior_{name}") for name in counts)
+    history = days.select(*SUPPLIER_DAY, *priors).fillna(0)
+    return history.withColumn("prior_success_rate", F.try_divide("prior_wins", "prior_offers"))
 
 
 def offer_history(star: StarSchema) -> DataFrame:

@@ -104,7 +104,7 @@ def score_open_offers(
 def train_award_boosting(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
-    """Train boosted trees, the forest's lighter rival; returns predictions for the newest offers."""
+    """Train the forest's lighter rival; returns its predictions for the newest offers."""
     train, test = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
     scored = TrainingData.of(train).fit(BoostingSettings()).score(test)
     return evaluation.with_prediction(scored.select(*OFFER_LINE, "won", "probability"))
@@ -192,7 +192,8 @@ def open_offer_search(
     predictions_dir: str | None = None,
 ) -> DataFrame:
     """The ranked open offers of the suppliers whose name or id contains a search text."""
-    return ranking.search_listing(ranked_open_offers(spark, data_dir, today, predictions_dir), texts)
+    offers = ranked_open_offers(spark, data_dir, today, predictions_dir)
+    return ranking.search_listing(offers, texts)
 
 
 def supplier_open_offer_summary(

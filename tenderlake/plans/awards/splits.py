@@ -19,7 +19,8 @@ def split_by_time(labelled: DataFrame) -> DataFrame:
     ordered = number_rows(labelled, [], [F.asc_nulls_last("offered_on"), *OFFER_LINE])
     is_train = F.col("position") <= F.col("train_rows")
     blocks_after = F.expr(f"(train_rows - position) DIV (train_rows DIV {FOLDS + 1})")
-    block = F.when(is_train & (F.col("train_rows") > FOLDS), F.greatest(FOLDS - blocks_after, F.lit(0)))
+    in_a_block = is_train & (F.col("train_rows") > FOLDS)
+    block = F.when(in_a_block, F.greatest(FOLDS - blocks_after, F.lit(0)))
     return ordered.withColumn("train_rows", F.expr(f"group_rows * {TRAIN_PERCENT} DIV 100")).select(
         *labelled.columns,
         "position",

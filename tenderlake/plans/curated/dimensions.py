@@ -16,7 +16,9 @@ _CODE_SOURCES = ("stg_tender_lines", "stg_offer_lines", "stg_awards", "stg_award
 def products(staging: Staging, columns: Collection[str]) -> DataFrame:
     """One row per 16-digit code seen anywhere; its first two digits are its segment."""
     texts = stack(staging(name).select("product_code") for name in _CODE_SOURCES)
-    rows = texts.select(catalogue_code("product_code").alias("product_code")).distinct().dropna()
+    codes = texts.select(catalogue_code("product_code").alias("code"))
+    # With `distinct`, the null filter would sink to the scans and parse every text twice.
+    rows = codes.groupBy("code").agg(F.max("code").alias("product_code")).drop("code").dropna()
     if "description" in columns:
         rows = rows.join(_usual_descriptions(staging("stg_tender_lines")), "product_code", "left")
     rows = rows.withColumn("segment", F.expr(f"CAST(product_code DIV {10**14} AS INT)"))

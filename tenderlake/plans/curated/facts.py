@@ -6,7 +6,7 @@ them. It may return further columns.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import CURRENCY, in_colones
@@ -76,11 +76,15 @@ def award_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     return converted(lookup(winners, decisions, TENDER_LINE, "inner"))
 
 
+def budget_ratio() -> Column:
+    """The tender line's `budget` over the offered `line_amount`; above 1 the offer is within it."""
+    return F.try_divide("budget", "line_amount")
+
+
 def with_budget_ratio(offers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `budget_ratio`: the tender line's budget over the offered amount."""
+    """Add `budget_ratio`, null for offers on unknown tender lines."""
     budgets = lines.select(*TENDER_LINE, F.col("line_amount").alias("budget"))
-    compared = lookup(offers, budgets, TENDER_LINE)
-    return compared.withColumn("budget_ratio", F.try_divide("budget", "line_amount"))
+    return lookup(offers, budgets, TENDER_LINE).withColumn("budget_ratio", budget_ratio())
 
 
 def with_bidders(offers: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def latest_tenders(window: DemandWindow, limit: int = LATEST_TENDERS) -> DataFra
 
 
 def offers_per_line(window: DemandWindow) -> DataFrame:
-    """Per segment, the lines that drew one offer, two offers, and so on up to an open last class."""
+    """Per segment, the lines that drew one offer, two, and so on up to an open last class."""
     per_line = window.offers(window.lines()).groupBy("segment", *TENDER_LINE).count()
     offers = F.least("count", F.lit(LAST_OFFER_CLASS)).cast("int").alias("offers")
     classes = per_line.groupBy("segment", offers).agg(F.count("*").alias("lines"))

@@ -13,7 +13,7 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many amounts, quantities and rates of each month are missing, unreadable or not above 0."""
+    """How many amounts, quantities and rates a month has missing, unreadable or not above 0."""
     return parsing_audits.number_formats(open_staging(spark, data_dir))
 
 

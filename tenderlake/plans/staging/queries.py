@@ -79,7 +79,9 @@ def backfill_months(
         loading.staged_months(warehouse.read).where(F.col("period").isin(periods)),
     ]
     status = (
-        F.when(F.col("pieces") > 0, "loaded").when(F.col("row_count") > 0, "kept").otherwise("absent")
+        F.when(F.col("pieces") > 0, "loaded")
+        .when(F.col("row_count") > 0, "kept")
+        .otherwise("absent")
     )
     months = merge_groups(facts, "period", "target").fillna(0)
     return months.select("period", "target", status.alias("status"), "row_count")

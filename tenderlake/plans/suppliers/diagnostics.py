@@ -67,11 +67,11 @@ def histograms(matrix: SupplierMatrix) -> DataFrame:
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("width")
     )
     place = F.try_divide(HISTOGRAM_BINS * (F.col("value") - F.col("low")), "width")
-    step = F.least(F.floor(F.coalesce(place, F.lit(0)) + _EDGE_TOLERANCE), F.lit(HISTOGRAM_BINS - 1))
+    step = F.least(F.coalesce(place, F.lit(0)) + _EDGE_TOLERANCE, F.lit(HISTOGRAM_BINS - 1))
     edge = F.col("low") + F.col("bin") * F.col("width") / HISTOGRAM_BINS
     return (
         values.join(F.broadcast(ranges), series)
-        .withColumn("bin", step.cast("int"))
+        .withColumn("bin", F.floor(step).cast("int"))
         .groupBy(*series, "bin", edge.alias("lower_edge"))
         .agg(F.count("*").alias("suppliers"))
     )
@@ -92,7 +92,7 @@ def component_loadings(matrix: SupplierMatrix) -> DataFrame:
 def projection(matrix: SupplierMatrix) -> DataFrame:
     """Every established supplier on the plane of the leading principal components."""
     coordinates = [
-        sum(F.col("z")[axis] * loading for axis, loading in enumerate(loadings)).alias(f"pc{number}")
+        sum(F.col("z")[axis] * weight for axis, weight in enumerate(loadings)).alias(f"pc{number}")
         for number, (loadings, _) in enumerate(_components(matrix), start=1)
     ]
     suppliers = matrix.established.where(F.lit(matrix.size > COMPONENTS))
@@ -102,7 +102,8 @@ def projection(matrix: SupplierMatrix) -> DataFrame:
 def _covariance(matrix: SupplierMatrix) -> np.ndarray:
     """The covariance of the z values, which is the correlation of the transformed variables."""
     axes = product(range(DIMENSIONS), repeat=2)
-    moments = matrix.established.selectExpr(*(f"coalesce(avg(z[{a}] * z[{b}]), 0)" for a, b in axes))
+    products = (f"coalesce(avg(z[{a}] * z[{b}]), 0)" for a, b in axes)
+    moments = matrix.established.selectExpr(*products)
     return np.reshape(tuple(moments.first()), (DIMENSIONS, DIMENSIONS))
 
 

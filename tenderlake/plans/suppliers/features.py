@@ -41,7 +41,8 @@ def is_established() -> Column:
 
 def bidding_volume(star: StarSchema) -> DataFrame:
     """Just `lines_offered` and `lines_resolved`, which cost far less than all of `behaviour`."""
-    bids = mark(star.offer_lines(*_BID).dropna(), star.award_lines(*TENDER_LINE), TENDER_LINE, "resolved")
+    decided = star.award_lines(*TENDER_LINE)
+    bids = mark(star.offer_lines(*_BID).dropna(), decided, TENDER_LINE, "resolved")
     return bids.groupBy("supplier_id").agg(*_volume())
 
 
@@ -72,7 +73,8 @@ def measure_summary(suppliers: DataFrame) -> DataFrame:
         F.max("value").alias("maximum"),
     )
     names = small_frame(suppliers.sparkSession, zip(MEASURES), "feature string")
-    return merge_groups([names, moments, quantiles(values, ["feature"], "value", levels)], "feature").select(
+    percentiles = quantiles(values, ["feature"], "value", levels)
+    return merge_groups([names, moments, percentiles], "feature").select(
         "feature",
         F.coalesce("count", F.lit(0)).alias("suppliers"),
         "mean",
@@ -95,7 +97,8 @@ def population_split(suppliers: DataFrame) -> DataFrame:
             F.try_divide(lines, F.sum("lines_offered")).alias("line_share"),
         )
 
-    both = F.array(population("segmented", is_established()), population("occasional", ~is_established()))
+    established = is_established()
+    both = F.array(population("segmented", established), population("occasional", ~established))
     return suppliers.agg(both.alias("populations")).select(F.inline("populations"))
 
 
@@ -140,7 +143,7 @@ def _reach(star: StarSchema) -> DataFrame:
         )
     )
     segments = (
-        star.with_product(bids.select("supplier_id", "product_code").distinct(), "segment")
+        star.with_product(bids, "segment")
         .groupBy("supplier_id")
         .agg(F.count_distinct("segment").alias("segments"))
     )

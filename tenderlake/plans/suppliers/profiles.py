@@ -70,8 +70,8 @@ def box_statistics(members: DataFrame) -> DataFrame:
     )
     levels = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    reach = WHISKER_REACH * (q3 - q1)
-    inside = F.when(value.between(q1 - reach - _FENCE_TOLERANCE, q3 + reach + _FENCE_TOLERANCE), value)
+    reach = WHISKER_REACH * (q3 - q1) + _FENCE_TOLERANCE
+    inside = F.when(value.between(q1 - reach, q3 + reach), value)
     return (
         values.join(F.broadcast(quantiles(values, _CELL, "value", levels)), _CELL)
         .groupBy(*_CELL, *levels)

@@ -1,8 +1,8 @@
-"""Giving established suppliers one of four behaviour profiles, and choosing the number of groups."""
+"""Giving established suppliers one of four behaviour profiles, and checking that four is right."""
 
 import logging
-import statistics
 from collections import defaultdict
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,11 @@ GROUP_COUNTS = range(2, 9)
 
 # Groups are named by their centres, in this order, so names do not depend on how k-means numbers
 # them. The group that is left over is 'focused'.
-_NAMING_RULES = (("generalist", max, "lines"), ("no_awards", min, "success"), ("niche", min, "rivals"))
+_NAMING_RULES = (
+    ("generalist", max, "lines"),
+    ("no_awards", min, "success"),
+    ("niche", min, "rivals"),
+)
 
 
 def rule_profile() -> Column:
@@ -52,7 +56,7 @@ def name_groups(centres: np.ndarray) -> dict[str, np.ndarray]:
 def cluster_profiles(matrix: SupplierMatrix) -> DataFrame:
     """The profile table: each established supplier's k-means profile and its main figures."""
     suppliers, k = matrix.established, len(PROFILES)
-    log.info("clustering %d suppliers, leaving out %d occasional ones", matrix.size, matrix.occasional)
+    log.info("clustering %d suppliers, without %d occasional ones", matrix.size, matrix.occasional)
     if _distinct_points(suppliers) >= k:
         solution = best_kmeans(suppliers, "supplier_id", [k], [SEED], STARTS)[k, SEED]
         centres = name_groups(solution.centres)
@@ -143,7 +147,9 @@ def compare_group_counts(matrix: SupplierMatrix) -> DataFrame:
         own, *others = (
             nearest_centre(solutions[k, seed].centres)["index"] for seed in (SEED, *STABILITY_SEEDS)
         )
-        return F.struct(F.lit(k).alias("grouping"), own.alias("group"), F.array(*others).alias("others"))
+        return F.struct(
+            F.lit(k).alias("grouping"), own.alias("group"), F.array(*others).alias("others")
+        )
 
     members = materialize(suppliers.select("*", F.inline(F.array(*map(membership, ks)))))
     shapes, silhouettes, stability = run_concurrently(
@@ -182,4 +188,4 @@ def _stability(members: DataFrame) -> dict[int, float]:
     overlaps = defaultdict(lambda: defaultdict(dict))
     for grouping, group, seed, other, suppliers in pairs.groupBy(*pairs.columns).count().collect():
         overlaps[grouping][seed][group, other] = suppliers
-    return {k: statistics.fmean(map(adjusted_rand, seeds.values())) for k, seeds in overlaps.items()}
+    return {k: fmean(map(adjusted_rand, seeds.values())) for k, seeds in overlaps.items()}

@@ -19,6 +19,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose measured build partitions are all small needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # This text compresses some thirtyfold, so a file's size justifies a broadcast only when it is
+    # tiny. Anything larger is broadcast only after its rows have been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 STARTUP_SETTINGS = {

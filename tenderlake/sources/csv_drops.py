@@ -8,7 +8,7 @@ regular expressions where they lie, without a shuffle. Python only matches names
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tenderlake.functions.text import fold_name
 from tenderlake.sources.schemas import SOURCES
@@ -17,13 +17,20 @@ from tenderlake.sources.schemas import SOURCES
 # linear time and no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTE_ORDER_MARK = "\N{BOM}"
 
 _TARGETS = {fold_name(source.file_name): name for name, source in SOURCES.items()}
 _HEADERS = {
-    name: [fold_name(header) for header in source.headers.values()]
+    name: {column: fold_name(header) for column, header in source.headers.items()}
     for name, source in SOURCES.items()
 }
+_FIELDS = [f"field_{at}" for at in range(max(map(len, _HEADERS.values())))]
+_LAYOUT = StructType(
+    [
+        StructField("places", ArrayType(IntegerType())),
+        StructField("missing", ArrayType(StringType())),
+    ]
+)
 
 
 def with_target(drops: DataFrame) -> DataFrame:
@@ -34,9 +41,8 @@ def with_target(drops: DataFrame) -> DataFrame:
 def read_records(pieces: DataFrame) -> DataFrame:
     """One row per header and record of pieces with a known target.
 
-    `fields` holds the target's columns in their declared order. It is null for a header, and for a
-    record with too many fields, which cannot be trusted; a short record is padded. `issue` and
-    `subjects` say what was wrong, if anything.
+    A record is `kept` unless it has too many fields to be trusted; a short one is padded. `issue`
+    and `subjects` say what was wrong, if anything. `staged_rows` picks out one table's rows.
     """
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -45,51 +51,60 @@ def read_records(pieces: DataFrame) -> DataFrame:
     records = (
         pieces.select(*origin, text.alias("text"))
         .withColumn("header", header)
-        .select(
-            *origin,
-            "text",
-            F.size("header").alias("width"),
-            _column_places("target", "header").alias("places"),
-        )
+        .withColumns({"width": F.size("header"), "layout": _layout("target", "header")})
         .select(
             *origin,
             "width",
-            "places",
+            "layout.*",
             F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0)),
         )
         .withColumn("cells", F.when(F.col("pos") > 0, _split(F.col("col"))))
     )
+    picked = records.select(
+        *origin,
+        "missing",
+        (F.array_size("cells") - F.col("width")).alias("surplus"),
+        *(F.get("cells", F.get("places", at)).alias(name) for at, name in enumerate(_FIELDS)),
+    )
 
-    is_header, surplus = F.col("cells").isNull(), F.array_size("cells") - F.col("width")
-    fields = F.transform("places", lambda place: _unquote(F.get("cells", place)))
-    missing = F.filter(_qualified_columns(), lambda _, index: F.get("places", index) < 0)
+    surplus = F.col("surplus")
     issue = (
-        F.when(is_header & F.array_contains("places", -1), "missing_column")
+        F.when(surplus.isNull() & (F.size("missing") > 0), "missing_column")
         .when(surplus > 0, "long_record")
         .when(surplus < 0, "short_record")
     )
-    return records.select(
+    subjects = F.when(surplus.isNull(), F.col("missing")).when(surplus != 0, F.array("target"))
+    return picked.select(
         *origin,
-        F.when(surplus <= 0, fields).alias("fields"),
+        (surplus <= 0).alias("kept"),
         issue.alias("issue"),
-        F.when(is_header, missing).when(surplus != 0, F.array("target")).alias("subjects"),
+        subjects.alias("subjects"),
+        *(_unquote(F.col(name)).alias(name) for name in _FIELDS),
     )
 
 
+def staged_rows(records: DataFrame, target: str) -> DataFrame:
+    """The kept records of one staging table, in its declared schema."""
+    rows = records.where((F.col("target") == target) & F.col("kept"))
+    columns = SOURCES[target].columns
+    return rows.select(*_FIELDS[: len(columns)], "period").toDF(*columns, "period")
+
+
 @F.pandas_udf(StringType())
 def _target_of(file_names: pd.Series) -> pd.Series:
     return file_names.map(lambda name: _TARGETS.get(fold_name(name)))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _column_places(targets: pd.Series, headers: pd.Series) -> pd.Series:
-    """Where each declared column stands in a header: the last such place, or -1."""
-
-    def places(target: str, header: list[str | None]) -> list[int]:
+@F.pandas_udf(_LAYOUT)
+def _layout(targets: pd.Series, headers: pd.Series) -> pd.DataFrame:
+    """The last place of each declared column in a header, or -1, and the columns that it lacks."""
+    layouts = []
+    for target, header in zip(targets, headers, strict=True):
         found = {fold_name(name or ""): place for place, name in enumerate(header)}
-        return [found.get(name, -1) for name in _HEADERS[target]]
-
-    return pd.Series(list(map(places, targets, headers)), dtype=object)
+        places = {column: found.get(name, -1) for column, name in _HEADERS[target].items()}
+        missing = [f"{target}.{column}" for column, place in places.items() if place < 0]
+        layouts.append((list(places.values()), missing))
+    return pd.DataFrame(layouts, columns=_LAYOUT.names)
 
 
 def _split(record: Column) -> Column:
@@ -101,8 +116,3 @@ def _unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
-
-
-def _qualified_columns() -> Column:
-    lists = [" ".join(f"{name}.{column}" for column in SOURCES[name].columns) for name in SOURCES]
-    return F.split(F.map_from_arrays(F.lit(list(SOURCES)), F.lit(lists))[F.col("target")], " ")

@@ -60,7 +60,7 @@ class BucketedTable:
             self._table.write(bucketed, replace=buckets, notes={"buckets": self._buckets})
 
     def upsert_latest(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge staged rows in. The latest row of a key wins, so order and replays do not matter."""
+        """Merge staged rows in. A key's latest row wins, so order and replays do not matter."""
         buckets = self.buckets_of(rows)
         self.replace(buckets, latest(self.read(buckets).unionByName(rows), keys))
 

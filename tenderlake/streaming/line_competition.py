@@ -8,6 +8,7 @@ from tenderlake.functions.money import PRICE, comparable_price
 from tenderlake.operators.joins import lookup, stack
 from tenderlake.operators.latest import latest
 from tenderlake.plans.curated import facts
+from tenderlake.session import run_concurrently
 from tenderlake.sources.schemas import OFFER_LINE, SOURCES, TENDER_LINE
 from tenderlake.sources.scratch import materialize
 from tenderlake.sources.warehouse import Warehouse
@@ -50,11 +51,15 @@ class CompetitionTracker:
         """
         events = events.where(F.col("offer_no").isNotNull())
         new_headers = events.where("is_header").select(*_HEADERS.names)
-        self._lines.upsert_latest(events.where("NOT is_header").select(*_LINES.names), OFFER_LINE)
-
+        new_lines = events.where("NOT is_header").select(*_LINES.names)
         versions = stack([self._headers.read(), new_headers])
         touched = lookup(versions, events.select("offer_no").distinct(), ["offer_no"], "semi")
-        tenders = materialize(touched.select("tender_no").dropna().distinct())
+        tenders, _ = run_concurrently(
+            versions.sparkSession,
+            lambda: materialize(touched.select("tender_no").dropna().distinct()),
+            lambda: self._lines.upsert_latest(new_lines, OFFER_LINE),
+        )
+
         buckets = self.competition.buckets_of(tenders)
         untouched = lookup(self.competition.read(buckets), tenders, ["tender_no"], "anti")
         self.competition.replace(buckets, stack([untouched, self._figures(versions, tenders)]))

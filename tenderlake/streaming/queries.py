@@ -13,6 +13,8 @@ from tenderlake.streaming.batches import DEFAULT_BUCKETS, BucketedTable, catch_u
 from tenderlake.streaming.drop_loader import load_batch
 from tenderlake.streaming.line_competition import CompetitionTracker, offer_events
 
+REGISTER = "supplier_register"
+
 
 def stream_drop_loader(
     spark: SparkSession,
@@ -48,12 +50,9 @@ def stream_supplier_upsert(
     warehouse = Warehouse(spark, warehouse_dir)
     listings = Export(spark, data_dir).stream("stg_suppliers", files_per_batch)
     # The register keeps dates as text, because ties between listings are settled on the text.
-    register = BucketedTable(warehouse, "supplier_register", listings.schema, "supplier_id", buckets)
+    register = BucketedTable(warehouse, REGISTER, listings.schema, "supplier_id", buckets)
     catch_up(
-        listings,
-        lambda batch, _: register.upsert_latest(batch, ["supplier_id"]),
-        warehouse,
-        "supplier_register",
+        listings, lambda rows, _: register.upsert_latest(rows, ["supplier_id"]), warehouse, REGISTER
     )
     return typed(register.read())
 

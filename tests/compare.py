@@ -46,7 +46,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    kinds = [str(getattr(kind, "value_type", kind)) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

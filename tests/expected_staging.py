@@ -12,7 +12,7 @@ _TARGETS = {fold_name(source.file_name): name for name, source in SOURCES.items(
 
 def read_piece(target: str, text: str) -> tuple[list[list], list[tuple[str, str]]]:
     """The kept records of one piece, and its issues with their subjects."""
-    lines = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter=";")
+    lines = csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline=""), delimiter=";")
     header, *records = [line for line in lines if line] or [[]]
     names = list(map(fold_name, header))
     wanted = {column: fold_name(name) for column, name in SOURCES[target].headers.items()}

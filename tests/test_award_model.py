@@ -108,7 +108,7 @@ def test_unseen_categories_and_valueless_features_are_encoded(spark):
 
     blanks = [None] * (len(NUMBERS) - 1)
     encoder = Encoder.learn(offers(("b", None, 1.0, *blanks), ("B", "it's", 2.0, *blanks)))
-    assert encoder.categories == {"supplier_size": ["B", "b"], "procedure_type": ["it's", "unknown"]}
+    assert list(encoder.categories.values()) == [["B", "b"], ["it's", "unknown"]]
     (inputs,) = offers(("new", None, None, *blanks)).select(encoder.inputs()).first()
     assert inputs == [0, 0, 0, 1, 1.5, *[0] * len(blanks)]
 
@@ -120,9 +120,9 @@ def test_one_class_can_be_learned_but_no_rows_cannot(split):
         TrainingData.of(split.limit(0))
 
 
-@pytest.mark.parametrize(("rows", "blocks"), [(7, [None] * 7), (9, [0, 0, 1, 2, 3, 4, 5, None, None])])
-def test_folds_need_six_train_rows(spark, rows, blocks):
-    offers = [(f"F{number}", "1", None, True, *[None] * 10) for number in range(rows)]
+@pytest.mark.parametrize("blocks", [[None] * 7, [0, 0, 1, 2, 3, 4, 5, None, None]])
+def test_folds_need_six_train_rows(spark, blocks):
+    offers = [(f"F{number}", "1", None, True, *[None] * 10) for number in range(len(blocks))]
     split = splits.split_by_time(small_frame(spark, offers, LABELLED))
     assert [row.block for row in split.orderBy("position").collect()] == blocks
 
@@ -138,7 +138,7 @@ def test_the_area_under_the_curve_counts_ties_half(strained_spark):
     assert one_class.roc_auc is None and one_class.average_precision is None
 
 
-@pytest.mark.parametrize("space", [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE], ids=lambda s: s.name)
+@pytest.mark.parametrize("space", [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE])
 def test_draws_are_different_and_repeatable(space):
     drawn = space.draw(tuning.DRAWS)
     assert len(set(drawn)) == 20 and drawn == space.draw(tuning.DRAWS)

@@ -126,7 +126,8 @@ def test_the_segmentation_is_tight_and_named_by_its_centres(
     labels = column_by_supplier(table, ids, "profile")
     assert (reassigned(points, labels) == labels).all()
     refined, _ = settled(points, rules)
-    assert (to_own_mean(points, labels) ** 2).sum() <= 1.05 * (to_own_mean(points, refined) ** 2).sum()
+    inertia, refined_inertia = ((to_own_mean(points, of) ** 2).sum() for of in (labels, refined))
+    assert inertia <= 1.05 * refined_inertia
 
     centres = dict(zip(np.unique(labels), means(points, labels), strict=True))
     for name, variable, sign in [

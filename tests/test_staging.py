@@ -14,7 +14,7 @@ HEADER = "CÉDULA;NOMBRE;ZONA;FECHA_INGRESO"
 ODD_DROPS = made_up.drop_files(
     ("202601", 1, "Instituciones.csv", f"{HEADER}\nold;Superseded;;\ntoo;many;fields;are;here\n"),
     ("202601", 1, "Ofertas.csv", "CONCURSO;OFERTA\nT1;only in the older download"),
-    ("202601", 2, " INSTITUCIONES.CSV ", f'﻿{HEADER}\r\n007;"a;""b""\r\n\r\nc"; x ;""\r\n\r\n'),
+    ("202601", 2, " INSTITUCIONES.CSV ", f'\N{BOM}{HEADER}\r\n007;"a;""b""\r\n\r\nc"; x ;""\r\n\r\n'),
     ("202601", 2, "instituciones.csv", '"zona";Extra; Cédula ;ZONA\nlost;?;1;kept\nlost;?;2\n'),
     ("202601", 2, "instituciones.csv", f'\n{HEADER}\n;;;\n \n""\n1;2;3;4;\n5;pipe 1/2";z;""""'),
     ("202601", 2, "instituciones.csv", HEADER + '\n9;"' + 'long ""text"";\n' * 5000 + '";;\n'),
@@ -27,7 +27,7 @@ ODD_DROPS = made_up.drop_files(
     ("202610", 5, "Instituciones.csv", f"{HEADER}\nfuture;;;\n"),
 )
 STAGED = {
-    "stg_institutions": [("1", "One", None, None, period) for period in ("202601", "202602", "202603")],
+    "stg_institutions": [("1", "One", None, None, f"20260{month}") for month in (1, 2, 3)],
     "stg_tenders": [("T1", *[None] * 10, "202601")] * 2,
 }
 
@@ -106,7 +106,7 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, odd_dir, tmp_path, monke
 
 def test_downloads_can_be_read_from_month_folders(spark, tmp_path):
     files = {
-        "202601/Instituciones.csv": f"﻿{HEADER}\n1;Año;;\n",
+        "202601/Instituciones.csv": f"\N{BOM}{HEADER}\n1;Año;;\n",
         "202601/more/INSTITUCIONES.CSV": f"{HEADER}\n2;;;\n",
         "202602/LíneasOferta.csv": "OFERTA\nF1\n",
     }
