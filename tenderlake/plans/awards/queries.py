@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.calendar import DEFAULT_TODAY
 from tenderlake.functions.text import EXAMPLE_SEARCHES
 from tenderlake.plans.awards import evaluation, ranking, scoring, splits, tuning
+from tenderlake.plans.awards.comparison import compare
 from tenderlake.plans.awards.encoding import Encoder
 from tenderlake.plans.awards.features import (
     BASELINE_INPUTS,
@@ -158,7 +159,7 @@ def model_comparison(
     """Tune the forest and the boosted trees, then judge both on the same held-out offers."""
     split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
     results = tuning.search(split, [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE], warehouse, draws)
-    return tuning.compare(split, {result.name: result.best for result in results}, warehouse)
+    return compare(split, {result.name: result.best for result in results}, warehouse)
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:

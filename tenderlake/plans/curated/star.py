@@ -68,6 +68,11 @@ class StarSchema(ABC):
         wanted = list(dict.fromkeys(columns)) or COLUMNS[name]
         return self._rows(name, wanted).select(*wanted)
 
+    def create_views(self) -> None:
+        """Make the six tables available to `spark.sql` under their names."""
+        for name in COLUMNS:
+            self.table(name).createOrReplaceTempView(name)
+
     def tender_lines(self, *columns: str) -> DataFrame:
         """One row per (tender_no, line_no)."""
         return self.table("fact_tender_lines", *columns)

@@ -42,7 +42,7 @@ def window_lines(window: DemandWindow) -> DataFrame:
 
 def kpis(window: DemandWindow) -> DataFrame:
     """Per segment: tenders, awarded money, bidding suppliers and offers per contested line."""
-    lines = window.lines()
+    lines = window.stored_lines()
     tenders = lines.groupBy("segment").agg(F.count_distinct("tender_no").alias("tenders"))
     money = (
         window.awards(lines, *AMOUNT)
@@ -70,7 +70,7 @@ def award_days(window: DemandWindow, lines: DataFrame, *keys: str) -> DataFrame:
 
 def award_times(window: DemandWindow) -> DataFrame:
     """Per segment, the quartiles of the days from publication to award."""
-    lines = window.lines("published_on")
+    lines = window.stored_lines("published_on")
     quartiles = day_quantiles(
         award_days(window, lines, "segment"),
         ["segment"],
@@ -81,7 +81,7 @@ def award_times(window: DemandWindow) -> DataFrame:
 
 def monthly_activity(window: DemandWindow) -> DataFrame:
     """Per segment and month, the tenders published and the tenders awarded."""
-    lines = window.lines("published_on")
+    lines = window.stored_lines("published_on")
     events = {"published": lines, "awarded": window.awards(lines, "awarded_on")}
     dated = stack(
         rows.select(

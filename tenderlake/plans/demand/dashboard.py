@@ -48,7 +48,7 @@ def build_dashboard(star: StarSchema, warehouse: Warehouse) -> DataFrame:
         dim_suppliers=["supplier_id", "supplier_name", "supplier_size"],
     )
     default_window = DemandWindow(star)
-    default_window.keep(*_LINE_COLUMNS)
+    default_window.stored_lines(*_LINE_COLUMNS)
 
     with new_release(star.spark, warehouse.folder(DASHBOARD_FOLDER)) as release:
 
@@ -62,7 +62,7 @@ def build_dashboard(star: StarSchema, warehouse: Warehouse) -> DataFrame:
 
 def headline(window: DemandWindow) -> DataFrame:
     """The headline figures of each segment for every window up to the given one."""
-    lines = window.lines("published_on", "window_end", *PRICE)
+    lines = window.stored_lines("published_on", "window_end", *PRICE)
     priced_lines = lines.withColumn("since", shortest_window())
     lines = priced_lines.drop(*PRICE)
     offers = window.offers(lines, "supplier_id")

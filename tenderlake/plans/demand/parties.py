@@ -19,7 +19,7 @@ def top_buyers(window: DemandWindow, limit: int = TOP_BUYERS) -> DataFrame:
     """Each segment's listed buyers with the most tenders, by name, and their days to award."""
     buyer = ["segment", "institution_name"]
     lines = window.star.with_institution(
-        window.lines("institution_id", "published_on"), "institution_name", how="inner"
+        window.stored_lines("institution_id", "published_on"), "institution_name", how="inner"
     )
     counts = lines.groupBy(*buyer).agg(F.count_distinct("tender_no").alias("tenders"))
     order = [F.desc("tenders"), F.asc_nulls_last("institution_name")]

@@ -35,7 +35,7 @@ def award_ratio_lines(window: DemandWindow) -> DataFrame:
 
 def price_ratios(window: DemandWindow) -> DataFrame:
     """Per segment, the median ratio to the estimate of awarded and of offered prices."""
-    lines = window.lines(*PRICE)
+    lines = window.stored_lines(*PRICE)
     ratios = {
         "award_ratio": award_ratios(window, lines),
         "offer_ratio": _with_ratio(window.offers(_estimates(lines), *PRICE)),
@@ -62,7 +62,7 @@ def price_ratio_histogram(window: DemandWindow) -> DataFrame:
 def product_prices(window: DemandWindow, limit: int = TOP_PRODUCTS) -> DataFrame:
     """Median estimated, offered and awarded prices of each segment's most tendered products."""
     product = ["segment", "product_code"]
-    lines = window.lines("product_code", *PRICE)
+    lines = window.stored_lines("product_code", *PRICE)
     counts = (
         lines.where(F.col("unit_price") > 0)
         .groupBy(*product)

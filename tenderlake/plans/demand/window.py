@@ -26,15 +26,16 @@ class DemandWindow:
         self.segment = segment
         self._stored: DataFrame | None = None
 
-    def keep(self, *columns: str) -> None:
-        """Store the window lines with these columns, for the panels that follow to share."""
-        if self._stored is None or not set(columns) <= set(self._stored.columns):
-            self._stored = self._select(columns)
-
     def lines(self, *columns: str) -> DataFrame:
         """The window lines: their key, `segment` and further columns."""
-        self.keep(*columns)
-        return self._stored.select(*TENDER_LINE, "segment", *columns)
+        lines = self._stored if self._is_stored(columns) else self._select(columns)
+        return lines.select(*TENDER_LINE, "segment", *columns)
+
+    def stored_lines(self, *columns: str) -> DataFrame:
+        """As `lines`, for use more than once. Later panels share them if the columns suffice."""
+        if not self._is_stored(columns):
+            self._stored = materialize(self.lines(*columns))
+        return self.lines(*columns)
 
     def offers(self, lines: DataFrame, *columns: str) -> DataFrame:
         """The offers, of any date, on some window lines, with the columns of those lines."""
@@ -44,13 +45,21 @@ class DemandWindow:
         """The awards, of any date, of some window lines, with the columns of those lines."""
         return lookup(self.star.award_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
 
+    def _is_stored(self, columns: Sequence[str]) -> bool:
+        return self._stored is not None and set(columns) <= set(self._stored.columns)
+
     def _select(self, columns: Sequence[str]) -> DataFrame:
         own = [name for name in columns if name not in ("segment_name", "window_end")]
-        lines = self.star.tender_lines(*TENDER_LINE, "published_on", "product_code", *own)
-        lines = materialize(self.star.with_product(lines, "segment", "segment_name"))
+        own = [*TENDER_LINE, "published_on", "product_code", *own]
+        self.star.keep(
+            fact_tender_lines=own, dim_products=["product_code", "segment", "segment_name"]
+        )
+        lines = self.star.tender_lines(*own)
+        # As a literal, the window's start reaches the scan.
         end = F.lit(lines.agg(F.max("published_on").cast("string")).first()[0]).cast("date")
-        recent = F.col("published_on") >= F.add_months(end, -self.months)
-        lines = lines.where(recent & F.col("segment_name").isNotNull())
+        recent = lines.where(F.col("published_on") >= F.add_months(end, -self.months))
+        lines = self.star.with_product(recent, "segment", "segment_name")
+        lines = lines.where(F.col("segment_name").isNotNull())
         if self.segment is not None:
             lines = lines.where(F.col("segment") == self.segment)
         return lines.withColumn("window_end", end)

@@ -91,6 +91,7 @@ def category_counts(star: StarSchema) -> DataFrame:
         star.table(table, column).toDF("category").withColumn("breakdown", F.lit(column))
         for column, table in breakdowns.items()
     )
+    # The window sees only the counted categories, which are short code lists.
     order = [F.desc("row_count"), F.asc_nulls_last("category")]
     return (
         values.groupBy("breakdown", "category")

@@ -23,6 +23,9 @@ RUNTIME_SETTINGS = {
     # tiny. Anything larger is broadcast only after its rows have been measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # For the same reason few bytes are already many rows, so tasks are cut smaller than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
@@ -49,6 +52,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def heap_gibibytes(spark: SparkSession) -> int:
+    """The memory of the application's own Java process."""
+    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 30
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

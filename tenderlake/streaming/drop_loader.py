@@ -13,7 +13,8 @@ def load_batch(drops: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
 
     Pieces of a newer download replace their month, further pieces of the download that it holds
     are added to it, and older ones are ignored. Each table records the batch together with its
-    rows, so a batch that is repeated after a stop is applied once.
+    rows, so a batch that is repeated after a stop is applied once. The stream must be the only
+    loader of these tables: it cannot tell which pieces a batch job has loaded.
     """
     pieces = with_target(drops)
     held = {(file.target, file.period): file for file in loading.loaded_deliveries(warehouse)}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlake.plans.awards import evaluation, queries, scoring, splits, tuning
+from tenderlake.plans.awards import comparison, evaluation, queries, scoring, splits, tuning
 from tenderlake.plans.awards.encoding import Encoder
 from tenderlake.plans.awards.features import NUMBERS
 from tenderlake.plans.awards.models import (
@@ -113,11 +113,18 @@ def test_unseen_categories_and_valueless_features_are_encoded(spark):
     assert inputs == [0, 0, 0, 1, 1.5, *[0] * len(blanks)]
 
 
-def test_one_class_can_be_learned_but_no_rows_cannot(split):
+def test_a_single_class_can_be_learned(split):
     model = TrainingData.of(split.where("NOT won")).fit(ForestSettings(trees=3))
     assert model.score(split).select("probability").distinct().collect() == [(0.0,)]
-    with pytest.raises(ValueError, match="no labelled offers"):
-        TrainingData.of(split.limit(0))
+
+
+@pytest.mark.parametrize("settings", [ForestSettings(), BoostingSettings(rounds=2)])
+def test_without_labelled_offers_the_odds_are_even(spark, split, settings, caplog):
+    model = TrainingData.of(split.limit(0)).fit(settings)
+    assert "no labelled offers" in caplog.text
+    ((probability,),) = model.score(split).select("probability").distinct().collect()
+    assert probability == pytest.approx(0.5, abs=0.15)
+    assert {row.importance for row in model.importances(spark).collect()} == {0.0}
 
 
 @pytest.mark.parametrize("blocks", [[None] * 7, [0, 0, 1, 2, 3, 4, 5, None, None]])
@@ -152,6 +159,20 @@ def test_boosted_trees_keep_within_their_leaves(spark):
         assert 2**depth <= leaves < 2 ** (depth + 1)
 
 
+def test_a_repeated_search_fits_again_only_if_the_rows_differ(spark, split, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(tuning.Fold, "auc", lambda _, settings: fitted.append(settings) or 0.75)
+    warehouse, (train, _) = Warehouse(spark, str(tmp_path)), splits.train_and_test(split)
+    known, new = ForestSettings(), BoostingSettings()
+    (first,) = tuning.run_trials(train, [known], warehouse)
+
+    fitted.clear()
+    assert first in tuning.run_trials(train, [known, new], warehouse)
+    assert set(fitted) == {new}
+    tuning.run_trials(train.withColumn("bidders", F.col("bidders") + 1), [known], warehouse)
+    assert set(fitted) == {new, known}
+
+
 def test_search_and_comparison(spark, split, tmp_path):
     spaces = [
         tuning.SearchSpace(
@@ -181,12 +202,12 @@ def test_search_and_comparison(spark, split, tmp_path):
     train, test = splits.train_and_test(split)
     won_share = train.agg(F.avg(F.col("won").cast("int"))).first()[0]
     models = {result.name: result.best for result in results}
-    for row in tuning.compare(split, models, warehouse).collect():
+    for row in comparison.compare(split, models, warehouse).collect():
         scored = models[row.model].score(test).toPandas()
         assert (row.test_rows, row.test_won) == (len(scored), scored.won.sum())
         assert row.baseline == pytest.approx(max(won_share, 1 - won_share))
         assert row.accuracy == pytest.approx(((scored.probability > 0.5) == scored.won).mean())
         assert row.roc_auc == pytest.approx(pairwise_auc(scored.won, scored.probability))
-    release = current_release(spark, warehouse.folder(tuning.COMPARISON_FOLDER))
+    release = current_release(spark, warehouse.folder(comparison.COMPARISON_FOLDER))
     assert release.read("class_reports").count() == 4
     assert {row.model for row in release.read("curves").collect()} == set(models)

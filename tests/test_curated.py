@@ -91,3 +91,10 @@ def test_a_narrow_reader_does_not_scan_the_long_texts(spark, sample_dir, capsys)
     assert "product_code" in scanned and "published_on" in scanned
     assert "description" not in scanned and "tender_title" not in scanned
     assert plan.count("EqualTo(tender_no,T1)") == 2
+
+
+def test_the_star_can_be_queried_with_sql(spark, dirty_dir, dirty_warehouse):
+    session = spark.newSession()
+    open_star(session, dirty_warehouse).create_views()
+    counted = session.sql("SELECT count(*) FROM fact_offer_lines").first()[0]
+    assert counted == defined("fact_offer_lines", dirty_dir).num_rows

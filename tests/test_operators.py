@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenderlake.operators import hot_groups
 from tenderlake.operators.joins import join_groups, lookup, mark
 from tenderlake.operators.latest import latest
-from tenderlake.operators.ordering import number_rows, running_totals
+from tenderlake.operators.ordering import number_rows, running_totals, top_per_group
 from tenderlake.operators.peers import with_group_median, with_rival_median
 from tenderlake.operators.quantiles import quantiles
 from tenderlake.session import configure
@@ -141,3 +141,9 @@ def test_lookup_into_an_aggregate_splits_a_hot_key(spark):
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.sum("id"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_rows_are_trimmed_before_the_shuffle(spark, capsys):
+    top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange")[-1]
+    assert "WindowGroupLimit" in before_shuffle

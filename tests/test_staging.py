@@ -14,7 +14,7 @@ HEADER = "CÉDULA;NOMBRE;ZONA;FECHA_INGRESO"
 ODD_DROPS = made_up.drop_files(
     ("202601", 1, "Instituciones.csv", f"{HEADER}\nold;Superseded;;\ntoo;many;fields;are;here\n"),
     ("202601", 1, "Ofertas.csv", "CONCURSO;OFERTA\nT1;only in the older download"),
-    ("202601", 2, " INSTITUCIONES.CSV ", f'\N{BOM}{HEADER}\r\n007;"a;""b""\r\n\r\nc"; x ;""\r\n\r\n'),
+    ("202601", 2, " INSTITUCIONES.CSV ", f'\N{BOM}{HEADER}\r\n007;"a;""b""\r\n\r\nc"; x ;""\r\n\n'),
     ("202601", 2, "instituciones.csv", '"zona";Extra; Cédula ;ZONA\nlost;?;1;kept\nlost;?;2\n'),
     ("202601", 2, "instituciones.csv", f'\n{HEADER}\n;;;\n \n""\n1;2;3;4;\n5;pipe 1/2";z;""""'),
     ("202601", 2, "instituciones.csv", HEADER + '\n9;"' + 'long ""text"";\n' * 5000 + '";;\n'),
