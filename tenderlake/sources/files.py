@@ -14,6 +14,10 @@ class Folder:
         self._path = self._to_path(path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._file_system.exists(self._to_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):
@@ -38,7 +42,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+        if self.has(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another run")
 
     def create_for_this_run(self) -> None:

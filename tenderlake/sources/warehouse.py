@@ -38,7 +38,7 @@ class Export:
 
     def has(self, name: str) -> bool:
         """Whether the export includes a table."""
-        return f"{name}.parquet" in Folder(self.spark, self.path).names()
+        return Folder(self.spark, self.path).has(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
@@ -98,6 +98,6 @@ class Warehouse:
 
 def open_staging(spark: SparkSession, data_dir: str) -> Staging:
     """The staging tables of a folder, be it a warehouse or an export."""
-    if Folder(spark, f"{data_dir}/staging").names():
+    if Folder(spark, str(data_dir)).has("staging"):
         return Warehouse(spark, data_dir).read
     return Export(spark, data_dir).read

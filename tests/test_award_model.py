@@ -164,12 +164,12 @@ def test_a_repeated_search_fits_again_only_if_the_rows_differ(spark, split, tmp_
     monkeypatch.setattr(tuning.Fold, "auc", lambda _, settings: fitted.append(settings) or 0.75)
     warehouse, (train, _) = Warehouse(spark, str(tmp_path)), splits.train_and_test(split)
     known, new = ForestSettings(), BoostingSettings()
-    (first,) = tuning.run_trials(train, [known], warehouse)
+    (first,) = tuning.Validation(train, warehouse).rank([known])
 
     fitted.clear()
-    assert first in tuning.run_trials(train, [known, new], warehouse)
+    assert first in tuning.Validation(train, warehouse).rank([known, new])
     assert set(fitted) == {new}
-    tuning.run_trials(train.withColumn("bidders", F.col("bidders") + 1), [known], warehouse)
+    tuning.Validation(train.withColumn("bidders", F.col("bidders") + 1), warehouse).rank([known])
     assert set(fitted) == {new, known}
 
 
