@@ -19,16 +19,19 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose measured build partitions are all small needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # This text compresses some thirtyfold, so a file's size justifies a broadcast only when it is
-    # tiny. Anything larger is broadcast only after its rows have been measured.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # For the same reason few bytes are already many rows, so tasks are cut smaller than usual.
+    # This text compresses some thirtyfold, so tasks are cut at fewer bytes than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# For the same reason a file's size justifies a broadcast only when it is tiny; anything larger must
+# be measured first. The second limit follows the first by default, so they are set together.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,8 +49,10 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the joins rely on, leaving alone any that the user has chosen."""
-    for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
+    chosen = {name for name in RUNTIME_SETTINGS | BROADCAST_SETTINGS if spark.conf.get(name, None)}
+    broadcasts = BROADCAST_SETTINGS if chosen.isdisjoint(BROADCAST_SETTINGS) else {}
+    for name, value in (RUNTIME_SETTINGS | broadcasts).items():
+        if name not in chosen:
             spark.conf.set(name, value)
     return spark
 

@@ -132,11 +132,11 @@ def test_null_keys_match_as_groups_but_not_as_references(spark):
 
 
 def test_lookup_into_an_aggregate_splits_a_hot_key(spark):
-    session = configure(spark.newSession())
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    ids = session.range(0, 90_000, numPartitions=8)
+    ids = configure(session).range(0, 90_000, numPartitions=8)
     rows = ids.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.sum("id"))
     assert joined.collect()[0][0] == 30_000
