@@ -1,6 +1,8 @@
 """Entry points that build curated tables from the staging tables in `data_dir`.
 
 Each stores its result in `warehouse_dir`, replacing the earlier one, and reads it back from there.
+A single table is stored under its own name. Reports read only the consistent set of six that
+`curated_rebuild` publishes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake.sources.files import Folder
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
 
 
@@ -55,10 +55,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def _run_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
-        if application not in _run_folders:
-            path = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
+        if run not in _run_folders:
+            path = f"{shared}/scratch-{uuid4().hex}"
             Folder(spark, path).create_for_this_run()
-            _run_folders[application] = path
-        return _run_folders[application]
+            _run_folders[run] = path
+        return _run_folders[run]

@@ -64,11 +64,11 @@ def drop_files(*pieces: tuple[str, int, str, str]) -> list[tuple]:
     ]
 
 
-def dirty_staging() -> dict[str, list[tuple]]:
+def dirty_staging(seed: int = 7, tenders: int = 70) -> dict[str, list[tuple]]:
     """A little market with hot keys, null keys, repeats, revisions and unreadable values."""
-    market = _Market(random.Random(7))
+    market = _Market(random.Random(seed))
     market.list_parties()
-    for number in range(70):
+    for number in range(tenders):
         market.hold_tender(f"T{number}", offers=150 if number == 0 else market.draw.randrange(7))
     names = [(code, f"Segment {code}") for code in _SEGMENTS[:-1]]
     return market.tables | {"segment_names": names}
