@@ -18,12 +18,12 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._to_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+    def names(self, folders: bool = False) -> list[str]:
+        """The sorted names of the folder's files, or of its subfolders; none if it is missing."""
         if not self._file_system.exists(self._path):
             return []
         entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(each.getPath().getName() for each in entries if each.isDirectory() == folders)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

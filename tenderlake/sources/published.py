@@ -91,6 +91,11 @@ class PartitionedTable:
         """The notes stored so far."""
         return self._pointer.content["notes"] if self.exists else {}
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that have rows."""
+        return list(self._folders)
+
     @property
     def _folders(self) -> dict[str, list[str]]:
         return self._pointer.content["folders"] if self.exists else {}
@@ -109,29 +114,43 @@ class PartitionedTable:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def write(
-        self, rows: DataFrame, replace: Collection[str] = (), notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        replace: Collection[str] = (),
+        notes: Mapping | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Empty the partitions in `replace`, add `rows` and update `notes`, all in one step."""
-        version = _new_version()
-        # Rebalancing gives few files per partition and still splits a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
+        """Empty the partitions in `replace`, add `rows` and update `notes`, all in one step.
+
+        Rebalancing gives few files per partition and still splits a large one over many tasks.
+        Rows that are already grouped by partition can do without that shuffle.
+        """
+        version, rows = _new_version(), rows.select(*self.schema.names)
+        if rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
 
         folders = {key: list(old) for key, old in self._folders.items() if key not in replace}
-        for name in Folder(self.spark, f"{self.path}/{version}").names():
-            column, _, partition = name.partition("=")
-            if column == self.partition_by:
-                folders.setdefault(unquote(partition), []).append(f"{version}/{name}")
+        for name in _subfolders(self.spark, f"{self.path}/{version}"):
+            folders.setdefault(unquote(name.partition("=")[2]), []).append(f"{version}/{name}")
         self._pointer.advance(folders, {**self.notes, **(notes or {})})
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The version folders at or below `path` that no current table uses. Ask while no job runs."""
-    names = [name for name in Folder(spark, path).names() if not name.startswith(("_", "."))]
+    """The folders at or below `path` that no current table uses. Ask while no job runs."""
+    names = _subfolders(spark, path)
     versions = [name for name in names if name.startswith("version=")]
     if not versions:
-        tables = [name for name in names if name.isidentifier()]
-        return [found for name in tables for found in superseded_folders(spark, f"{path}/{name}")]
+        return [found for name in names for found in superseded_folders(spark, f"{path}/{name}")]
+
     content = _Pointer(spark, path).content or {"folders": {}}
-    used = {folder.split("/")[0] for folders in content["folders"].values() for folder in folders}
-    return [f"{path}/{name}" for name in versions if name not in used]
+    used = {folder for folders in content["folders"].values() for folder in folders}
+    partly_used = {folder.partition("/")[0] for folder in used} - used
+    stored = [version for version in versions if version not in partly_used]
+    for version in partly_used:
+        stored += [f"{version}/{name}" for name in _subfolders(spark, f"{path}/{version}")]
+    return sorted(f"{path}/{folder}" for folder in stored if folder not in used)
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names(folders=True) if not name.startswith("_")]

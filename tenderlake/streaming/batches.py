@@ -6,7 +6,7 @@ lives in stored tables, which batch readers can use as well, rather than in the
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,7 +14,7 @@ from tenderlake.operators.latest import latest
 from tenderlake.sources.published import PartitionedTable
 from tenderlake.sources.warehouse import Warehouse
 
-DEFAULT_BUCKETS = 8
+MAX_LAYERS = 16
 
 
 def catch_up(
@@ -29,40 +29,33 @@ def catch_up(
         query.stop()
 
 
-class BucketedTable:
-    """A stored table split by the hash of one column, so that a batch rewrites only its buckets.
+class UpsertTable:
+    """A stored table in which a key's latest row wins, so that order and replays do not matter.
 
-    A large bucket is written and read by many tasks. The number of buckets is fixed by the first
-    write; more of them make small batches cheaper.
+    A batch is added as a layer, which costs only as much as the batch is large. Once there are
+    `MAX_LAYERS` layers, the next batch merges them all into one.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, bucket_by: str, buckets: int
-    ):
-        stored_schema = StructType([*schema, StructField("bucket", StringType())])
-        path = warehouse.folder(name)
-        self._table = PartitionedTable(warehouse.spark, path, stored_schema, "bucket")
-        self._bucket_by = bucket_by
-        self._buckets = self._table.notes.get("buckets", buckets)
-
-    def buckets_of(self, rows: DataFrame) -> list[str]:
-        """The buckets in which these rows belong."""
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-
-    def read(self, buckets: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all or some buckets."""
-        return self._table.read(buckets).drop("bucket")
-
-    def replace(self, buckets: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of these buckets."""
-        if buckets:
-            bucketed = rows.withColumn("bucket", self._bucket())
-            self._table.write(bucketed, replace=buckets, notes={"buckets": self._buckets})
-
-    def upsert_latest(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge staged rows in. A key's latest row wins, so order and replays do not matter."""
-        buckets = self.buckets_of(rows)
-        self.replace(buckets, latest(self.read(buckets).unionByName(rows), keys))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._buckets)).cast("string")
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
+        layered = StructType([*schema, StructField("layer", StringType())])
+        self._table = PartitionedTable(warehouse.spark, warehouse.folder(name), layered, "layer")
+        self._keys = keys
+
+    def versions(self) -> DataFrame:
+        """The rows of all layers, for readers that narrow them down before taking the latest."""
+        return self._table.read().drop("layer")
+
+    def read(self) -> DataFrame:
+        """The latest row of every key."""
+        versions = self.versions()
+        if len(self._table.partitions) <= 1:
+            return versions
+        return latest(versions, self._keys).select(*versions.columns)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Take in new versions of any keys."""
+        layers = self._table.partitions
+        merged = layers if len(layers) >= MAX_LAYERS else []
+        changes = latest(self.versions().unionByName(rows) if merged else rows, self._keys)
+        layer = F.lit(str(len(layers) - len(merged)))
+        self._table.write(changes.withColumn("layer", layer), replace=merged, rebalance=False)

@@ -6,18 +6,20 @@ from pyspark.sql.types import StructType
 
 from tenderlake.functions.money import PRICE, comparable_price
 from tenderlake.operators.joins import lookup, stack
-from tenderlake.operators.latest import latest
 from tenderlake.plans.curated import facts
 from tenderlake.session import run_concurrently
 from tenderlake.sources.schemas import OFFER_LINE, SOURCES, TENDER_LINE
 from tenderlake.sources.scratch import materialize
 from tenderlake.sources.warehouse import Warehouse
-from tenderlake.streaming.batches import BucketedTable
+from tenderlake.streaming.batches import UpsertTable
+
+FOLDER = "line_competition"
 
 _HEADERS, _LINES = SOURCES["stg_offers"].schema, SOURCES["stg_offer_lines"].schema
-_COMPETITION = (
+# The figures' `period` is the number of the batch that computed them.
+_FIGURES = (
     "tender_no string, line_no string, offers bigint, bidders bigint, lowest_price double, "
-    "last_offered_on date"
+    "last_offered_on date, period bigint"
 )
 
 
@@ -29,21 +31,23 @@ def offer_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class CompetitionTracker:
-    """The latest offer headers and lines seen so far, and the competition that follows from them.
+    """The offer headers and lines seen so far, and the competition that follows from them.
 
     A revision can withdraw the lowest price or move an offer to another tender, which no running
     aggregate can undo. So the figures of every tender that a batch touches are computed anew.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int):
-        def table(name: str, schema: StructType, key: str) -> BucketedTable:
-            return BucketedTable(warehouse, f"line_competition/{name}", schema, key, buckets)
+    def __init__(self, warehouse: Warehouse):
+        figures = StructType.fromDDL(_FIGURES)
+        self._headers = UpsertTable(warehouse, f"{FOLDER}/offers", _HEADERS, ["offer_no"])
+        self._lines = UpsertTable(warehouse, f"{FOLDER}/offer_lines", _LINES, OFFER_LINE)
+        self._figures = UpsertTable(warehouse, f"{FOLDER}/figures", figures, TENDER_LINE)
 
-        self._headers = table("offers", _HEADERS, "offer_no")
-        self._lines = table("offer_lines", _LINES, "offer_no")
-        self.competition = table("competition", StructType.fromDDL(_COMPETITION), "tender_no")
+    def competition(self) -> DataFrame:
+        """The current figures of every tender line that has offers."""
+        return self._figures.read().where(F.col("offers") > 0).drop("period")
 
-    def apply(self, events: DataFrame) -> None:
+    def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch of `offer_events`. Every step may be repeated.
 
         The headers are stored last: until the figures are safe, the old headers must stay to tell
@@ -51,27 +55,34 @@ class CompetitionTracker:
         """
         events = events.where(F.col("offer_no").isNotNull())
         new_headers = events.where("is_header").select(*_HEADERS.names)
-        new_lines = events.where("NOT is_header").select(*_LINES.names)
-        versions = stack([self._headers.read(), new_headers])
-        touched = lookup(versions, events.select("offer_no").distinct(), ["offer_no"], "semi")
+        headers = stack([self._headers.versions(), new_headers])
+        touched = lookup(headers, events.select("offer_no").distinct(), ["offer_no"], "semi")
         tenders, _ = run_concurrently(
-            versions.sparkSession,
-            lambda: materialize(touched.select("tender_no").dropna().distinct()),
-            lambda: self._lines.upsert_latest(new_lines, OFFER_LINE),
+            headers.sparkSession,
+            lambda: materialize(touched.select("tender_no").distinct()),
+            lambda: self._lines.upsert(events.where("NOT is_header").select(*_LINES.names)),
         )
 
-        buckets = self.competition.buckets_of(tenders)
-        untouched = lookup(self.competition.read(buckets), tenders, ["tender_no"], "anti")
-        self.competition.replace(buckets, stack([untouched, self._figures(versions, tenders)]))
+        # A row without figures blanks a line that has lost its offers, and loses to any other.
+        known_lines = self._figures.versions().select(*TENDER_LINE)
+        blanks = lookup(known_lines, tenders, ["tender_no"], "semi")
+        figures = stack([self._compute(headers, tenders), blanks])
+        self._figures.upsert(figures.withColumn("period", F.lit(batch_id).cast("bigint")))
+        self._headers.upsert(new_headers)
+
+    def _compute(self, header_versions: DataFrame, tenders: DataFrame) -> DataFrame:
+        """The figures of these tenders, deduplicating only the offers that ever named them."""
+        naming = lookup(header_versions, tenders, ["tender_no"], "semi")
+        offers = materialize(naming.select("offer_no").distinct())
+        staged = {"stg_offers": header_versions, "stg_offer_lines": self._lines.versions()}
 
-        self._headers.upsert_latest(new_headers, ["offer_no"])
+        def of_these_offers(name: str) -> DataFrame:
+            return lookup(staged[name], offers, ["offer_no"], "semi").select(*staged[name].columns)
 
-    def _figures(self, header_versions: DataFrame, tenders: DataFrame) -> DataFrame:
-        headers = lookup(latest(header_versions, ["offer_no"]), tenders, ["tender_no"], "semi")
-        lines = self._lines.read().select(*OFFER_LINE, *PRICE)
-        offers = facts.converted(facts.typed(lookup(lines, headers, ["offer_no"], "inner")))
+        columns = ["tender_no", "supplier_id", "offered_on", *PRICE]
+        lines = facts.offer_lines(of_these_offers, columns)
         return (
-            offers.where(F.col("line_no").isNotNull())
+            lookup(lines.where(F.col("line_no").isNotNull()), tenders, ["tender_no"], "semi")
             .groupBy(*TENDER_LINE)
             .agg(
                 F.count("*").alias("offers"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlake.plans.curated.facts import typed
 from tenderlake.plans.staging import loading
 from tenderlake.sources.warehouse import Export, Warehouse
-from tenderlake.streaming.batches import DEFAULT_BUCKETS, BucketedTable, catch_up
+from tenderlake.streaming.batches import UpsertTable, catch_up
 from tenderlake.streaming.drop_loader import load_batch
 from tenderlake.streaming.line_competition import CompetitionTracker, offer_events
 
@@ -44,16 +44,13 @@ def stream_supplier_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the supplier register at each supplier's latest listing."""
     warehouse = Warehouse(spark, warehouse_dir)
     listings = Export(spark, data_dir).stream("stg_suppliers", files_per_batch)
     # The register keeps dates as text, because ties between listings are settled on the text.
-    register = BucketedTable(warehouse, REGISTER, listings.schema, "supplier_id", buckets)
-    catch_up(
-        listings, lambda rows, _: register.upsert_latest(rows, ["supplier_id"]), warehouse, REGISTER
-    )
+    register = UpsertTable(warehouse, REGISTER, listings.schema, ["supplier_id"])
+    catch_up(listings, lambda batch, _: register.upsert(batch), warehouse, REGISTER)
     return typed(register.read())
 
 
@@ -62,7 +59,6 @@ def stream_line_competition(
     data_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each tender line's offers, bidders, lowest price and last offer date current."""
     export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
@@ -70,6 +66,6 @@ def stream_line_competition(
         export.stream("stg_offers", files_per_batch),
         export.stream("stg_offer_lines", files_per_batch),
     )
-    tracker = CompetitionTracker(warehouse, buckets)
-    catch_up(events, lambda batch, _: tracker.apply(batch), warehouse, "line_competition")
-    return tracker.competition.read()
+    tracker = CompetitionTracker(warehouse)
+    catch_up(events, tracker.apply, warehouse, "line_competition")
+    return tracker.competition()

@@ -32,6 +32,8 @@ def test_partitions_are_replaced_emptied_or_extended_independently(spark, tmp_pa
     assert_same_rows(table.read().collect(), [("x", "01"), ("b", "02"), ("y", "02")])
     assert table.read(["01"]).collect() == [("x", "01")]
     assert table.notes == {"batch": 4}
+    unused = [Path(folder).name for folder in superseded_folders(spark, str(tmp_path))]
+    assert unused == ["period=01", "period=a%2Fb c"]
 
 
 def test_a_reader_keeps_the_version_that_it_opened(spark, tmp_path):

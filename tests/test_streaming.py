@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenderlake.sources.published import PartitionedTable
-from tenderlake.streaming import queries
+from tenderlake.streaming import batches, queries
 from tests import expected_staging, made_up
 from tests.compare import assert_same_rows, assert_same_table, defined
 
@@ -19,6 +19,11 @@ def deal(folder, name, rows, files):
         made_up.add_file(folder, name, rows[number::files])
 
 
+@pytest.fixture(params=[1, batches.MAX_LAYERS], ids=["merged at once", "in layers"])
+def layers(request, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_LAYERS", request.param)
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """Makes the job fail once, right after the nth write to a table."""
@@ -70,24 +75,27 @@ def test_the_loader_keeps_all_pieces_of_the_newest_download(spark, tmp_path, sto
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.usefixtures("layers")
 def test_the_register_ends_at_the_latest_listings(spark, dirty_dir, tmp_path, stop_after):
     export, warehouse = str(tmp_path / "export"), str(tmp_path / "warehouse")
     deal(export, "stg_suppliers", made_up.read_rows(dirty_dir, "stg_suppliers"), files=3)
     stop_after("supplier_register", writes=2)
     with pytest.raises(StreamingQueryException):
         queries.stream_supplier_upsert(spark, export, warehouse, files_per_batch=1)
-    register = queries.stream_supplier_upsert(spark, export, warehouse, 1, buckets=3)
+    register = queries.stream_supplier_upsert(spark, export, warehouse, files_per_batch=1)
     assert_same_table(register, defined("stream_supplier_upsert", dirty_dir))
 
 
+@pytest.mark.usefixtures("layers")
 def test_competition_ends_at_the_batch_figures(spark, dirty_dir, tmp_path):
     for name, files in (("stg_offers", 3), ("stg_offer_lines", 2)):
         deal(tmp_path, name, made_up.read_rows(dirty_dir, name), files)
-    figures = queries.stream_line_competition(spark, str(tmp_path), files_per_batch=1, buckets=3)
+    figures = queries.stream_line_competition(spark, str(tmp_path), files_per_batch=1)
     assert_same_table(figures, defined("stream_line_competition", dirty_dir))
 
 
-@pytest.mark.parametrize("last_written", ["competition", "offers"])
+@pytest.mark.usefixtures("layers")
+@pytest.mark.parametrize("last_written", ["figures", "offers"])
 def test_a_moved_offer_leaves_its_old_tender(spark, tmp_path, stop_after, last_written):
     export, warehouse = str(tmp_path / "export"), str(tmp_path / "warehouse")
     line = ("F1", "1", None, "1", "80", "CRC", None, "202601")
