@@ -79,6 +79,21 @@ def test_a_delivered_file_replaces_its_month_and_nothing_else(spark, odd_dir, tm
         assert Warehouse(spark, str(tmp_path)).read(name).schema == source.schema
 
 
+def assert_backfilled(rows, export):
+    assert len(rows) == 360 and max(row.period for row in rows) == "202609"
+    before = staged_months(export)
+    delivered = expected_staging.loaded_months(made_up.read_rows(export, "drop_files"))
+    for period, target, status, row_count in rows:
+        records = delivered.get((target, period), before[target, period])
+        had = "kept" if records else "absent"
+        assert status == ("loaded" if (target, period) in delivered else had)
+        assert row_count == len(records)
+
+
+def test_a_backfill_loads_each_month_once(spark, small_dir):
+    assert_backfilled(queries.backfill_months(spark, small_dir).collect(), small_dir)
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, odd_dir, tmp_path, monkeypatch):
     store, stored = loading.store_deliveries, []
 
@@ -94,13 +109,7 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, odd_dir, tmp_path, monke
     rows = queries.backfill_months(spark, odd_dir, str(tmp_path)).collect()
 
     assert stored == ["202601", "202602", "202602"]
-    assert len(rows) == 360 and max(row.period for row in rows) == "202609"
-    before, delivered = staged_months(odd_dir), expected_staging.loaded_months(ODD_DROPS)
-    for period, target, status, row_count in rows:
-        records = delivered.get((target, period), before[target, period])
-        had = "kept" if records else "absent"
-        assert status == ("loaded" if (target, period) in delivered else had)
-        assert row_count == len(records)
+    assert_backfilled(rows, odd_dir)
     assert Warehouse(spark, str(tmp_path)).staging("stg_institutions").read(["202610"]).isEmpty()
 
 
