@@ -15,8 +15,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A hot key's rows compress well, so the default factor of 5 can miss a third of a table.
+    # A hot key's rows compress well, so the default limits can miss a third of a table.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # A join whose measured build partitions are all small needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # This text compresses some twentyfold, so tasks are cut at fewer bytes than usual.

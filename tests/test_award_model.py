@@ -55,7 +55,7 @@ def test_the_saved_forest_beats_the_naive_ranking(spark, sample_dir, sample_ware
     assert scored.accuracy.unique() == pytest.approx([(scored.predicted == scored.won).mean()])
 
     model = AwardModel.load(spark, str(tmp_path / scoring.MODEL_FOLDER))
-    assert model.classifier.getNumTrees == 100
+    assert sum(model.trees) == 100
     keys = ["offer_no", "line_no"]
     test = queries.training_set(spark, sample_warehouse).join(predictions, keys, "semi")
     assert_same_rows(
@@ -155,7 +155,7 @@ def test_draws_are_different_and_repeatable(space):
 
 def test_boosted_trees_keep_within_their_leaves(spark):
     for leaves in (15, 31, 32, 127):
-        depth = BoostingSettings(max_leaves=leaves).estimator(1000).getMaxDepth()
+        depth = BoostingSettings(max_leaves=leaves).estimators(1000, 1)[0].getMaxDepth()
         assert 2**depth <= leaves < 2 ** (depth + 1)
 
 
@@ -194,7 +194,7 @@ def test_search_and_comparison(spark, split, tmp_path):
         assert (best.mean_auc, best.std_auc) == pytest.approx((np.mean(known), np.std(known)))
 
     best = results[0].ranking.where("rank = 1").first()
-    past = TrainingData.of(split.where("block < 2"))
+    past = TrainingData.of(split.where("block < 2"), tuning.concurrent_fits(spark))
     model = past.fit(ForestSettings(trees=best.trees, max_depth=best.max_depth))
     check = model.score(split.where("block = 2")).toPandas()
     assert best.fold_aucs[1] == pytest.approx(pairwise_auc(check.won, check.probability))
