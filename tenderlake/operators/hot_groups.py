@@ -31,7 +31,8 @@ def split_hot(
     sizes = rows.groupBy(fingerprint.alias("_hot")).count()
     hot_groups = sizes.where(F.col("count") > min(limit, at_most or limit)).select("_hot")
 
-    listed = [group[0] for group in hot_groups.take(MAX_LISTED_GROUPS + 1)]
+    # Sorted, the limit takes one job instead of trying ever more partitions.
+    listed = [group[0] for group in hot_groups.sort("_hot").take(MAX_LISTED_GROUPS + 1)]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_GROUPS:

@@ -36,6 +36,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of all, numbered in `rank`."""
+    # Each task keeps only its first rows, and only `limit` rows reach the window.
     leaders = rows.orderBy(*order).limit(limit)
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

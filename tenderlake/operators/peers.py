@@ -69,18 +69,19 @@ def _rivals_from_lists(rows: DataFrame, keys: Sequence[str], owner: str) -> Data
         }
     )
 
-    def rival_at(place: Column) -> Column:
+    def skip(index: Column, own_value: Column) -> Column:
         # Every own value at or below the candidate pushes the wanted rival one place up.
-        index = F.aggregate(
-            "_own",
-            (place - 1).cast("int"),
-            lambda at, own: at + (own <= F.get("_all", at)).cast("int"),
-        )
-        return F.get("_all", index)
+        return index + (own_value <= F.get("_all", index)).cast("int")
+
+    def rival_at(place: Column) -> Column:
+        start = (place - 1).cast("int")
+        usual = F.when(F.size("_own") == 1, skip(start, F.get("_own", 0)))
+        return F.get("_all", usual.otherwise(F.aggregate("_own", start, skip)))
 
     rivals = F.size("_all") - F.size("_own")
-    median = interpolate(*map(rival_at, _middle_places(rivals)), 0.5)
-    return listed.withColumn("rival_median", F.when(rivals > 0, median)).drop("_own", "_all")
+    lower, upper = (F.when(rivals > 0, rival_at(place)) for place in _middle_places(rivals))
+    middle = listed.select(*rows.columns, "owners", lower.alias("_lower"), upper.alias("_upper"))
+    return middle.withColumn("rival_median", interpolate(F.col("_lower"), F.col("_upper"), 0.5))
 
 
 def _rivals_from_ranks(rows: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:

@@ -35,6 +35,7 @@ def currency_rules(star: StarSchema) -> DataFrame:
         F.sum(reportable("line_amount")).alias("reportable_total"),
     )
     rates = quantiles(lines, keys, "fx_rate", {"median_rate": 0.5})
+    # The shares are taken over one row per currency.
     return join_groups(totals, rates, keys).select(
         *keys,
         "lines",
@@ -85,6 +86,7 @@ def offer_coverage(star: StarSchema) -> DataFrame:
         .groupBy(F.date_format("published_on", "yyyy-MM").alias("month"))
         .agg(F.count("*").alias("tenders"), F.count_if("has_offers").alias("with_offers"))
     )
+    # The window sees one row per calendar month.
     all_months = Window.partitionBy()
     overall = F.sum("with_offers").over(all_months) / F.sum("tenders").over(all_months)
     return months.withColumns(

@@ -63,6 +63,7 @@ def histograms(matrix: SupplierMatrix) -> DataFrame:
         .where(F.col("variable").isin(*LONG_TAILED))
         .unpivot("variable", ["raw", "transformed"], "form", "value")
     )
+    # Eight rows: four variables in two forms.
     ranges = values.groupBy(*series).agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("width")
     )

@@ -19,6 +19,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
         .load(f"{path}/{_MONTH_FOLDERS}")
         .withColumn("period", F.regexp_extract("path", r".*/(\d{6})/", 1))
     )
+    # One row per month, so the files' contents need no shuffle.
     downloads = files.groupBy("period").agg(F.max("modificationTime").alias("fetched_at"))
     return files.join(F.broadcast(downloads), "period").select(
         F.xxhash64("path").alias("file_id"),

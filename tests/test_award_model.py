@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -173,18 +174,33 @@ def test_a_repeated_search_fits_again_only_if_the_rows_differ(spark, split, tmp_
     assert set(fitted) == {new, known}
 
 
-def test_search_and_comparison(spark, split, tmp_path):
-    spaces = [
-        tuning.SearchSpace(
-            "forest",
-            ForestSettings,
-            {"trees": (5,), "max_depth": (1, 4)},
-            tuning.FOREST_SPACE.columns,
-        ),
-        tuning.SearchSpace(
-            "boosting", BoostingSettings, {"rounds": (1, 3)}, tuning.BOOSTING_SPACE.columns
-        ),
+@pytest.fixture
+def spaces():
+    return [
+        replace(tuning.FOREST_SPACE, choices={"trees": (5,), "max_depth": (1, 4)}),
+        replace(tuning.BOOSTING_SPACE, choices={"rounds": (1, 3)}),
     ]
+
+
+def test_the_comparison_builds_on_the_searches(
+    spark, dirty_warehouse, spaces, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tuning, "FOREST_SPACE", spaces[0])
+    monkeypatch.setattr(tuning, "BOOSTING_SPACE", spaces[1])
+    arguments = (spark, dirty_warehouse, str(tmp_path))
+    (forest,) = queries.forest_random_search(*arguments, draws=1).collect()
+    (boosting,) = queries.boosting_random_search(*arguments, draws=1).collect()
+    assert (forest.rank, forest.trees, len(forest.fold_aucs)) == (1, 5, splits.FOLDS)
+    assert boosting.l2 is None and 0 <= boosting.mean_auc <= 1
+
+    monkeypatch.delattr(tuning.Fold, "auc")
+    compared = queries.model_comparison(*arguments, draws=1).collect()
+    assert sorted(row.model for row in compared) == ["boosting", "forest"]
+    saved = AwardModel.load(spark, str(tmp_path / "models" / "tuned_boosting"))
+    assert sum(saved.trees) <= boosting.rounds
+
+
+def test_search_and_comparison(spark, split, spaces, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     results = tuning.search(split, spaces, warehouse)
     for result in results:
