@@ -156,7 +156,7 @@ def model_comparison(
     today: date = DEFAULT_TODAY,
     draws: int = tuning.DRAWS,
 ) -> DataFrame:
-    """Tune the forest and the boosted trees, then judge both on the same held-out offers."""
+    """Tune the forest and the boosted trees, then rate both on the same held-out offers."""
     split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
     results = tuning.search(split, [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE], warehouse, draws)
     return compare(split, {result.name: result.best for result in results}, warehouse)

@@ -1,4 +1,4 @@
-"""Splitting labelled offers by time, so that a model is always judged on its future."""
+"""Splitting labelled offers by time, so that a model is always tested on its future."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -124,7 +124,7 @@ def test_latest_prefers_the_period_then_the_columns_with_null_lowest(spark):
     assert_same_rows(latest(rows, ["key"], ["first"]).collect(), [row[:2] for row in expected])
 
 
-def test_null_keys_match_as_groups_but_not_as_references(spark):
+def test_null_keys_match_as_groups_but_not_in_lookups(spark):
     left = small_frame(spark, [("a",), ("b",), (None,)], "key string")
     right = small_frame(spark, [("a", 1), (None, 2)], "key string, found int")
     assert dict(mark(left, right, ["key"], "flag").collect()) == {"a": 1, "b": 0, None: 0}
