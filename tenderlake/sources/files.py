@@ -14,6 +14,11 @@ class Folder:
         self._path = self._to_path(path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for readers that do not know Hadoop's default file system."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._to_path(self._path, name))

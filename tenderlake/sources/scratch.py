@@ -29,6 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose content lasts until the application ends."""
+    return f"{_run_folder(spark)}/{uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store rows that an iterative job reads often, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -42,7 +47,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     a measured size on which to decide a broadcast. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_run_folder(spark)}/{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
