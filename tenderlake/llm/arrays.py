@@ -37,6 +37,11 @@ def balanced_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long arrays as the fields of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The runs of `values` as lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.arrays import balanced_slices, from_blobs
@@ -23,18 +23,29 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
+def texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and the whole text. Other columns stay behind, so their names cannot clash."""
+    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def document_key() -> Column:
+    """What identifies and orders documents even if ids repeat or are null; those come last."""
     doc_id = F.col("doc_id").cast("long")
-    return documents.select(doc_id.alias("doc_id"), whole_text().alias("text"), *more)
+    version = F.xxhash64(whole_text())
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), version.alias("text"))
 
 
-def map_batches(rows: DataFrame, task: BatchTask, schema: str) -> DataFrame:
-    """`mapInArrow` over batches of about `BATCH_BYTES`, unless the user has set another size."""
-    settings = configure(rows.sparkSession).conf
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Arrow batches of about `BATCH_BYTES`, unless the user has set a size."""
+    settings = configure(spark).conf
     if not settings.get(_ARROW_BATCH_BYTES, None):
         # Spark ends a batch only after the row that passes the limit.
         settings.set(_ARROW_BATCH_BYTES, BATCH_BYTES * 15 // 16)
+
+
+def map_batches(rows: DataFrame, task: BatchTask, schema: str) -> DataFrame:
+    """`mapInArrow` over bounded batches."""
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tenderlake.llm.arrays import from_lists, offsets_of, to_lists
+from tenderlake.llm.arrays import from_lists, offsets_of, to_lists, to_structs
 from tenderlake.llm.batches import store
 
 
@@ -90,7 +90,7 @@ class Grid:
             found = list(search_shard(asked, held)) if len(block) and len(shard) else []
             ids, scores = map(np.concatenate, zip(nothing, *found, strict=True))
             # Inverting the ids makes the greater struct the better match, also among equal scores.
-            matches = pa.StructArray.from_arrays([scores, ~ids], ["score", "inverted_id"])
+            matches = to_structs(score=scores, inverted_id=~ids)
             lengths = np.array([len(ids) for ids, _ in found], np.int64)
             return pa.table(
                 {
