@@ -4,15 +4,22 @@ The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`.
 decoded texts are reported as digests; the operators themselves return them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.bpe import encode_documents
+from tenderlake.llm.classifier import THRESHOLD
 from tenderlake.llm.exact_search import exact_top_k
+from tenderlake.llm.jaccard_join import jaccard_classes
+from tenderlake.llm.line_dedup import deduplicate_lines
 from tenderlake.llm.multiprobe import approximate_top_k
 from tenderlake.llm.packing import pack_documents, placements
+from tenderlake.llm.quality import fit_quality
 from tenderlake.llm.token_counts import count_tokens
 from tenderlake.llm.token_files import read_token_files, write_token_files
+from tenderlake.llm.toxicity import fit_toxicity
 from tenderlake.llm.vocabulary import tokenizer_file
 from tenderlake.session import configure
 from tenderlake.sources.scratch import scratch_path
@@ -51,6 +58,61 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class LabelSplit:
+    """A column of `labels`. Rows whose id's CRC-32 leaves `remainder` are kept for evaluation."""
+
+    column: str
+    modulus: int
+    remainder: int
+
+    def is_held_out(self) -> Column:
+        """Whether a row's label must not be learned from."""
+        checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+        return (checksum % self.modulus).eqNullSafe(self.remainder)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """`doc_id` and `label` of the rows that are not held out."""
+        labels = read_table(spark, data_dir, "labels").where(~self.is_held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+    def report(self, scored: DataFrame) -> DataFrame:
+        """Each document's score and predicted label, and whether it was held out."""
+        predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+        return scored.select("doc_id", self.is_held_out().alias("held_out"), "score", predicted)
+
+
+QUALITY_LABELS = LabelSplit("quality", modulus=3, remainder=1)
+TOXICITY_LABELS = LabelSplit("toxic", modulus=5, remainder=0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, TOXICITY_LABELS.training_labels(spark, data_dir))
+    return TOXICITY_LABELS.report(model.score(documents))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, QUALITY_LABELS.training_labels(spark, data_dir))
+    return QUALITY_LABELS.report(model.score(documents))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier one."""
+    documents = read_table(spark, data_dir, "documents")
+    rows = deduplicate_lines(documents.select("doc_id", "text", F.length("text").alias("before")))
+    removed = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("long")
+    return rows.select("doc_id", "text", removed.alias("removed_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents it is linked to."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than `TOKEN_LIMIT`."""
     documents = read_table(spark, data_dir, "documents")
