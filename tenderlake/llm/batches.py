@@ -31,7 +31,7 @@ def texts(documents: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """What identifies and orders documents even if ids repeat or are null; those come last."""
     doc_id = F.col("doc_id").cast("long")
-    version = F.xxhash64(whole_text())
+    version = F.xxhash64(F.col("text").cast("string"))
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), version.alias("text"))
 
 

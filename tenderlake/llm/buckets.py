@@ -20,6 +20,8 @@ from tenderlake.operators.joins import lookup
 
 _CELL = ("bucket", "left", "right")
 _BOTH_SIDES, _LEFT_SIDE, _RIGHT_SIDE = range(3)
+# Small cells are handled a few at a time, so that their shingles stay in the processor's cache.
+_SLICES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,19 @@ def distinct_buckets(members: DataFrame, weights: DataFrame, bounds: TaskBounds)
     return store(lookup(weighed, first.drop("content"), ["bucket"], "inner"))
 
 
+def merged_buckets(members: DataFrame, weights: DataFrame, bounds: TaskBounds) -> DataFrame:
+    """As `distinct_buckets`, but all buckets with the same smallest item become one.
+
+    An item of a large group then travels two or three times instead of once per band. It may meet
+    items that share no band with it, and meet them more than once, so this is not for counting.
+    """
+    smallest = members.groupBy("bucket").agg(F.min("id").alias("smallest"))
+    named = lookup(members, smallest, ["bucket"], "inner").select("smallest", "id").distinct()
+    merged = store(named.withColumnRenamed("smallest", "bucket").join(weights, "id"))
+    sized = merged.groupBy("bucket").agg(bounds.blocks(F.sum("weight")).alias("blocks"))
+    return store(lookup(merged, sized, ["bucket"], "inner"))
+
+
 def within_blocks(members: DataFrame) -> DataFrame:
     """Place each member so that it meets the others of its block."""
     own = _block("blocks")
@@ -160,7 +175,7 @@ def _whole_cells(batches: Batches, bounds: TaskBounds) -> Batches:
         rows = pa.concat_batches([*unfinished, batch])
         finished = _cell_offsets(rows)[:-1]
         weight_before = offsets_of(rows["weight"].to_numpy())[finished]
-        for part in balanced_slices(weight_before, bounds.block_bytes):
+        for part in balanced_slices(weight_before, bounds.block_bytes // _SLICES_PER_BLOCK):
             yield rows[finished[part.start] : finished[part.stop]]
         unfinished = [rows[finished[-1] :]]
     yield from unfinished

@@ -12,9 +12,9 @@ from tenderlake.llm.batches import Batches, document_key, store, whole_text
 from tenderlake.llm.buckets import (
     TaskBounds,
     against_buckets,
-    distinct_buckets,
     map_cells,
     meetings,
+    merged_buckets,
     shared_buckets,
     within_blocks,
 )
@@ -23,8 +23,6 @@ from tenderlake.llm.minhash import Banding, binned_minima, densify
 from tenderlake.llm.shingles import ShingleSets, cached_slices, character_shingles
 from tenderlake.operators.joins import lookup
 
-_PADDING = " \t\r"
-
 
 @dataclass(frozen=True)
 class LineSettings:
@@ -72,17 +70,21 @@ def split_lines(text: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    # Trimming by a set of characters decodes the whole line, so most lines are spared it.
+    mixed = line.contains("\t") | line.contains("\r")
+    return F.when(mixed, F.btrim(line, F.lit(" \t\r"))).otherwise(F.trim(line))
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Every different `line` with an `id` and its `first` occurrence."""
     keyed = documents.select(document_key().alias("document"), whole_text().alias("text"))
     lines = keyed.select("document", F.posexplode(split_lines(keyed.text)).alias("place", "line"))
-    plain = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+    plain = lines.withColumn("line", F.lower(_trimmed(F.col("line"))))
     # The hash leads so that sorting compares numbers; copies collapse before the shuffle.
-    copies = plain.withColumn("line", F.lower("line")).groupBy(F.xxhash64("line"), "line")
-    distinct = copies.agg(F.min(F.struct("document", "place")).alias("first"))
+    copies = plain.groupBy(F.xxhash64("line"), "line")
+    # A filter on the line itself would sink below the aggregate and normalise every line twice.
+    first = F.min(F.when(F.col("line") != "", F.struct("document", "place")))
+    distinct = copies.agg(first.alias("first")).where(F.col("first").isNotNull())
     return store(distinct.select(F.monotonically_increasing_id().alias("id"), "first", "line"))
 
 
@@ -103,7 +105,7 @@ def _components(members: DataFrame, candidates: DataFrame, settings: LineSetting
     """
     bounds, payloads = settings.bounds, candidates.select("id", "line")
     weights = candidates.select("id", bounds.weight("line").alias("weight"))
-    members = distinct_buckets(members, weights, bounds)
+    members = merged_buckets(members, weights, bounds)
 
     def links(placed: DataFrame) -> DataFrame:
         return map_cells(placed, payloads, partial(_link, settings=settings), LINKS, bounds)
