@@ -1,7 +1,6 @@
 """Encoding documents with a byte-pair vocabulary, and decoding them."""
 
 import json
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,10 @@ from tokenizers import Tokenizer
 from tenderlake.llm.arrays import offsets_of, to_lists
 from tenderlake.llm.batches import Batches, map_batches, map_texts, texts
 from tenderlake.llm.merges import NO_TOKEN, MergeRules
+from tenderlake.llm.units import UnitSplitter, is_byte_level_bpe
 from tenderlake.llm.vocabulary import load_tokenizer
 from tenderlake.llm.words import WordEncoder
 
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
-_UNSUPPORTED_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 # Byte-level vocabularies write a visible Latin-1 byte as itself and number the others from 256.
 _VISIBLE_BYTES = [byte for byte in range(33, 256) if chr(byte).isprintable()]
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
@@ -70,15 +68,13 @@ class Codec:
     """The tables of a byte-level BPE tokenizer, whose size depends on the vocabulary alone."""
 
     def __init__(self, tokenizer: Tokenizer):
+        if not is_byte_level_bpe(tokenizer):
+            raise ValueError("the tokenizer must be byte-level BPE, without dropout or token rules")
         definition = json.loads(tokenizer.to_str())
-        _require_support(definition)
         model, ids = definition["model"], tokenizer.get_vocab()
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
         self.rules = MergeRules(merges, len(ids))
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._splitter = UnitSplitter(tokenizer)
         characters = [chr(code) for code in range(max(_BYTE_OF) + 1)]
         self._inner_symbols, self._final_symbols = (
             np.array([ids.get(character + suffix, NO_TOKEN) for character in characters])
@@ -90,28 +86,7 @@ class Codec:
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word."""
-        units: list[str] = []
-        special_units: dict[int, int] = {}
-        first_unit = [0]
-        for word in words:
-            for part in self._at_special.split(word):
-                if part in self._special:
-                    # A unit of one symbol, which no merge touches, holds the special id's place.
-                    special_units[len(units)] = self._special[part]
-                    units.append("!")
-                else:
-                    plain = self._normalizer.normalize_str(part) if self._normalizer else part
-                    units += [unit for unit, _ in self._splitter.pre_tokenize_str(plain)]
-            first_unit.append(len(units))
-
-        offsets = offsets_of(np.fromiter(map(len, units), np.int64, len(units)))
-        characters = np.frombuffer("".join(units).encode("utf-32-le"), "<u4")
-        symbols, last = self._inner_symbols[characters], offsets[1:] - 1
-        symbols[last] = self._final_symbols[characters[last]]
-        symbols[offsets[list(special_units)]] = list(special_units.values())
-        tokens = self.rules.encode(offsets, symbols)
-        starts = np.flatnonzero(tokens != NO_TOKEN)
-        return to_lists(starts.searchsorted(offsets[first_unit]), tokens[starts].astype(np.int32))
+        return self._splitter.encode(words, self._merge)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
@@ -121,6 +96,14 @@ class Codec:
         offsets -= np.flatnonzero(~known).searchsorted(offsets)
         return pc.binary_join(to_lists(offsets, self._spellings.take(flat[known])), self._separator)
 
+    def _merge(self, units: list[str], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        characters = np.frombuffer("".join(units).encode("utf-32-le"), "<u4")
+        symbols, last = self._inner_symbols[characters], offsets[1:] - 1
+        symbols[last] = self._final_symbols[characters[last]]
+        tokens = self.rules.encode(offsets, symbols)
+        starts = np.flatnonzero(tokens != NO_TOKEN)
+        return starts, tokens[starts]
+
 
 def _as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
@@ -130,16 +113,3 @@ def _raw_bytes(token: str) -> bytes:
     if all(ord(character) in _BYTE_OF for character in token):
         return token.translate(_BYTE_OF).encode("latin-1")
     return token.encode()
-
-
-def _require_support(definition: dict) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    supported = (
-        model["type"] == "BPE"
-        and splitter.get("pretokenizers", [splitter])[-1].get("type") == "ByteLevel"
-        and (definition["decoder"] or {}).get("type") in (None, "ByteLevel")
-        and not any(model[option] for option in _UNSUPPORTED_OPTIONS)
-        and not any(t[rule] for t in definition["added_tokens"] for rule in _UNSUPPORTED_MATCHING)
-    )
-    if not supported:
-        raise ValueError("the tokenizer must be byte-level BPE, without dropout or token rules")

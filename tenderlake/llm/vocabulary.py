@@ -2,13 +2,20 @@
 
 import os
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from tenderlake.llm.arrays import offsets_of
+from tenderlake.llm.units import UnitSplitter, is_byte_level_bpe
 from tenderlake.llm.words import WordEncoder
 
+_UNITS_PER_INPUT = 256
 _CUT_PROBE = "It's one,two.  Three.\n\nof the 1234 é 漢字 ,x .y!\n a\t b  c.d "
 
 
@@ -28,37 +35,52 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    in_words = library_encoder(tokenizer).encode(pa.array([_CUT_PROBE]))[0].as_py()
-    if in_words != tokenizer.encode(_CUT_PROBE, add_special_tokens=False).ids:
+    in_words = WordEncoder(partial(_encode_batch, tokenizer)).encode(pa.array([_CUT_PROBE]))
+    if in_words != _encode_batch(tokenizer, [_CUT_PROBE]):
         raise ValueError(f"the tokens of {path} span words, so texts cannot be split safely")
     return tokenizer
 
 
-def library_encoder(tokenizer: Tokenizer) -> WordEncoder:
-    """An encoder that gives the library's ids, without added special tokens."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    return WordEncoder(encode_words)
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer as it travels with a task, so that executors need no copy of its file."""
 
     definition: str
     size: int
+    # For byte-level BPE, the number of symbols in each token.
+    token_symbols: np.ndarray | None = None
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """The tokenizer of `load_tokenizer`."""
         tokenizer = load_tokenizer(path)
-        return cls(tokenizer.to_str(), tokenizer.get_vocab_size())
+        size = tokenizer.get_vocab_size()
+        if not is_byte_level_bpe(tokenizer):
+            return cls(tokenizer.to_str(), size)
+        suffix = tokenizer.model.end_of_word_suffix or ""
+        tokens = (tokenizer.id_to_token(number) for number in range(size))
+        symbols = np.array([len(token.removesuffix(suffix)) for token in tokens], np.int32)
+        return cls(tokenizer.to_str(), size, symbols)
 
     def encoder(self) -> WordEncoder:
-        """A new `library_encoder`, for one task."""
-        return library_encoder(Tokenizer.from_str(self.definition))
+        """An encoder for one task, which gives the library's ids without added special tokens."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        if self.token_symbols is None:
+            return WordEncoder(partial(_encode_batch, tokenizer))
+        merger = Tokenizer(tokenizer.model)
+        merger.pre_tokenizer = WhitespaceSplit()
+
+        def merge(units: list[str], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            # The library charges for every input, so units go in together.
+            inputs = [" ".join(some) for some in batched(units, _UNITS_PER_INPUT)]
+            ids = np.array(_encode_batch(merger, inputs).values)
+            return offsets_of(self.token_symbols[ids])[:-1], ids
+
+        return WordEncoder(partial(UnitSplitter(tokenizer).encode, merge=merge))
+
+
+def _encode_batch(tokenizer: Tokenizer, inputs: list[str]) -> pa.ListArray:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encodings = tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
