@@ -1,7 +1,7 @@
 """The publisher's calendar: local days and yyyyMM periods."""
 
 import re
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 LOCAL_ZONE = ZoneInfo("America/Costa_Rica")
@@ -33,6 +33,18 @@ def periods_between(first: str, last: str) -> list[str]:
     return [f"{month // 12:04d}{month % 12 + 1:02d}" for month in months]
 
 
+def months_before(day: date, months: int) -> str:
+    """The period that lies so many months before a day's, or the very first."""
+    year, month = divmod(max(day.year * 12 + day.month - 1 - months, 0), 12)
+    return f"{year:04d}{month + 1:02d}"
+
+
+def last_day(period: str) -> date:
+    """The day on which a month ends."""
+    year, month = divmod(_month_number(period) + 1, 12)
+    return date(year, month + 1, 1) - timedelta(days=1)
+
+
 def _month_number(period: str) -> int:
     if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", period):
         raise ValueError(f"{period!r} is not a month written yyyyMM")

@@ -6,7 +6,7 @@ that hold the wanted ranks, and only their distinct values are ranked, over many
 bucket is too large for one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -42,6 +42,34 @@ def quantiles(
     return result
 
 
+def nested_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], steps: int
+) -> DataFrame:
+    """`quantiles` per group and `step`, where a row is in every step from its `since` to `steps`.
+
+    Only the histogram is copied to the steps, and the few rows in the buckets that matter.
+    """
+    values = rows.select(*keys, "since", F.col(value).cast("double").alias("_value"))
+    bucketed = values.where("_value IS NOT NULL").withColumn("_bucket", log_bucket(F.col("_value")))
+    histogram = (
+        _histogram(bucketed, [*keys, "since"])
+        .withColumn("step", F.explode(F.sequence("since", F.lit(steps))))
+        .groupBy(*keys, "step", "_bucket")
+        .agg(
+            F.sum("count").alias("count"),
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
+        )
+    )
+
+    def members(buckets: DataFrame) -> DataFrame:
+        joined = join_groups(bucketed, buckets, [*keys, "_bucket"], "inner")
+        return joined.where(F.col("since") <= F.col("step"))
+
+    groups = [*keys, "step"]
+    return _pick(_rank_in_buckets(histogram, members, groups, levels), groups, levels)
+
+
 def day_quantiles(
     tally: DataFrame, keys: Sequence[str], levels: Mapping[str, float], *others: Column
 ) -> DataFrame:
@@ -79,22 +107,38 @@ def _rank_near_levels(
     values: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
     """As `_rank_all`, but only for the distinct values in buckets that hold a wanted rank."""
-    bucketed = values.withColumn("_bucket", _bucket(F.col("_value")))
-    bucket_keys = [*keys, "_bucket"]
-    group = Window.partitionBy(*keys)
-    histogram = bucketed.groupBy(*bucket_keys).agg(
-        F.count("*").alias("count"), (F.min("_value") < F.max("_value")).alias("_mixed")
+    bucketed = values.withColumn("_bucket", log_bucket(F.col("_value")))
+
+    def members(buckets: DataFrame) -> DataFrame:
+        return join_groups(bucketed, buckets, [*keys, "_bucket"], "inner")
+
+    return _rank_in_buckets(_histogram(bucketed, keys), members, keys, levels)
+
+
+def _histogram(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return bucketed.groupBy(*keys, "_bucket").agg(
+        F.count("*").alias("count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
+
+
+def _rank_in_buckets(
+    histogram: DataFrame,
+    members: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+) -> DataFrame:
+    """Find the buckets with a wanted rank, and rank the values that `members` joins to them."""
+    bucket_keys, group = [*keys, "_bucket"], Window.partitionBy(*keys)
     histogram = histogram.withColumn("_size", F.sum("count").over(group))
-    crowded = F.col("_mixed") & (F.col("count") > max_group_rows(values.sparkSession))
+    too_many = F.col("count") > max_group_rows(histogram.sparkSession)
+    crowded = too_many & (F.col("_low") < F.col("_high"))
     wanted = materialize(
         _with_ranks(histogram, F.sum("count").over(group.orderBy("_bucket")))
         .where(_covers_any(levels))
         .select(*bucket_keys, F.col("_first").alias("_below"), "_size", crowded.alias("_crowded"))
     )
 
-    candidates = join_groups(bucketed, wanted, bucket_keys, "inner")
-    tally = candidates.groupBy(*bucket_keys, "_below", "_size", "_value").count()
+    tally = members(wanted).groupBy(*bucket_keys, "_below", "_size", "_value").count()
     if wanted.where("_crowded").isEmpty():
         so_far = Window.partitionBy(*bucket_keys).orderBy("_value")
         tally = tally.withColumn("count_through", F.sum("count").over(so_far))
@@ -108,7 +152,7 @@ def _with_ranks(tally: DataFrame, count_through: Column) -> DataFrame:
     return ranked.withColumn("_first", F.col("_last") - F.col("count") + 1)
 
 
-def _bucket(value: Column) -> Column:
+def log_bucket(value: Column) -> Column:
     """A bucket number that never falls as the value grows; buckets are about 0.2 percent wide."""
     magnitude = F.least(F.log(F.abs(value)), F.lit(_LOG_RANGE)) + _LOG_RANGE
     step = F.ceil(magnitude * _BUCKETS_PER_LOG)

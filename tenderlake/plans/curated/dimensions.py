@@ -10,12 +10,12 @@ from tenderlake.operators.joins import mark, stack
 from tenderlake.sources.warehouse import Staging
 
 MAX_DESCRIPTION_LENGTH = 500
-_CODE_SOURCES = ("stg_tender_lines", "stg_offer_lines", "stg_awards", "stg_award_lines")
+CODE_SOURCES = ("stg_tender_lines", "stg_offer_lines", "stg_awards", "stg_award_lines")
 
 
 def products(staging: Staging, columns: Collection[str]) -> DataFrame:
     """One row per 16-digit code seen anywhere; its first two digits are its segment."""
-    texts = stack(staging(name).select("product_code") for name in _CODE_SOURCES)
+    texts = stack(staging(name).select("product_code") for name in CODE_SOURCES)
     codes = texts.select(catalogue_code("product_code").alias("code"))
     # With `distinct`, the null filter would sink to the scans and parse every text twice.
     rows = codes.groupBy("code").agg(F.max("code").alias("product_code")).drop("code").dropna()

@@ -76,12 +76,6 @@ def budget_ratio() -> Column:
     return F.try_divide("budget", "line_amount")
 
 
-def with_budget_ratio(offers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `budget_ratio`, null for offers on unknown tender lines."""
-    budgets = lines.select(*TENDER_LINE, F.col("line_amount").alias("budget"))
-    return lookup(offers, budgets, TENDER_LINE).withColumn("budget_ratio", budget_ratio())
-
-
 def with_bidders(offers: DataFrame) -> DataFrame:
     """Add `bidders`: the distinct suppliers on the tender line."""
     bidders = offers.groupBy(*TENDER_LINE).agg(F.count_distinct("supplier_id").alias("bidders"))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import join_groups, stack
+from tenderlake.operators.joins import stack
 from tenderlake.plans.curated import facts
-from tenderlake.plans.curated.star import COLUMNS
+from tenderlake.plans.curated.changes import changed_rows, touched_months, with_changes
+from tenderlake.plans.curated.star import COLUMNS, MONTH, with_month
 from tenderlake.sources.published import PartitionedTable
 from tenderlake.sources.schemas import TENDER_LINE
-from tenderlake.sources.scratch import materialize
-from tenderlake.sources.warehouse import Staging, Warehouse
+from tenderlake.sources.warehouse import Staging, Warehouse, staged_where
 
 _INPUTS = ("stg_tenders", "stg_tender_lines", "stg_award_lines")
+_OPEN_TENDERS = "open_tenders"
 _FACT_COLUMNS = COLUMNS["fact_tender_lines"]
 
 
@@ -23,54 +24,46 @@ def newest_period(staging: Staging) -> str:
 
 def open_fact(warehouse: Warehouse, staging: Staging, before: str) -> PartitionedTable:
     """The stored fact, split by publication month; if missing, it is built from earlier periods."""
-    earlier = _fact(lambda name: staging(name).where(F.col("period") < before))
+    earlier = _fact(staged_where(staging, F.col("period") < before))
     path = warehouse.folder("merged/fact_tender_lines")
-    table = PartitionedTable(warehouse.spark, path, earlier.schema, "published_month")
+    table = PartitionedTable(warehouse.spark, path, earlier.schema, MONTH)
     if not table.exists:
         table.write(earlier, notes={"open_period": before})
     return table
 
 
 def merge_period(table: PartitionedTable, staging: Staging, period: str) -> DataFrame:
-    """Bring the stored fact up to `period` and return the new and changed lines, with `change`.
+    """Bring the stored fact up to `period`; returns the lines inserted, updated or deleted.
 
-    Only tenders named since the last merge are derived again, from all their versions, so that a
-    revised header reaches old lines and a late header finds the lines that waited for it. Only
-    publication months with a change are rewritten. Staging is assumed to gain rows: after rows
-    were withdrawn or an older month was reloaded, rebuild instead.
+    The tenders that the open months name now, or named at the last merge, are derived again from
+    all their versions. So a revised header reaches old lines, a late header finds the lines that
+    waited for it, and what a new copy of the month withdraws goes. Only publication months with a
+    change are rewritten. After a month before the open one was reloaded, rebuild instead.
     """
     since = table.notes["open_period"]
     if period < since:
         raise ValueError(f"cannot merge {period}: the table already holds {since}")
     recent = F.col("period").between(since, period)
-    named = stack(staging(name).where(recent).select("tender_no") for name in _INPUTS)
-    tenders = materialize(named.distinct())
+    memory = Warehouse(table.spark, table.path.rpartition("/")[0])
+    named = stack(staging(name).where(recent).select("tender_no") for name in _INPUTS).distinct()
+    # Until the merge is through, the record must cover both the old and the new tenders.
+    earlier = memory.published(_OPEN_TENDERS)
+    tenders = memory.publish(_OPEN_TENDERS, named.union(earlier).distinct() if earlier else named)
 
     def of_these_tenders(rows: DataFrame) -> DataFrame:
         return rows.join(tenders, "tender_no", "semi").select(*rows.columns)
 
     fresh = _fact(lambda name: of_these_tenders(staging(name).where(F.col("period") <= period)))
-    whole_row = F.struct(*fresh.columns)
-    stored = of_these_tenders(table.read()).select(*TENDER_LINE, whole_row.alias("old"))
-    changes = materialize(
-        join_groups(fresh, stored, TENDER_LINE)
-        .where(~whole_row.eqNullSafe(F.col("old")))
-        .select(
-            *fresh.columns,
-            F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
-            F.col("old.published_month").alias("old_month"),
-        )
-    )
-
-    touched = changes.select(F.explode(F.array("published_month", "old_month"))).dropna().distinct()
-    months = [month for (month,) in touched.collect()]
+    changes = changed_rows(of_these_tenders(table.read()), fresh, TENDER_LINE)
+    months = touched_months(changes)
     if months or period != since:
-        unchanged = join_groups(table.read(months), changes, TENDER_LINE, "anti")
-        table.write(stack([unchanged, changes]), replace=months, notes={"open_period": period})
-    return changes.select(*_FACT_COLUMNS, "change")
+        rows = with_changes(table.read(months), changes, TENDER_LINE)
+        table.write(rows, replace=months, notes={"open_period": period})
+    if earlier:
+        memory.publish(_OPEN_TENDERS, named)
+    lines = changes.select(F.coalesce("new", "old").alias("line"), "change")
+    return lines.select(*(f"line.{name}" for name in _FACT_COLUMNS), "change")
 
 
 def _fact(staging: Staging) -> DataFrame:
-    month = F.coalesce(F.date_format("published_on", "yyyyMM"), F.lit("undated"))
-    lines = facts.tender_lines(staging, _FACT_COLUMNS)
-    return lines.select(*_FACT_COLUMNS, month.alias("published_month"))
+    return with_month(facts.tender_lines(staging, _FACT_COLUMNS).select(*_FACT_COLUMNS))

@@ -2,15 +2,17 @@
 
 Each stores its result in `warehouse_dir`, replacing the earlier one, and reads it back from there.
 A single table is stored under its own name. Reports read only the consistent set of six that
-`curated_rebuild` publishes.
+`curated_rebuild` publishes and `star_incremental_refresh` keeps current.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.plans.curated import incremental
 from tenderlake.plans.curated.rebuild import control_totals, rebuild
+from tenderlake.plans.curated.refresh import refresh
 from tenderlake.plans.curated.star import DerivedStar
-from tenderlake.sources.warehouse import Warehouse, open_staging
+from tenderlake.plans.staging.loading import adopt_export, load_downloads
+from tenderlake.sources.warehouse import Export, Warehouse, open_staging
 
 
 def dim_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def curated_rebuild(
 def merge_tender_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest month into the stored tender lines; returns the inserts and updates."""
+    """Merge the newest month into the stored tender lines; returns the lines that changed."""
     staging = open_staging(spark, data_dir)
     period = incremental.newest_period(staging)
     table = incremental.open_fact(Warehouse(spark, warehouse_dir), staging, before=period)
@@ -72,6 +74,15 @@ def merge_tender_lines(
     )
 
 
+def star_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the export's downloads and update the published star schema; returns the change log."""
+    export, warehouse = Export(spark, data_dir), Warehouse(spark, warehouse_dir)
+    adopt_export(export, warehouse)
+    return refresh(warehouse, lambda: load_downloads(export.downloads(), warehouse))
+
+
 def _publish(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     star = DerivedStar(spark, open_staging(spark, data_dir))
     return Warehouse(spark, warehouse_dir).publish(name, star.table(name))

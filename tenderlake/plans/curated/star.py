@@ -2,8 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlake.functions.parsing import product_key
 from tenderlake.operators.joins import lookup
@@ -40,12 +42,22 @@ COLUMNS = {
     """.split(),
 }
 
+# Facts are stored in a folder for each month in which tenders were published.
+FACTS = ("fact_tender_lines", "fact_offer_lines", "fact_award_lines")
+MONTH = "published_month"
+STORED_COLUMNS = COLUMNS | {name: [*COLUMNS[name], MONTH] for name in FACTS}
+_UNDATED = "000000"
+
 # Offer columns that compare an offer with its tender line, and the plain columns they come from.
 _COMPARISON_INPUTS = {
     "budget_ratio": (*TENDER_LINE, "line_amount"),
+    MONTH: TENDER_LINE,
     "bidders": (*TENDER_LINE, "supplier_id"),
     "relative_price": (*TENDER_LINE, "offer_no", "supplier_id", "quantity", "unit_price"),
 }
+PLAIN_OFFER_COLUMNS = [
+    name for name in COLUMNS["fact_offer_lines"] if name not in _COMPARISON_INPUTS
+]
 _TRACK_RECORD = frozenset({"offers_made", "offers_won", "success_rate", "products_offered"})
 
 
@@ -63,6 +75,14 @@ class StarSchema(ABC):
     def keep(self, **columns_by_table: Collection[str]) -> None:
         """Announce columns that will be read more than once, to make reading them cheap."""
 
+    def newest_publication(self) -> date | None:
+        """The day on which the last tender was published."""
+        return self.tender_lines("published_on").agg(F.max("published_on")).first()[0]
+
+    def since(self, month: str) -> "StarSchema":
+        """For readers of tenders published in a month or later: it may leave out other facts."""
+        return self
+
     def table(self, name: str, *columns: str) -> DataFrame:
         """Some or all columns of one of the six tables."""
         wanted = list(dict.fromkeys(columns)) or COLUMNS[name]
@@ -85,6 +105,10 @@ class StarSchema(ABC):
         """One row per (tender_no, line_no, offer_no)."""
         return self.table("fact_award_lines", *columns)
 
+    def offers_on(self, lines: DataFrame, *columns: str, selective: bool = False) -> DataFrame:
+        """The offers on some tender lines, with the lines' columns; `selective` if they are few."""
+        return lookup(self.offer_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
+
     def with_product(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each line's product, null if its code names none."""
         products = self.table("dim_products", "product_code", *columns)
@@ -108,17 +132,27 @@ class StarSchema(ABC):
 class PublishedStar(StarSchema):
     """One stored build of the star schema. A later rebuild does not change what it reads."""
 
-    def __init__(self, release: Release):
+    def __init__(self, release: Release, first_month: str = _UNDATED):
         super().__init__(release.spark)
         self._release = release
+        self._first_month = first_month
         self._opened: dict[str, DataFrame] = {}
 
     def keep(self, **columns_by_table: Collection[str]) -> None:
         """Stored tables are cheap to read as they are."""
 
+    def newest_publication(self) -> date | None:
+        """Only the newest month's folder is read."""
+        newest = self.since(max(self._release.partitions(FACTS[0]), default=_UNDATED))
+        return StarSchema.newest_publication(newest)
+
+    def since(self, month: str) -> StarSchema:
+        """The folders of earlier months are not even listed."""
+        return PublishedStar(self._release, month)
+
     def _rows(self, name: str, columns: Sequence[str]) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._release.read(name)
+            self._opened[name] = self._release.read(name, lambda month: month >= self._first_month)
         return self._opened[name]
 
 
@@ -142,6 +176,13 @@ class DerivedStar(StarSchema):
         )
         self._kept.update(zip(missing, stored, strict=True))
 
+    def offers_on(self, lines: DataFrame, *columns: str, selective: bool = False) -> DataFrame:
+        """Offers are compared within their line, so a selection of lines can be made first."""
+        if not selective or _COMPARISON_INPUTS.keys().isdisjoint(columns):
+            return super().offers_on(lines, *columns)
+        chosen = materialize(super().offers_on(lines, *_plain(columns)))
+        return self._compared(chosen, columns).select(*dict.fromkeys([*lines.columns, *columns]))
+
     def adopt(self, name: str, stored: DataFrame) -> None:
         """Serve a table from a stored copy from now on."""
         self._kept[name] = stored
@@ -154,11 +195,11 @@ class DerivedStar(StarSchema):
             return self._kept[name]
         match name:
             case "fact_tender_lines":
-                return facts.tender_lines(self._staging, columns)
+                return self._tender_lines(columns)
             case "fact_offer_lines":
                 return self._offer_lines(columns)
             case "fact_award_lines":
-                return facts.award_lines(self._staging, columns)
+                return self._beside_line(facts.award_lines(self._staging, columns), columns)
             case "dim_products":
                 return dimensions.products(self._staging, columns)
             case "dim_institutions":
@@ -167,18 +208,34 @@ class DerivedStar(StarSchema):
                 return self._suppliers(columns)
         raise KeyError(name)
 
+    def _tender_lines(self, columns: Sequence[str]) -> DataFrame:
+        if MONTH not in columns:
+            return facts.tender_lines(self._staging, columns)
+        return with_month(facts.tender_lines(self._staging, [*columns, "published_on"]))
+
     def _offer_lines(self, columns: Sequence[str]) -> DataFrame:
         if _COMPARISON_INPUTS.keys().isdisjoint(columns):
             return facts.offer_lines(self._staging, columns)
         self.keep(fact_offer_lines=columns)
-        offers = self.offer_lines(*_plain(columns))
+        return self._compared(self.offer_lines(*_plain(columns)), columns)
+
+    def _compared(self, offers: DataFrame, columns: Sequence[str]) -> DataFrame:
         if "relative_price" in columns:
             offers = facts.with_competition(offers)
         elif "bidders" in columns:
             offers = facts.with_bidders(offers)
+        return self._beside_line(offers, columns)
+
+    def _beside_line(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the wanted columns that depend on a row's tender line, which may be unknown."""
+        sources = {"budget_ratio": "line_amount", MONTH: "published_on"}
+        needed = [source for name, source in sources.items() if name in columns]
+        if needed:
+            lines = self.tender_lines(*TENDER_LINE, *needed)
+            rows = lookup(rows, lines.withColumnRenamed("line_amount", "budget"), TENDER_LINE)
         if "budget_ratio" in columns:
-            offers = facts.with_budget_ratio(offers, self.tender_lines(*TENDER_LINE, "line_amount"))
-        return offers
+            rows = rows.withColumn("budget_ratio", facts.budget_ratio())
+        return with_month(rows) if MONTH in columns else rows
 
     def _institutions(self, columns: Sequence[str]) -> DataFrame:
         listed = facts.current(self._staging("stg_institutions"), ["institution_id"], columns)
@@ -204,5 +261,24 @@ def open_star(spark: SparkSession, data_dir: str) -> StarSchema:
     return PublishedStar(release) if release else DerivedStar(spark, open_staging(spark, data_dir))
 
 
+def of_supplier(rows: DataFrame, supplier_id: str | None) -> DataFrame:
+    """The rows of one supplier, or all rows if none is chosen."""
+    return rows if supplier_id is None else rows.where(rows.supplier_id == supplier_id)
+
+
+def store_table(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Add the `STORED_COLUMNS` of one of the six tables to a release; returns the stored table."""
+    rows = rows.select(*STORED_COLUMNS[name])
+    if name in FACTS:
+        return release.write_partitions(name, rows, MONTH)
+    return release.write(name, rows)
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the `MONTH` of `published_on`; undated rows sort before all others."""
+    month = F.date_format("published_on", "yyyyMM")
+    return rows.withColumn(MONTH, F.coalesce(month, F.lit(_UNDATED)))
+
+
 def _plain(columns: Collection[str]) -> list[str]:
     return [source for name in columns for source in _COMPARISON_INPUTS.get(name, (name,))]

@@ -29,6 +29,6 @@ def daily_refresh(
     adopt_export(export, warehouse)
     arrived = (F.col("period") == open_period(run_time)) & (F.col("fetched_at") <= run_time)
     load_downloads(export.downloads().where(arrived), warehouse)
-    star = rebuild(warehouse.read, warehouse)
+    star = rebuild(warehouse.read, warehouse, warehouse.staged_folders())
     scored = refresh_predictions(star, warehouse, local_day(run_time), force)
     return scored.select(*IDENTITY, "bidders", "relative_price", "probability")

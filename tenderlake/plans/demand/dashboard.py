@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import AMOUNT, PRICE, reportable
 from tenderlake.operators.joins import stack
-from tenderlake.operators.quantiles import day_quantiles, quantiles
+from tenderlake.operators.quantiles import day_quantiles, nested_quantiles
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.plans.demand import activity, parties, prices
 from tenderlake.plans.demand.window import DemandWindow, shortest_window
@@ -92,7 +92,9 @@ def headline(window: DemandWindow) -> DataFrame:
         )
     )
     ratios = prices.award_ratios(window, priced_lines).select("segment", "since", "ratio")
-    ratio = quantiles(in_every_window(materialize(ratios)), grain, "ratio", {"award_ratio": 0.5})
+    ratio = nested_quantiles(
+        materialize(ratios), ["segment"], "ratio", {"award_ratio": 0.5}, window.months
+    ).withColumnRenamed("step", "months")
     days = in_every_window(activity.award_days(window, lines, "segment", "since"))
     pace = day_quantiles(days, grain, {"median_days": 0.5})
     return totals.join(ratio.drop("count"), grain, "left").join(pace.drop("count"), grain, "left")

@@ -1,10 +1,13 @@
 """The scope of every demand figure: recently published tender lines with their segment."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.functions.calendar import months_before
 from tenderlake.operators.joins import lookup
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.sources.schemas import TENDER_LINE
@@ -39,11 +42,19 @@ class DemandWindow:
 
     def offers(self, lines: DataFrame, *columns: str) -> DataFrame:
         """The offers, of any date, on some window lines, with the columns of those lines."""
-        return lookup(self.star.offer_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
+        return self._recent.offers_on(lines, *columns)
 
     def awards(self, lines: DataFrame, *columns: str) -> DataFrame:
         """The awards, of any date, of some window lines, with the columns of those lines."""
-        return lookup(self.star.award_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
+        return lookup(self._recent.award_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
+
+    @cached_property
+    def _end(self) -> date | None:
+        return self.star.newest_publication()
+
+    @cached_property
+    def _recent(self) -> StarSchema:
+        return self.star.since(months_before(self._end or date.min, self.months))
 
     def _is_stored(self, columns: Sequence[str]) -> bool:
         return self._stored is not None and set(columns) <= set(self._stored.columns)
@@ -54,9 +65,9 @@ class DemandWindow:
         self.star.keep(
             fact_tender_lines=own, dim_products=["product_code", "segment", "segment_name"]
         )
-        lines = self.star.tender_lines(*own)
+        lines = self._recent.tender_lines(*own)
         # As a literal, the window's start reaches the scan.
-        end = F.lit(lines.agg(F.max("published_on").cast("string")).first()[0]).cast("date")
+        end = F.lit(self._end and self._end.isoformat()).cast("date")
         recent = lines.where(F.col("published_on") >= F.add_months(end, -self.months))
         lines = self.star.with_product(recent, "segment", "segment_name")
         lines = lines.where(F.col("segment_name").isNotNull())

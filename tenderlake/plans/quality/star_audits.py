@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 from tenderlake.functions.calendar import DECISION_DAYS
 from tenderlake.functions.money import AMOUNT, reportable
 from tenderlake.operators.joins import join_groups, mark, stack
-from tenderlake.operators.ordering import share_of_total
 from tenderlake.operators.quantiles import day_quantiles, quantiles
-from tenderlake.plans.curated.star import COLUMNS, StarSchema
+from tenderlake.plans.curated.star import COLUMNS, FACTS, StarSchema
 from tenderlake.sources.schemas import AWARD_LINE, TENDER_LINE
 
-_FACTS = ("fact_tender_lines", "fact_offer_lines", "fact_award_lines")
-
 
 def null_profile(star: StarSchema) -> DataFrame:
     """Every column of the six tables with its type and its nulls, in one pass per table."""
-    star.keep(**{name: COLUMNS[name] for name in _FACTS})
+    star.keep(**{name: COLUMNS[name] for name in FACTS})
     return stack(_table_nulls(name, star.table(name)) for name in COLUMNS)
 
 
 def currency_rules(star: StarSchema) -> DataFrame:
     """Per fact and currency: the money that is stored, and how much of it reports may use."""
-    star.keep(**dict.fromkeys(_FACTS, AMOUNT))
+    star.keep(**dict.fromkeys(FACTS, AMOUNT))
     lines = stack(
-        star.table(name, *AMOUNT).withColumn("table_name", F.lit(name)) for name in _FACTS
+        star.table(name, *AMOUNT).withColumn("table_name", F.lit(name)) for name in FACTS
     )
     keys = ["table_name", "currency"]
     totals = lines.groupBy(*keys).agg(
@@ -35,11 +32,11 @@ def currency_rules(star: StarSchema) -> DataFrame:
         F.sum(reportable("line_amount")).alias("reportable_total"),
     )
     rates = quantiles(lines, keys, "fx_rate", {"median_rate": 0.5})
-    # The shares are taken over one row per currency.
-    return join_groups(totals, rates, keys).select(
+    sizes = F.broadcast(lines.groupBy("table_name").agg(F.count("*").alias("all_lines")))
+    return join_groups(totals.join(sizes, "table_name"), rates, keys).select(
         *keys,
         "lines",
-        share_of_total("lines", "table_name").alias("line_share"),
+        (F.col("lines") / F.col("all_lines")).alias("line_share"),
         "without_rate",
         "median_rate",
         "stored_total",

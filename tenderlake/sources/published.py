@@ -8,7 +8,7 @@ to a path.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
@@ -37,34 +37,62 @@ def _new_version() -> str:
 
 
 class Release:
-    """Tables and other files that are published, and later replaced, together."""
+    """Tables, other files and `notes` that are published, and later replaced, together."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str, folders: dict[str, list[str]], notes: dict):
         self.spark = spark
-        self.folder = folder
-
-    def read(self, name: str) -> DataFrame:
-        """One table of the release."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        self.folder = f"{path}/{folders['release'][0]}"
+        self.notes = notes
+        self._path = path
+        self._folders = folders
+
+    def partitions(self, name: str) -> list[str]:
+        """The values by which a table is partitioned."""
+        return [_value_of(part) for part in self._folders.get(name, [])]
+
+    def read(self, name: str, wanted: Callable[[str], bool] = bool) -> DataFrame:
+        """One table; of a partitioned one, only the partitions whose value is `wanted`."""
+        if name not in self._folders:
+            return self.spark.read.parquet(f"{self.folder}/{name}")
+        schema = StructType.fromJson(self.notes[f"{name}.schema"])
+        paths = [f"{self._path}/{part}" for part in self._folders[name] if wanted(_value_of(part))]
+        if not paths:
+            return _empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table and return its stored rows."""
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
+    def write_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """As `write`, with a folder for each value of a text column that is never null."""
+        balanced = rows.hint("rebalance", column).withColumn("part", rows[column])
+        balanced.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        table = f"{self._folders['release'][0]}/{name}"
+        written = [f"{table}/{part}" for part in _subfolders(self.spark, f"{self._path}/{table}")]
+        self._folders.setdefault(name, []).extend(written)
+        self.notes[f"{name}.schema"] = rows.schema.jsonValue()
+        return self.read(name)
+
+    def inherit(self, name: str, earlier: "Release", without: Collection[str]) -> None:
+        """Take over an earlier release's partitions of a table where they lie, except for some."""
+        kept = [part for part in earlier._folders[name] if _value_of(part) not in without]
+        self._folders.setdefault(name, []).extend(kept)
+
 
 @contextmanager
 def new_release(spark: SparkSession, path: str) -> Iterator[Release]:
     """A release that replaces the current one at `path` if the block ends without an error."""
-    pointer, version = _Pointer(spark, path), _new_version()
-    yield Release(spark, f"{path}/{version}")
-    pointer.advance({"release": [version]}, {})
+    pointer, folders, notes = _Pointer(spark, path), {"release": [_new_version()]}, {}
+    yield Release(spark, path, folders, notes)
+    pointer.advance(folders, notes)
 
 
 def current_release(spark: SparkSession, path: str) -> Release | None:
     """The last complete release at `path`, if there is one."""
     content = _Pointer(spark, path).content
-    return content and Release(spark, f"{path}/{content['folders']['release'][0]}")
+    return content and Release(spark, path, **content)
 
 
 class PartitionedTable:
@@ -92,25 +120,21 @@ class PartitionedTable:
         return self._pointer.content["notes"] if self.exists else {}
 
     @property
-    def partitions(self) -> list[str]:
-        """The partitions that have rows."""
-        return list(self._folders)
-
-    @property
-    def _folders(self) -> dict[str, list[str]]:
+    def folders(self) -> dict[str, list[str]]:
+        """The folders of each partition that has rows, one for every write that added to it."""
         return self._pointer.content["folders"] if self.exists else {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all or some partitions; a table never written is empty."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self._folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        chosen = [name for name in self.folders if partitions is None or name in partitions]
+        return self.read_folders([folder for name in chosen for folder in self.folders[name]])
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in present or earlier `folders`."""
+        if not folders:
+            return _empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*self.schema.names)
 
     def write(
@@ -130,9 +154,9 @@ class PartitionedTable:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
 
-        folders = {key: list(old) for key, old in self._folders.items() if key not in replace}
+        folders = {key: list(old) for key, old in self.folders.items() if key not in replace}
         for name in _subfolders(self.spark, f"{self.path}/{version}"):
-            folders.setdefault(unquote(name.partition("=")[2]), []).append(f"{version}/{name}")
+            folders.setdefault(_value_of(name), []).append(f"{version}/{name}")
         self._pointer.advance(folders, {**self.notes, **(notes or {})})
 
 
@@ -145,11 +169,24 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 
     content = _Pointer(spark, path).content or {"folders": {}}
     used = {folder for folders in content["folders"].values() for folder in folders}
-    partly_used = {folder.partition("/")[0] for folder in used} - used
-    stored = [version for version in versions if version not in partly_used]
-    for version in partly_used:
-        stored += [f"{version}/{name}" for name in _subfolders(spark, f"{path}/{version}")]
-    return sorted(f"{path}/{folder}" for folder in stored if folder not in used)
+
+    def unused(folder: str) -> list[str]:
+        if folder in used:
+            return []
+        if not any(other.startswith(f"{folder}/") for other in used):
+            return [f"{path}/{folder}"]
+        below = _subfolders(spark, f"{path}/{folder}")
+        return [found for name in below for found in unused(f"{folder}/{name}")]
+
+    return sorted(found for version in versions for found in unused(version))
+
+
+def _value_of(partition_folder: str) -> str:
+    return unquote(partition_folder.rpartition("=")[2])
+
+
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -5,12 +5,12 @@ jobs store: staging, the star schema, models and published reports.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tenderlake.session import configure
+from tenderlake.session import configure, map_concurrently
 from tenderlake.sources.files import Folder
 from tenderlake.sources.landing import read_landing_folder
 from tenderlake.sources.published import PartitionedTable, current_release, new_release
@@ -78,6 +78,10 @@ class Warehouse:
         path = self.folder(f"staging/{name}")
         return PartitionedTable(self.spark, path, SOURCES[name].schema, "period")
 
+    def staged_folders(self) -> dict[str, list[str]]:
+        """The folders that each staging table consists of now. Their content never changes."""
+        return {name: sum(self.staging(name).folders.values(), []) for name in SOURCES}
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a staging table or of a published table."""
         rows = self.staging(name).read() if name in SOURCES else self.published(name)
@@ -90,6 +94,12 @@ class Warehouse:
         with new_release(self.spark, self.folder(name)) as release:
             return release.write(name, rows)
 
+    def publish_together(self, name: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """As `publish`, for several tables that replace the earlier set in one step."""
+        with new_release(self.spark, self.folder(name)) as release:
+            stored = map_concurrently(self.spark, lambda each: release.write(*each), tables.items())
+        return dict(zip(tables, stored, strict=True))
+
     def published(self, name: str) -> DataFrame | None:
         """The table last published under a name, if any."""
         release = current_release(self.spark, self.folder(name))
@@ -101,3 +111,8 @@ def open_staging(spark: SparkSession, data_dir: str) -> Staging:
     if Folder(spark, str(data_dir)).has("staging"):
         return Warehouse(spark, data_dir).read
     return Export(spark, data_dir).read
+
+
+def staged_where(staging: Staging, condition: Column) -> Staging:
+    """The staged rows that meet a condition; the catalogue of segments stays whole."""
+    return lambda name: staging(name).where(condition) if name in SOURCES else staging(name)

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tenderlake.operators.joins import lookup
 from tenderlake.operators.latest import latest
 from tenderlake.sources.published import PartitionedTable
 from tenderlake.sources.warehouse import Warehouse
 
 MAX_LAYERS = 16
+BUCKETS_SETTING = "spark.tenderlake.stateBuckets"
+DEFAULT_BUCKETS = 8
 
 
 def catch_up(
@@ -32,30 +35,42 @@ def catch_up(
 class UpsertTable:
     """A stored table in which a key's latest row wins, so that order and replays do not matter.
 
-    A batch is added as a layer, which costs only as much as the batch is large. Once there are
-    `MAX_LAYERS` layers, the next batch merges them all into one.
+    Rows lie in buckets by their first key, sorted. A batch adds a layer to the buckets that it
+    touches, and merges those of them that have `MAX_LAYERS` layers; it reads and rewrites no other.
+    The number of buckets is `spark.tenderlake.stateBuckets` at the time of the first write.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
-        layered = StructType([*schema, StructField("layer", StringType())])
-        self._table = PartitionedTable(warehouse.spark, warehouse.folder(name), layered, "layer")
+        bucketed = StructType([*schema, StructField("bucket", StringType())])
+        self._table = PartitionedTable(warehouse.spark, warehouse.folder(name), bucketed, "bucket")
         self._keys = keys
+        if self._table.exists and "buckets" not in self._table.notes:
+            raise ValueError(f"{self._table.path} has no buckets; replay into a new warehouse")
+        wanted = int(warehouse.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._buckets = self._table.notes.get("buckets", wanted)
+        self._bucket = F.pmod(F.xxhash64(keys[0]), F.lit(self._buckets)).cast("string")
 
-    def versions(self) -> DataFrame:
-        """The rows of all layers, for readers that narrow them down before taking the latest."""
-        return self._table.read().drop("layer")
+    def versions(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all layers whose first key occurs in `wanted`, which should be stored."""
+        buckets = self._buckets_of(wanted) if self._table.exists else ()
+        rows, key = self._table.read(buckets).drop("bucket"), self._keys[:1]
+        return lookup(rows, wanted.select(*key), key, "semi").select(*rows.columns)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        versions = self.versions()
-        if len(self._table.partitions) <= 1:
+        versions = self._table.read().drop("bucket")
+        if all(len(layers) == 1 for layers in self._table.folders.values()):
             return versions
         return latest(versions, self._keys).select(*versions.columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Take in new versions of any keys."""
-        layers = self._table.partitions
-        merged = layers if len(layers) >= MAX_LAYERS else []
-        changes = latest(self.versions().unionByName(rows) if merged else rows, self._keys)
-        layer = F.lit(str(len(layers) - len(merged)))
-        self._table.write(changes.withColumn("layer", layer), replace=merged, rebalance=False)
+        full = {name for name, layers in self._table.folders.items() if len(layers) >= MAX_LAYERS}
+        if merged := full and full & self._buckets_of(rows):
+            rows = self._table.read(merged).drop("bucket").unionByName(rows)
+        changes = latest(rows, self._keys).withColumn("bucket", self._bucket)
+        in_order = changes.sortWithinPartitions("bucket", *self._keys)
+        self._table.write(in_order, merged, {"buckets": self._buckets}, rebalance=False)
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}

@@ -16,6 +16,8 @@ from tenderlake.streaming.batches import UpsertTable
 FOLDER = "line_competition"
 
 _HEADERS, _LINES = SOURCES["stg_offers"].schema, SOURCES["stg_offer_lines"].schema
+# Every tender that an offer has ever named, so that a tender's offers can be found.
+_BIDS = StructType([_HEADERS[name] for name in ("tender_no", "offer_no", "period")])
 # The figures' `period` is the number of the batch that computed them.
 _FIGURES = (
     "tender_no string, line_no string, offers bigint, bidders bigint, lowest_price double, "
@@ -41,6 +43,7 @@ class CompetitionTracker:
         figures = StructType.fromDDL(_FIGURES)
         self._headers = UpsertTable(warehouse, f"{FOLDER}/offers", _HEADERS, ["offer_no"])
         self._lines = UpsertTable(warehouse, f"{FOLDER}/offer_lines", _LINES, OFFER_LINE)
+        self._bids = UpsertTable(warehouse, f"{FOLDER}/bids", _BIDS, ["tender_no", "offer_no"])
         self._figures = UpsertTable(warehouse, f"{FOLDER}/figures", figures, TENDER_LINE)
 
     def competition(self) -> DataFrame:
@@ -55,32 +58,28 @@ class CompetitionTracker:
         """
         events = events.where(F.col("offer_no").isNotNull())
         new_headers = events.where("is_header").select(*_HEADERS.names)
-        headers = stack([self._headers.versions(), new_headers])
-        touched = lookup(headers, events.select("offer_no").distinct(), ["offer_no"], "semi")
-        tenders, _ = run_concurrently(
-            headers.sparkSession,
-            lambda: materialize(touched.select("tender_no").distinct()),
+        named = self._headers.versions(events.select("offer_no").distinct())
+        tenders, *_ = run_concurrently(
+            events.sparkSession,
+            lambda: materialize(stack([named, new_headers]).select("tender_no").distinct()),
             lambda: self._lines.upsert(events.where("NOT is_header").select(*_LINES.names)),
+            lambda: self._bids.upsert(new_headers.select(*_BIDS.names)),
         )
 
         # A row without figures blanks a line that has lost its offers, and loses to any other.
-        known_lines = self._figures.versions().select(*TENDER_LINE)
-        blanks = lookup(known_lines, tenders, ["tender_no"], "semi")
-        figures = stack([self._compute(headers, tenders), blanks])
+        blanks = self._figures.versions(tenders).select(*TENDER_LINE)
+        figures = stack([self._compute(new_headers, tenders), blanks])
         self._figures.upsert(figures.withColumn("period", F.lit(batch_id).cast("bigint")))
         self._headers.upsert(new_headers)
 
-    def _compute(self, header_versions: DataFrame, tenders: DataFrame) -> DataFrame:
-        """The figures of these tenders, deduplicating only the offers that ever named them."""
-        naming = lookup(header_versions, tenders, ["tender_no"], "semi")
-        offers = materialize(naming.select("offer_no").distinct())
-        staged = {"stg_offers": header_versions, "stg_offer_lines": self._lines.versions()}
-
-        def of_these_offers(name: str) -> DataFrame:
-            return lookup(staged[name], offers, ["offer_no"], "semi").select(*staged[name].columns)
-
-        columns = ["tender_no", "supplier_id", "offered_on", *PRICE]
-        lines = facts.offer_lines(of_these_offers, columns)
+    def _compute(self, new_headers: DataFrame, tenders: DataFrame) -> DataFrame:
+        """The figures of these tenders, from only the offers that ever named them."""
+        offers = materialize(self._bids.versions(tenders).select("offer_no").distinct())
+        staged = {
+            "stg_offers": stack([self._headers.versions(offers), new_headers]),
+            "stg_offer_lines": self._lines.versions(offers),
+        }
+        lines = facts.offer_lines(staged.get, ["tender_no", "supplier_id", "offered_on", *PRICE])
         return (
             lookup(lines.where(F.col("line_no").isNotNull()), tenders, ["tender_no"], "semi")
             .groupBy(*TENDER_LINE)

@@ -50,6 +50,11 @@ def add_file(folder: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def staged(name: str, period: str, **values: str) -> tuple:
+    """A row of a staging table; the columns not given are null."""
+    return (*(values.get(column) for column in SOURCES[name].columns), period)
+
+
 def read_rows(folder: str, name: str) -> list[tuple]:
     """The rows of a table of an export."""
     records = pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tenderlake.plans.curated import incremental, queries
 from tenderlake.plans.curated.rebuild import control_totals
 from tenderlake.plans.curated.star import COLUMNS, PublishedStar, open_star
+from tenderlake.plans.demand.queries import segment_kpis, segment_price_ratios
+from tenderlake.plans.demand.window import DemandWindow
 from tenderlake.plans.quality.queries import curated_null_profile
 from tenderlake.sources.warehouse import Export, Warehouse
+from tests import made_up
 from tests.compare import assert_same_rows, assert_same_table, defined
 
 TYPE_NAMES = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32[day]": "date"}
@@ -98,3 +101,31 @@ def test_the_star_can_be_queried_with_sql(spark, dirty_dir, dirty_warehouse):
     open_star(session, dirty_warehouse).create_views()
     counted = session.sql("SELECT count(*) FROM fact_offer_lines").first()[0]
     assert counted == defined("fact_offer_lines", dirty_dir).num_rows
+
+
+def test_a_merge_removes_what_a_new_copy_of_the_month_withdraws(spark, tmp_path):
+    def merge(name, *lines):
+        staged = {
+            "stg_tenders": [made_up.staged("stg_tenders", "202608", tender_no=no) for no in "AB"],
+            "stg_tender_lines": [
+                made_up.staged("stg_tender_lines", period, tender_no=no, line_no=line, quantity=n)
+                for period, no, line, n in [("202608", "A", "1", "5"), *lines]
+            ],
+        }
+        export = made_up.write_export(tmp_path / name, staged)
+        changes = queries.merge_tender_lines(spark, export, str(tmp_path / "warehouse"))
+        return sorted((*row[:3], row.quantity) for row in changes.collect())
+
+    merge("first", ("202609", "A", "1", "6"), ("202609", "A", "2", "7"), ("202609", "B", "1", "8"))
+    withdrawn = merge("second", ("202609", "B", "1", "8"))
+    assert withdrawn == [("A", "1", "update", 5.0), ("A", "2", "delete", 7.0)]
+    assert merge("third", ("202609", "B", "1", "8")) == []
+
+
+def test_a_short_window_reads_only_the_folders_of_its_months(spark, sample_dir, sample_warehouse):
+    window = DemandWindow(open_star(spark, sample_warehouse), months=1)
+    for rows in (window.offers(window.lines()), window.awards(window.lines())):
+        months = {month for file in rows.inputFiles() for month in re.findall(r"part=(\d+)", file)}
+        assert months == {"202608", "202609"}
+    for report in (segment_kpis, segment_price_ratios):
+        assert_same_table(report(spark, sample_warehouse, 1), report(spark, sample_dir, 1))

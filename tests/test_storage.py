@@ -70,6 +70,18 @@ def test_superseded_folders_are_listed_and_not_removed(spark, tmp_path):
     assert warehouse.read("report").collect() == [("new", "01")]
 
 
+def test_a_release_can_take_over_partitions(spark, tmp_path):
+    with new_release(spark, str(tmp_path)) as first:
+        first.write_partitions("table", months(spark, ("a", "01"), ("b", "02")), "period")
+    with new_release(spark, str(tmp_path)) as second:
+        second.inherit("table", first, without=["02"])
+        second.write_partitions("table", months(spark, ("c", "02")), "period")
+    release = current_release(spark, str(tmp_path))
+    assert_same_rows(release.read("table").collect(), [("a", "01"), ("c", "02")])
+    assert release.read("table", lambda period: period > "01").collect() == [("c", "02")]
+    assert superseded_folders(spark, str(tmp_path)) == [f"{first.folder}/table/part=02"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
