@@ -15,8 +15,8 @@ from tenderlake.sources.schemas import SOURCES
 
 # A quote is special only at the start of a field. No quantifier backtracks, so matching takes
 # linear time and no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){FIELD}(?:;{FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BOM}"
 
 _TARGETS = {fold_name(source.file_name): name for name, source in SOURCES.items()}
@@ -108,7 +108,7 @@ def _layout(targets: pd.Series, headers: pd.Series) -> pd.DataFrame:
 
 
 def _split(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({FIELD});"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
 
 

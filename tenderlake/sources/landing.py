@@ -1,30 +1,95 @@
 """Downloads that lie unpacked on storage, one folder per month."""
 
+import re
+from urllib.parse import quote, urlsplit
+
+import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.sources.csv_drops import FIELD
+from tenderlake.sources.files import Folder
+
+PIECE_BYTES = 16 << 20
 _MONTH_FOLDERS = "[0-9]" * 6
+# A record with its line end. It fails where a field's quote is still open when the text ends.
+_CLOSED_FIELD = rf'(?!"(?:[^"]++|"")*+\Z){FIELD}'
+_RECORD = rf"{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\r?\n".encode()
+_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _RECORD)
+_RECORDS = re.compile(rb'(?:[^"\n]*+\n|' + _RECORD + rb")*+")
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """The files `<path>/<yyyyMM>/**/*.csv` in the shape of the `drop_files` table.
 
     A month's folder is one download, dated by its newest file. Files of the same name in different
-    subfolders are pieces of one file. Each is read whole by one task, so pieces should stay within
-    some tens of megabytes.
+    subfolders are pieces of one file. A file over `piece_bytes` becomes pieces of about that size,
+    each with the header, which different tasks read through `pyarrow.fs`.
     """
+    depth = urlsplit(Folder(spark, path).uri).path.rstrip("/").count("/")
+    below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(\d{{6}})/"
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
         .load(f"{path}/{_MONTH_FOLDERS}")
-        .withColumn("period", F.regexp_extract("path", r".*/(\d{6})/", 1))
+        .withColumn("period", F.regexp_extract("path", below_root, 1))
     )
+    small = files.where(F.col("length") <= piece_bytes)
+    whole = small.select("period", "path", F.lit(0).alias("piece"), "content")
+    pieces = whole.union(_in_pieces(files.where(F.col("length") > piece_bytes), piece_bytes))
     # One row per month, so the files' contents need no shuffle.
     downloads = files.groupBy("period").agg(F.max("modificationTime").alias("fetched_at"))
-    return files.join(F.broadcast(downloads), "period").select(
-        F.xxhash64("path").alias("file_id"),
+    return pieces.join(F.broadcast(downloads), "period").select(
+        F.xxhash64("path", "piece").alias("file_id"),
         "period",
         "fetched_at",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+
+
+def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Only byte positions are shuffled, and a reader that needs no content opens no file."""
+
+    @F.pandas_udf("array<long>")
+    def cuts_of(paths: pd.Series) -> pd.Series:
+        return paths.map(lambda path: _cuts(path, piece_bytes))
+
+    @F.pandas_udf("binary")
+    def content_of(paths: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_piece(path, *span) for path, span in zip(paths, spans, strict=True)])
+
+    numbers = F.sequence(F.lit(0), F.expr(f"CAST((length - 1) DIV {piece_bytes} AS INT)"))
+    cuts, piece = F.col("cuts"), F.col("piece")
+    pieces = files.withColumn("cuts", cuts_of("path")).withColumn("piece", F.explode(numbers))
+    span = F.array(cuts[0], cuts[piece], cuts[piece + 1]).alias("span")
+    one_each = pieces.select("period", "path", "piece", span).repartition(max(1, pieces.count()))
+    return one_each.select("period", "path", "piece", content_of("path", "span"))
+
+
+def _open(path: str) -> pa.NativeFile:
+    files, inner_path = FileSystem.from_uri(quote(path, safe=":/@"))
+    return files.open_input_file(inner_path)
+
+
+def _cuts(path: str, piece_bytes: int) -> list[int]:
+    """Where the header ends, and the last complete record of each stretch of `piece_bytes`.
+
+    Quotes can hide line ends, so one task skims the file from its start, a stretch at a time.
+    """
+    with _open(path) as source:
+        header = _HEADER.match(source.read_at(min(PIECE_BYTES, source.size()), 0))
+        cuts = [header.end() if header else source.size()]
+        for end in range(piece_bytes, source.size(), piece_bytes):
+            stretch = source.read_at(max(0, end - cuts[-1]), cuts[-1])
+            cuts.append(cuts[-1] + _RECORDS.match(stretch).end())
+        return [*cuts, source.size()]
+
+
+def _piece(path: str, header_end: int, start: int, end: int) -> bytes:
+    with _open(path) as source:
+        return source.read_at(header_end, 0) + source.read_at(end - start, start)

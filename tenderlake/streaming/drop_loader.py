@@ -5,30 +5,38 @@ from pyspark.sql import DataFrame
 from tenderlake.plans.staging import loading
 from tenderlake.plans.staging.notices import record_notices, warn_about
 from tenderlake.sources.csv_drops import with_target
-from tenderlake.sources.warehouse import Warehouse
+from tenderlake.sources.warehouse import Export, Warehouse
 
 
-def load_batch(drops: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Apply one batch of pieces, which may come in any order.
+def load_batch(drops: DataFrame, batch_id: int, export: Export, warehouse: Warehouse) -> None:
+    """Apply one batch of the export's pieces, which may come in any order.
 
     Pieces of a newer download replace their month, further pieces of the download that it holds
     are added to it, and older ones are ignored. Each table records the batch together with its
-    rows, so a batch that is repeated after a stop is applied once. The stream must be the only
-    loader of these tables: it cannot tell which pieces a batch job has loaded.
+    rows, so a batch that is repeated after a stop is applied once. If a batch job loaded the
+    download, the stream cannot tell which pieces that saw, and loads it again whole.
     """
     pieces = with_target(drops)
     held = {(file.target, file.period): file for file in loading.loaded_deliveries(warehouse)}
-    newer, continued = [], []
+    newer, continued, foreign = [], [], set()
     for file in loading.newest_deliveries(pieces):
-        if warehouse.staging(file.target).notes.get("batch") == batch_id:
-            continue
+        notes = warehouse.staging(file.target).notes
         earlier = held.get((file.target, file.period))
-        if earlier is None or file.fetched > earlier.fetched:
+        is_own = file.period in notes.get("streamed", ())
+        if earlier and file.fetched == earlier.fetched and not is_own:
+            foreign.add(file[:3])
+        elif notes.get("batch") == batch_id:
+            continue
+        elif earlier is None or file.fetched > earlier.fetched:
             newer.append(file)
         elif file.fetched == earlier.fetched:
             continued.append(file._replace(pieces=earlier.pieces + file.pieces))
 
     if deliveries := newer + continued:
         records = loading.read_deliveries(pieces, deliveries)
-        loading.store_deliveries(records, deliveries, warehouse, continued, {"batch": batch_id})
+        loading.store_deliveries(records, deliveries, warehouse, continued, batch_id)
         warn_about(record_notices(records))
+    if foreign:
+        everything = with_target(export.downloads())
+        whole = [file for file in loading.newest_deliveries(everything) if file[:3] in foreign]
+        loading.store_deliveries(loading.read_deliveries(everything, whole), whole, warehouse)

@@ -27,7 +27,7 @@ def stream_drop_loader(
     loading.adopt_export(export, warehouse, [loading.CATALOGUE])
     catch_up(
         export.stream("drop_files", files_per_batch),
-        lambda batch, batch_id: load_batch(batch, batch_id, warehouse),
+        lambda batch, batch_id: load_batch(batch, batch_id, export, warehouse),
         warehouse,
         "drop_loader",
     )

@@ -4,6 +4,8 @@ from collections import defaultdict
 import pytest
 
 from tenderlake.plans.staging import loading, queries
+from tenderlake.sources.csv_drops import read_records, with_target
+from tenderlake.sources.landing import read_landing_folder
 from tenderlake.sources.schemas import SOURCES
 from tenderlake.sources.warehouse import Warehouse
 from tests import expected_staging, made_up
@@ -131,3 +133,30 @@ def test_downloads_can_be_read_from_month_folders(spark, tmp_path):
             ("stg_offer_lines", "202602", ["F1", *[None] * 6]),
         ],
     )
+
+
+def test_a_piece_belongs_to_the_first_folder_below_the_landing_root(spark, tmp_path):
+    export = tmp_path / "202512" / "my export"
+    path = export / "landing" / "202601" / "000001" / "Ofertas.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("OFERTA\nF1\n")
+    (row,) = queries.ingest_drop_files(spark, str(export)).collect()
+    assert row.period == "202601"
+
+
+@pytest.mark.parametrize("piece_bytes", [23, 150])
+def test_a_large_landed_file_loads_as_it_would_whole(spark, tmp_path, piece_bytes):
+    # Made-up records whose quotes and line breaks fall on the cuts.
+    records = ['1;"two\nlines"', '2;"a ""cut\r\n"" ; word"', '3;5" pipe', "", "4", "5;a;b", "6;ñ"]
+    path = tmp_path / "land ed" / "202601" / "Instituciones.csv"
+    path.parent.mkdir(parents=True)
+    long_record = '7;"' + "x\n" * 40 + '"'
+    path.write_text("\r\n".join(['\ufeff"CÉDULA";NOMBRE', *records * 4, long_record, "8;end"]))
+
+    def parsed(**options):
+        pieces = read_landing_folder(spark, str(tmp_path / "land ed"), **options)
+        return pieces.count(), read_records(with_target(pieces)).dropna(subset="kept").collect()
+
+    (one, whole), (many, cut) = parsed(), parsed(piece_bytes=piece_bytes)
+    assert (one, many, len(whole)) == (1, -(-path.stat().st_size // piece_bytes), 26)
+    assert_same_rows(cut, whole)

@@ -6,8 +6,10 @@ from threading import Lock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderlake.plans.staging.queries import ingest_drop_files
 from tenderlake.sources.published import PartitionedTable
 from tenderlake.streaming import batches, queries
+from tenderlake.streaming.line_competition import CompetitionTracker
 from tests import expected_staging, made_up
 from tests.compare import assert_same_rows, assert_same_table, defined
 
@@ -110,3 +112,38 @@ def test_a_moved_offer_leaves_its_old_tender(spark, tmp_path, stop_after, last_w
         queries.stream_line_competition(spark, export, warehouse)
     moved = queries.stream_line_competition(spark, export, warehouse)
     assert moved.collect() == [("T2", "1", 1, 0, 80.0, None)]
+
+
+def test_the_loader_does_not_double_what_a_batch_job_loaded(spark, tmp_path):
+    export, warehouse = str(tmp_path / "export"), str(tmp_path / "warehouse")
+    pieces = made_up.drop_files(*(("202609", 1, "Ofertas.csv", f"OFERTA\n{no}") for no in "abcd"))
+    made_up.add_file(export, "drop_files", pieces[:1])
+    queries.stream_drop_loader(spark, export, warehouse)
+    made_up.add_file(export, "drop_files", pieces[1:3])
+    ingest_drop_files(spark, export, warehouse)
+    assert queries.stream_drop_loader(spark, export, warehouse).first()[2:4] == (3, 3)
+    made_up.add_file(export, "drop_files", pieces[3:])
+    assert queries.stream_drop_loader(spark, export, warehouse).first()[2:4] == (4, 4)
+
+
+@pytest.mark.usefixtures("layers")
+def test_one_offer_reads_and_rewrites_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    def arrive(numbers, period):
+        headers = [(f"T{number}", f"F{number}", period, None, None, period) for number in numbers]
+        lines = [(f"F{number}", "1", None, "1", "80", "CRC", None, period) for number in numbers]
+        made_up.add_file(export, "stg_offers", headers)
+        made_up.add_file(export, "stg_offer_lines", lines)
+        queries.stream_line_competition(spark, export, str(warehouse))
+        return set(warehouse.glob("line_competition/*/*/bucket=*"))
+
+    def watched_read(table, folders):
+        touched.update((table.path.rpartition("/")[2], name.partition("/")[2]) for name in folders)
+        return read(table, folders)
+
+    export, warehouse, touched = str(tmp_path / "export"), tmp_path / "warehouse", set()
+    before, read = arrive(range(60), "202601"), PartitionedTable.read_folders
+    monkeypatch.setattr(PartitionedTable, "read_folders", watched_read)
+    monkeypatch.setattr(CompetitionTracker, "competition", lambda _: None)
+    written = arrive([7], "202602") - before
+    touched.update((folder.parent.parent.name, folder.name) for folder in written)
+    assert sorted(table for table, _ in touched) == ["bids", "figures", "offer_lines", "offers"]
