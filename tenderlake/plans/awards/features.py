@@ -1,5 +1,6 @@
 """The offers that the award model learns from and those it scores, with their features."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,15 @@ def candidates(star: StarSchema, *attributes: str) -> DataFrame:
 
     Only the tables behind those attributes are joined. A missing partner gives null.
     """
+    return _candidates(star, attributes, None)
+
+
+def open_candidates(star: StarSchema, today: date, *attributes: str) -> DataFrame:
+    """The `candidates` that are `still_open`. Only the open lines' offers are compared."""
+    return _candidates(star, attributes, today)
+
+
+def _candidates(star: StarSchema, attributes: Sequence[str], open_on: date | None) -> DataFrame:
     wanted = set(attributes).union(*(_DERIVED_FROM.get(name, ()) for name in attributes))
     of_offer = {name: source for name, source in _OF_OFFER.items() if name in wanted}
     of_line = {name: source for name, source in _OF_LINE.items() if name in wanted}
@@ -60,12 +70,10 @@ def candidates(star: StarSchema, *attributes: str) -> DataFrame:
             fact_award_lines=[*_WINNER, "institution_id"],
         )
 
-    rows = lookup(
-        star.offer_lines(*offer_columns).toDF(*IDENTITY, "offered_on", *of_offer),
-        star.tender_lines(*TENDER_LINE, *of_line.values()).toDF(*TENDER_LINE, *of_line),
-        TENDER_LINE,
-        "inner",
-    )
+    lines = star.tender_lines(*TENDER_LINE, *of_line.values(), *(LINE_STATE if open_on else ()))
+    lines = (still_open(lines, open_on) if open_on else lines).toDF(*TENDER_LINE, *of_line)
+    rows = star.offers_on(lines, *offer_columns, selective=bool(open_on))
+    rows = rows.withColumnsRenamed({source: name for name, source in of_offer.items()})
     if "budget_ratio" in wanted:
         rows = rows.withColumn("budget_ratio", budget_ratio())
     if "awarded_suppliers" in wanted:
@@ -90,7 +98,7 @@ def labelled(offers: DataFrame, star: StarSchema, today: date) -> DataFrame:
 
 
 def still_open(offers: DataFrame, today: date) -> DataFrame:
-    """The candidates on unawarded lines whose bidding has closed, but not too long ago.
+    """The rows of unawarded lines whose bidding has closed, but not too long ago.
 
     Before bidding closes the competition features are not final.
     """

@@ -8,29 +8,33 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlake.functions.calendar import DEFAULT_TODAY
 from tenderlake.functions.text import EXAMPLE_SEARCHES
-from tenderlake.plans.awards import evaluation, ranking, scoring, splits, tuning
+from tenderlake.operators.ensembles import Boosting, Forest
+from tenderlake.plans.awards import evaluation, inspection, ranking, scoring, splits, tuning
+from tenderlake.plans.awards.backtest import replay
+from tenderlake.plans.awards.calibration import calibrate
 from tenderlake.plans.awards.comparison import compare
+from tenderlake.plans.awards.dashboard import build_dashboard
 from tenderlake.plans.awards.encoding import Encoder
 from tenderlake.plans.awards.features import (
     BASELINE_INPUTS,
     FEATURES,
     IDENTITY,
-    LINE_STATE,
     baseline_score,
     candidates,
     labelled,
-    still_open,
+    open_candidates,
 )
 from tenderlake.plans.awards.history import offer_history
-from tenderlake.plans.awards.models import BoostingSettings, ForestSettings, TrainingData
-from tenderlake.plans.curated.star import StarSchema, open_star
+from tenderlake.plans.awards.models import AwardModel, TrainingData
+from tenderlake.plans.curated.star import StarSchema, of_supplier, open_star
 from tenderlake.sources.schemas import OFFER_LINE
 from tenderlake.sources.scratch import materialize
-from tenderlake.sources.warehouse import Warehouse
+from tenderlake.sources.warehouse import Warehouse, open_staging
+
+REPLAYED_MONTH = "202606"
 
 
 def offer_history_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +50,8 @@ def training_set(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 
 def pending_set(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """The ten features of the offers that await a decision."""
-    offers = candidates(open_star(spark, data_dir), *FEATURES, *LINE_STATE)
-    return still_open(offers, today).select(*IDENTITY, *FEATURES)
+    offers = open_candidates(open_star(spark, data_dir), today, *FEATURES)
+    return offers.select(*IDENTITY, *FEATURES)
 
 
 def chronological_split(
@@ -107,16 +111,64 @@ def train_award_boosting(
 ) -> DataFrame:
     """Train the forest's lighter rival; returns its predictions for the newest offers."""
     train, test = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
-    scored = TrainingData.of(train).fit(BoostingSettings()).score(test)
+    scored = TrainingData.of(train).fit(Boosting()).score(test)
     return evaluation.with_prediction(scored.select(*OFFER_LINE, "won", "probability"))
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, model_dir: str | None = None
 ) -> DataFrame:
-    """The forest's inputs ranked by how much they contribute to its splits."""
+    """The inputs of a new forest, or of a saved model, by what they contribute to its splits."""
+    if model_dir:
+        return AwardModel.load(spark, model_dir).importances(spark)
     train, _ = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
-    return TrainingData.of(train).fit(ForestSettings()).importances(spark)
+    return TrainingData.of(train).fit(Forest()).importances(spark)
+
+
+def boosting_permutation_importance(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, model_dir: str | None = None
+) -> DataFrame:
+    """The test ROC AUC that boosted trees, or a saved model, lose when a feature is shuffled."""
+    train, test = splits.train_and_test(_split(spark, data_dir, today, *FEATURES))
+    if model_dir:
+        return inspection.permutation_importance(AwardModel.load(spark, model_dir), test)
+    return inspection.permutation_importance(TrainingData.of(train).fit(Boosting()), test)
+
+
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Publish the curves, class report and importances of the saved forest, or of `model_dir`.
+
+    Returns every test row with its probability and its point of both curves.
+    """
+    split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
+    if model_dir:
+        return inspection.evaluate(AwardModel.load(spark, model_dir), split, warehouse)
+    return inspection.evaluate(scoring.saved_forest(split, warehouse), split, warehouse)
+
+
+def calibrate_award_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Turn the saved forest's scores of test and open offers into chances that match win rates."""
+    split, pending = scoring.split_and_pending(open_star(spark, data_dir), today)
+    model = scoring.saved_forest(split, Warehouse(spark, warehouse_dir))
+    return calibrate(model, splits.train_and_test(split)[1], pending)
+
+
+def prediction_backtest(
+    spark: SparkSession, data_dir: str, month: str = REPLAYED_MONTH, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Train and score as on the last day of `month`, and compare with the outcomes known today."""
+    return replay(open_staging(spark, data_dir), month, _labelled(spark, data_dir, today))
 
 
 def forest_random_search(
@@ -125,10 +177,11 @@ def forest_random_search(
     warehouse_dir: str | None = None,
     today: date = DEFAULT_TODAY,
     draws: int = tuning.DRAWS,
+    trial_rows: int | None = tuning.TRIAL_ROWS,
 ) -> DataFrame:
     """Rank random forest settings by validation ROC AUC, and save the best one refitted."""
-    split = _split(spark, data_dir, today, *FEATURES)
-    (result,) = tuning.search(split, [tuning.FOREST_SPACE], Warehouse(spark, warehouse_dir), draws)
+    split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
+    (result,) = tuning.search(split, [tuning.FOREST_SPACE], warehouse, draws, trial_rows)
     return result.ranking
 
 
@@ -138,15 +191,12 @@ def boosting_random_search(
     warehouse_dir: str | None = None,
     today: date = DEFAULT_TODAY,
     draws: int = tuning.DRAWS,
+    trial_rows: int | None = tuning.TRIAL_ROWS,
 ) -> DataFrame:
-    """Rank random boosting settings by validation ROC AUC, and save the best one refitted.
-
-    MLlib's boosting has no penalty on leaf values, so `l2` is not searched and is null.
-    """
+    """Rank random boosting settings by validation ROC AUC, and save the best one refitted."""
     split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
-    (result,) = tuning.search(split, [tuning.BOOSTING_SPACE], warehouse, draws)
-    unsearched = F.lit(None).cast("double").alias("l2")
-    return result.ranking.select("rank", *tuning.BOOSTING_SPACE.choices, unsearched, *tuning.SCORES)
+    (result,) = tuning.search(split, [tuning.BOOSTING_SPACE], warehouse, draws, trial_rows)
+    return result.ranking
 
 
 def model_comparison(
@@ -155,10 +205,12 @@ def model_comparison(
     warehouse_dir: str | None = None,
     today: date = DEFAULT_TODAY,
     draws: int = tuning.DRAWS,
+    trial_rows: int | None = tuning.TRIAL_ROWS,
 ) -> DataFrame:
     """Tune the forest and the boosted trees, then rate both on the same held-out offers."""
     split, warehouse = _split(spark, data_dir, today, *FEATURES), Warehouse(spark, warehouse_dir)
-    results = tuning.search(split, [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE], warehouse, draws)
+    spaces = [tuning.FOREST_SPACE, tuning.BOOSTING_SPACE]
+    results = tuning.search(split, spaces, warehouse, draws, trial_rows)
     return compare(split, {result.name: result.best for result in results}, warehouse)
 
 
@@ -202,10 +254,32 @@ def supplier_open_offer_summary(
     data_dir: str,
     today: date = DEFAULT_TODAY,
     predictions_dir: str | None = None,
+    supplier_id: str | None = None,
 ) -> DataFrame:
-    """Each supplier's open offers by priority, and their median probability."""
+    """The open offers of each or of one supplier by priority, and their median probability."""
     star = open_star(spark, data_dir)
-    return ranking.supplier_summary(_scored(star, today, predictions_dir), star)
+    summary = ranking.supplier_summary(_scored(star, today, predictions_dir), star)
+    return of_supplier(summary, supplier_id)
+
+
+def open_offer_dashboard_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    supplier_id: str | None = None,
+) -> DataFrame:
+    """Publish the bidders' dashboard; returns the open offers of all or one supplier, best first.
+
+    It reads the warehouse's predictions, which are made first only if there are none.
+    """
+    star, warehouse = open_star(spark, data_dir), Warehouse(spark, warehouse_dir)
+    predictions = warehouse.published(scoring.PREDICTIONS)
+    if predictions is None:
+        predictions = scoring.refresh_predictions(star, warehouse, today)
+    scored = _described(star, predictions, *ranking.LISTING_INPUTS)
+    offers = build_dashboard(scored, star, warehouse)
+    return offers if supplier_id is None else of_supplier(offers, supplier_id).orderBy("rank")
 
 
 def open_offer_score_histogram(
@@ -235,11 +309,14 @@ def _baseline_curve(spark: SparkSession, data_dir: str, today: date) -> DataFram
 def _scored(
     star: StarSchema, today: date, predictions_dir: str | None, *attributes: str
 ) -> DataFrame:
-    if predictions_dir is None:
-        offers = candidates(star, *BASELINE_INPUTS, *LINE_STATE, *attributes)
-        scored = still_open(offers, today).withColumn("probability", baseline_score())
-    else:
+    if predictions_dir is not None:
         predictions = Warehouse(star.spark, predictions_dir).read(scoring.PREDICTIONS)
-        predictions = predictions.select(*OFFER_LINE, "probability")
-        scored = candidates(star, *attributes).join(predictions, list(OFFER_LINE))
+        return _described(star, predictions, *attributes)
+    offers = open_candidates(star, today, *BASELINE_INPUTS, *attributes)
+    return materialize(offers.select(*IDENTITY, *attributes, baseline_score().alias("probability")))
+
+
+def _described(star: StarSchema, predictions: DataFrame, *attributes: str) -> DataFrame:
+    chances = predictions.select(*OFFER_LINE, "probability")
+    scored = candidates(star, *attributes).join(chances, list(OFFER_LINE))
     return materialize(scored.select(*IDENTITY, *attributes, "probability"))

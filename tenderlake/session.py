@@ -60,11 +60,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def heap_gibibytes(spark: SparkSession) -> int:
-    """The memory of the application's own Java process."""
-    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 30
-
-
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

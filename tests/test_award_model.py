@@ -1,19 +1,15 @@
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlake.operators.ensembles import Boosting, Forest
 from tenderlake.plans.awards import comparison, evaluation, queries, scoring, splits, tuning
 from tenderlake.plans.awards.encoding import Encoder
 from tenderlake.plans.awards.features import NUMBERS
-from tenderlake.plans.awards.models import (
-    AwardModel,
-    BoostingSettings,
-    ForestSettings,
-    TrainingData,
-)
+from tenderlake.plans.awards.models import AwardModel, TrainingData
 from tenderlake.sources.published import current_release
 from tenderlake.sources.scratch import small_frame
 from tenderlake.sources.warehouse import Warehouse
@@ -56,7 +52,7 @@ def test_the_saved_forest_beats_the_naive_ranking(spark, sample_dir, sample_ware
     assert scored.accuracy.unique() == pytest.approx([(scored.predicted == scored.won).mean()])
 
     model = AwardModel.load(spark, str(tmp_path / scoring.MODEL_FOLDER))
-    assert sum(model.trees) == 100
+    assert len(model.ensemble.trees.roots) == 100
     keys = ["offer_no", "line_no"]
     test = queries.training_set(spark, sample_warehouse).join(predictions, keys, "semi")
     assert_same_rows(
@@ -115,11 +111,11 @@ def test_unseen_categories_and_valueless_features_are_encoded(spark):
 
 
 def test_a_single_class_can_be_learned(split):
-    model = TrainingData.of(split.where("NOT won")).fit(ForestSettings(trees=3))
+    model = TrainingData.of(split.where("NOT won")).fit(Forest(trees=3))
     assert model.score(split).select("probability").distinct().collect() == [(0.0,)]
 
 
-@pytest.mark.parametrize("settings", [ForestSettings(), BoostingSettings(rounds=2)])
+@pytest.mark.parametrize("settings", [Forest(), Boosting(rounds=2)])
 def test_without_labelled_offers_the_odds_are_even(spark, split, settings, caplog):
     model = TrainingData.of(split.limit(0)).fit(settings)
     assert "no labelled offers" in caplog.text
@@ -154,17 +150,25 @@ def test_draws_are_different_and_repeatable(space):
         assert {getattr(settings, name) for settings in drawn} <= set(values)
 
 
-def test_boosted_trees_keep_within_their_leaves(spark):
-    for leaves in (15, 31, 32, 127):
-        depth = BoostingSettings(max_leaves=leaves).estimators(1000, 1)[0].getMaxDepth()
-        assert 2**depth <= leaves < 2 ** (depth + 1)
+def test_any_number_of_categories_is_encoded(spark):
+    blanks = [None] * (1 + len(NUMBERS))
+    offers = [(f"F{n}", "1", None, n % 2 == 0, f"size {n:05d}", *blanks) for n in range(12_000)]
+    rows = small_frame(spark, offers, LABELLED)
+    model = TrainingData.of(rows).fit(Forest(trees=2, max_depth=2))
+    (inputs,) = rows.where("offer_no = 'F11000'").select(model.encoder.inputs()).first()
+    assert len(inputs) == 12_000 + len(blanks) and inputs.index(1.0) == 11_000
 
 
 def test_a_repeated_search_fits_again_only_if_the_rows_differ(spark, split, tmp_path, monkeypatch):
     fitted = []
-    monkeypatch.setattr(tuning.Fold, "auc", lambda _, settings: fitted.append(settings) or 0.75)
+
+    def pretend(_, fits):
+        fitted.extend(fit.learner for fit in fits)
+        return dict.fromkeys(fits, 0.75)
+
+    monkeypatch.setattr(tuning.Validation, "aucs", pretend)
     warehouse, (train, _) = Warehouse(spark, str(tmp_path)), splits.train_and_test(split)
-    known, new = ForestSettings(), BoostingSettings()
+    known, new = Forest(), Boosting()
     (first,) = tuning.Validation(train, warehouse).rank([known])
 
     fitted.clear()
@@ -182,22 +186,42 @@ def spaces():
     ]
 
 
-def test_the_comparison_builds_on_the_searches(
-    spark, dirty_warehouse, spaces, tmp_path, monkeypatch
+def test_the_real_searches_clear_the_floor_and_the_comparison_builds_on_them(
+    spark, sample_warehouse, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(tuning, "FOREST_SPACE", spaces[0])
-    monkeypatch.setattr(tuning, "BOOSTING_SPACE", spaces[1])
-    arguments = (spark, dirty_warehouse, str(tmp_path))
-    (forest,) = queries.forest_random_search(*arguments, draws=1).collect()
-    (boosting,) = queries.boosting_random_search(*arguments, draws=1).collect()
-    assert (forest.rank, forest.trees, len(forest.fold_aucs)) == (1, 5, splits.FOLDS)
-    assert boosting.l2 is None and 0 <= boosting.mean_auc <= 1
-
-    monkeypatch.delattr(tuning.Fold, "auc")
-    compared = queries.model_comparison(*arguments, draws=1).collect()
+    arguments = (spark, sample_warehouse, str(tmp_path))
+    rankings = {
+        "forest": queries.forest_random_search(*arguments).orderBy("rank").collect(),
+        "boosting": queries.boosting_random_search(*arguments).orderBy("rank").collect(),
+    }
+    offers = splits.split_by_time(queries.training_set(spark, sample_warehouse)).toPandas()
+    checks = [offers[offers.block == fold] for fold in range(1, splits.FOLDS + 1)]
+    floor = np.mean([pairwise_auc(check.won, -check.bidders) for check in checks])
+    for name, rows in rankings.items():
+        assert [row.rank for row in rows] == list(range(1, 21))
+        assert np.isfinite([row.fold_aucs for row in rows]).sum() == 20 * splits.FOLDS
+        assert rows[0].mean_auc == max(row.mean_auc for row in rows) > floor
+        saved = AwardModel.load(spark, str(tmp_path / "models" / f"tuned_{name}")).ensemble
+        assert astuple(saved.learner) == rows[0][1:-3] and len(saved.trees.roots) == rows[0][1]
+
+    monkeypatch.delattr(tuning.Validation, "aucs")
+    compared, test = queries.model_comparison(*arguments).collect(), offers.query("split == 'test'")
     assert sorted(row.model for row in compared) == ["boosting", "forest"]
-    saved = AwardModel.load(spark, str(tmp_path / "models" / "tuned_boosting"))
-    assert sum(saved.trees) <= boosting.rounds
+    assert min(row.roc_auc for row in compared) > pairwise_auc(test.won, -test.bidders)
+
+
+def test_trials_are_thinned_but_the_refit_uses_every_train_row(spark, split, spaces, monkeypatch):
+    sizes, of_sets = [], TrainingData.of_sets
+
+    def watch(labelled):
+        data = of_sets(labelled)
+        sizes.append([census.rows for census in data.sets.values()])
+        return data
+
+    monkeypatch.setattr(TrainingData, "of_sets", watch)
+    tuning.search(split, spaces[1:], Warehouse(spark), trial_rows=30)
+    refit, trials = sorted(sizes, key=len)
+    assert refit == [splits.train_and_test(split)[0].count()] and max(trials) < 50 < refit[0]
 
 
 def test_search_and_comparison(spark, split, spaces, tmp_path):
@@ -210,8 +234,8 @@ def test_search_and_comparison(spark, split, spaces, tmp_path):
         assert (best.mean_auc, best.std_auc) == pytest.approx((np.mean(known), np.std(known)))
 
     best = results[0].ranking.where("rank = 1").first()
-    past = TrainingData.of(split.where("block < 2"), tuning.concurrent_fits(spark))
-    model = past.fit(ForestSettings(trees=best.trees, max_depth=best.max_depth))
+    past = TrainingData.of(split.where("block < 2"))
+    model = past.fit(Forest(trees=best.trees, max_depth=best.max_depth))
     check = model.score(split.where("block = 2")).toPandas()
     assert best.fold_aucs[1] == pytest.approx(pairwise_auc(check.won, check.probability))
 
