@@ -61,15 +61,17 @@ def adjusted_rand(overlaps: Mapping[tuple, int]) -> float:
     return 2 * (in_both * pairs - by_chance) / ((in_first + in_second) * pairs - 2 * by_chance)
 
 
-def with_silhouette(members: DataFrame, key: str, dimensions: int) -> DataFrame:
+def with_silhouette(
+    members: DataFrame, key: str, dimensions: int, resolution: int = CELLS_PER_GROUP
+) -> DataFrame:
     """Add each point's Euclidean `silhouette`, in linear time. Groupings need two groups or more.
 
     The exact value needs all pairs of points. Instead, all points of a group are summarised in up
-    to `CELLS_PER_GROUP` cells, and the mean distance to a cell follows from its mean and variance.
+    to `resolution` cells, and the mean distance to a cell follows from its mean and variance.
     Groups of no more points than cells are exact.
     """
     context = members.sparkSession.sparkContext
-    drawn = top_per_group(members, _GROUP, [F.xxhash64(key), key], CELLS_PER_GROUP)
+    drawn = top_per_group(members, _GROUP, [F.xxhash64(key), key], resolution)
     anchors = context.broadcast(_arrays_by_group(drawn, "z"))
 
     @F.pandas_udf("int")

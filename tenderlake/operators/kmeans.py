@@ -2,28 +2,31 @@
 
 Choosing k with a stability check takes 560 runs, and MLlib would scan the points for every step of
 every run. Here one pass advances all unfinished runs: tasks sum their points per run and group, and
-Spark adds up the sums. To save passes, each run starts from centres that were seeded and settled on
-a small pool; all that is reported comes from all points.
+Spark adds up the sums. The starts are seeded from all points, in passes that they share too.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.centres import squared_distances
 from tenderlake.operators.ordering import top_per_group
+from tenderlake.operators.trees import mix
 from tenderlake.sources.scratch import checkpoint
 
-SEEDING_POOL = 1_000
+SEEDING_ROUNDS = 3
+DRAWS_PER_ROUND = 256
 MAX_STEPS = 300
 # A run has settled once its centres' squared movement is below this; leaders go on to the second.
 TOLERANCE = 1e-4
 FINAL_TOLERANCE = 1e-6
+_DRAWN = "seed long, urge double, z array<double>"
 
 
 class Run(NamedTuple):
@@ -50,8 +53,8 @@ def best_kmeans(
     `points` has a unique `key` and at least max(ks) distinct points `z`. Random choices hang on the
     key, so the result does not depend on the order or partitioning of the rows.
     """
-    moving = _initial_centres(points, key, ks, seeds, starts)
-    vectors = checkpoint(points.select("z"))
+    vectors = checkpoint(points.select("z", F.xxhash64(key).alias("lot")))
+    moving = _initial_centres(vectors, ks, seeds, starts)
     solutions: dict[Run, Solution] = {}
     means: dict[Run, np.ndarray] = {}
     for _ in range(MAX_STEPS):
@@ -80,44 +83,66 @@ def _leaders(solutions: dict[Run, Solution]) -> set[Run]:
 
 
 def _initial_centres(
-    points: DataFrame, key: str, ks: Sequence[int], seeds: Sequence[int], starts: int
+    vectors: DataFrame, ks: Sequence[int], seeds: Sequence[int], starts: int
 ) -> dict[Run, np.ndarray]:
-    def seed_runs(group: tuple, pool: pd.DataFrame) -> pd.DataFrame:
-        k, seed = map(int, group)
-        vectors = np.stack(pool.sort_values("rank")["z"].to_numpy())
-        generator = np.random.default_rng([seed, k])
-        found = [_settle_pool(vectors, _spread_out(vectors, k, generator)) for _ in range(starts)]
-        # Starts that end in the same place need to go on only once.
-        distinct = np.unique([centres[np.lexsort(centres.T)].ravel() for centres in found], axis=0)
-        return pd.DataFrame([(k, seed, start, flat) for start, flat in enumerate(distinct)])
-
-    different = points.groupBy("z").agg(F.min(key).alias(key))
-    draws = different.withColumn("seed", F.explode(F.lit(list(seeds))))
-    pools = top_per_group(draws, ["seed"], [F.xxhash64("seed", key), key], SEEDING_POOL)
-    seeded = (
-        pools.withColumn("k", F.explode(F.lit(list(ks))))
-        .repartition(len(ks) * len(seeds), "k", "seed")
-        .groupBy("k", "seed")
-        .applyInPandas(seed_runs, "k int, seed int, start int, centres array<double>")
-    )
-    return {Run(*row[:3]): np.reshape(row.centres, (row.k, -1)) for row in seeded.collect()}
-
-
-def _spread_out(pool: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    """k-means|| (Bahmani and others, 2012): cluster candidates that stand for all points."""
+    candidates = _candidates(vectors, seeds)
+    centres = {}
+    for seed, sums in zip(seeds, _sum_over_all(vectors, candidates), strict=True):
+        sums = sums[sums[:, 0] > 0]
+        weights, means = sums[:, 0], sums[:, 2:] / sums[:, :1]
+        for k, start in product(ks, range(starts)):
+            spread = _spread_out(means, weights, k, np.random.default_rng([seed, k, start]))
+            centres[Run(k, seed, start)] = _settle(means, weights, spread)
+    return centres
+
+
+def _candidates(vectors: DataFrame, seeds: Sequence[int]) -> list[np.ndarray]:
+    """Per seed, points drawn from all in rounds, each by its squared distance to earlier draws."""
+    distinct = vectors.groupBy("z").agg(F.count("*").alias("count"), F.min("lot").alias("lot"))
+    found: dict[int, np.ndarray] = {}
+
+    def draw(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        for batch, seed in ((batch, seed) for batch in batches for seed in seeds):
+            gaps = squared_distances(_points(batch), found[seed]).min(axis=1) if turn else 1.0
+            chance = (mix(mix(batch["lot"].to_numpy().view("u8"), seed), turn) + 1.0) / 2**64
+            # The largest weights over exponential waits are a weighted draw without replacement.
+            urge = batch["count"].to_numpy() * gaps / -np.log(chance)
+            best = np.argsort(-urge)[:DRAWS_PER_ROUND]
+            yield pa.record_batch(
+                {"seed": np.full(len(best), seed), "urge": urge[best], "z": batch["z"].take(best)}
+            )
+
+    for turn in range(SEEDING_ROUNDS):
+        drawn = distinct.mapInArrow(partial(draw, turn=turn), _DRAWN)
+        rows = top_per_group(drawn, ["seed"], [F.desc("urge")], DRAWS_PER_ROUND).collect()
+        for seed in seeds:
+            new = [row.z for row in rows if row.seed == seed]
+            found[seed] = np.unique([*found.get(seed, ()), *new], axis=0)
+    return [found[seed] for seed in seeds]
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
+) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii, 2007): a centre is likely far from earlier ones."""
-    centres, gaps = [pool[generator.integers(len(pool))]], np.inf
+    centres, odds = [], weights
     while len(centres) < k:
-        gaps = np.minimum(gaps, ((pool - centres[-1]) ** 2).sum(axis=1))
-        centres.append(pool[generator.choice(len(pool), p=gaps / gaps.sum())])
+        centres.append(points[generator.choice(len(points), p=odds / odds.sum())])
+        odds = weights * squared_distances(points, np.array(centres)).min(axis=1)
     return np.array(centres)
 
 
-def _settle_pool(pool: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(MAX_STEPS):
-        centres, earlier = _means(_group_sums(pool, centres), centres), centres
+        centres, earlier = _means(_group_sums(points, centres, weights[:, None]), centres), centres
         if np.array_equal(centres, earlier):
             break
-    return centres
+    return centres[np.lexsort(centres.T)]
+
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["z"].flatten().to_numpy().reshape(len(batch), -1)
 
 
 def _sum_over_all(vectors: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
@@ -127,20 +152,22 @@ def _sum_over_all(vectors: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((sum(map(len, runs)), 2 + dimensions))
         for batch in batches:
-            points = batch.column("z").flatten().to_numpy().reshape(-1, dimensions)
+            points = _points(batch)
             total += np.vstack([_group_sums(points, centres) for centres in runs])
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    partial = vectors.mapInArrow(sum_partition, "cell bigint, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    parts = vectors.mapInArrow(sum_partition, "cell bigint, value double")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     total = cells["value"].to_numpy().reshape(-1, 2 + dimensions)
     return np.split(total, np.cumsum([len(centres) for centres in runs])[:-1])
 
 
-def _group_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _group_sums(
+    points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Per centre: the points nearest to it, their squared distances, and their coordinate sums."""
     squares = squared_distances(points, centres)
-    members = np.eye(len(centres))[squares.argmin(axis=1)]
+    members = np.eye(len(centres))[squares.argmin(axis=1)] * weights
     inertias = np.einsum("ij,ij->j", members, squares)
     return np.column_stack([members.sum(axis=0), inertias, members.T @ points])
 

@@ -12,7 +12,12 @@ from pyspark.mllib.stat import Statistics
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.cluster_validity import adjusted_rand, compactness, with_silhouette
+from tenderlake.operators.cluster_validity import (
+    CELLS_PER_GROUP,
+    adjusted_rand,
+    compactness,
+    with_silhouette,
+)
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.ordering import running_totals, share_of_total
 from tenderlake.operators.quantiles import quantiles
@@ -180,10 +185,10 @@ def quality_scores(members: DataFrame) -> DataFrame:
     return small_frame(members.sparkSession, rows, schema)
 
 
-def silhouettes(members: DataFrame) -> DataFrame:
+def silhouettes(members: DataFrame, resolution: int = CELLS_PER_GROUP) -> DataFrame:
     """How well each supplier fits its profile; no rows if there are fewer than two profiles."""
     if len(profile_centres(members)) >= 2:
-        scored = with_silhouette(_as_grouping(members), "supplier_id", DIMENSIONS)
+        scored = with_silhouette(_as_grouping(members), "supplier_id", DIMENSIONS, resolution)
     else:
         scored = members.withColumn("silhouette", F.lit(0.0)).limit(0)
     scored = materialize(scored.select("supplier_id", "profile", "silhouette"))

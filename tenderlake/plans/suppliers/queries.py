@@ -1,7 +1,8 @@
 """Entry points of the supplier analysis. `data_dir` is an export or a warehouse.
 
 The reports on profiles use fixed rules to assign them, unless `profiles_dir` names a warehouse in
-which `supplier_segmentation` has published its clusters.
+which `supplier_segmentation` has published its clusters. Silhouettes are exact for groups of up to
+`resolution` members; a larger group is summarised, with all its members, in that many cells.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.functions.text import EXAMPLE_SEARCHES
-from tenderlake.plans.curated.star import open_star
-from tenderlake.plans.suppliers import diagnostics, features, profiles, segmentation
+from tenderlake.operators.cluster_validity import CELLS_PER_GROUP
+from tenderlake.plans.curated.star import of_supplier, open_star
+from tenderlake.plans.suppliers import diagnostics, features, profiles, rivals, segmentation
+from tenderlake.plans.suppliers.dashboard import build_dashboard
 from tenderlake.plans.suppliers.matrix import SupplierMatrix, by_variable
 from tenderlake.sources.scratch import materialize
 from tenderlake.sources.warehouse import Warehouse
@@ -79,9 +82,11 @@ def supplier_segmentation(
     return Warehouse(spark, warehouse_dir).publish(segmentation.PROFILE_TABLE, table)
 
 
-def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_count_selection(
+    spark: SparkSession, data_dir: str, resolution: int = CELLS_PER_GROUP
+) -> DataFrame:
     """Two to eight groups compared by inertia, silhouette, Davies-Bouldin index and stability."""
-    return segmentation.compare_group_counts(_matrix(spark, data_dir))
+    return segmentation.compare_group_counts(_matrix(spark, data_dir), resolution)
 
 
 def assign_new_suppliers(
@@ -102,10 +107,13 @@ def refine_supplier_profiles(
 
 
 def supplier_silhouette(
-    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    profiles_dir: str | None = None,
+    resolution: int = CELLS_PER_GROUP,
 ) -> DataFrame:
     """How well each supplier fits its profile, with the mean and share of misfits per profile."""
-    return profiles.silhouettes(_members(spark, data_dir, profiles_dir))
+    return profiles.silhouettes(_members(spark, data_dir, profiles_dir), resolution)
 
 
 def profile_quality_scores(
@@ -151,10 +159,34 @@ def profile_box_statistics(
 
 
 def supplier_vs_profile(
-    spark: SparkSession, data_dir: str, profiles_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    profiles_dir: str | None = None,
+    supplier_id: str | None = None,
+) -> DataFrame:
+    """Each or one established supplier against its profile's median, in values and percentiles."""
+    return of_supplier(profiles.benchmarks(_members(spark, data_dir, profiles_dir)), supplier_id)
+
+
+def supplier_dashboard_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    supplier_id: str | None = None,
+) -> DataFrame:
+    """Publish the supplier dashboard; returns the benchmark of every supplier, or of one.
+
+    It reads the warehouse's profiles, which are learned first only if there are none.
+    """
+    benchmarks = build_dashboard(open_star(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return of_supplier(benchmarks, supplier_id)
+
+
+def supplier_rivals(
+    spark: SparkSession, data_dir: str, supplier_id: str | None = None
 ) -> DataFrame:
-    """Every established supplier against its profile's median, in values and percentiles."""
-    return profiles.benchmarks(_members(spark, data_dir, profiles_dir))
+    """The ten rivals that each or one supplier meets on the most lines, and who won those lines."""
+    return of_supplier(rivals.top_rivals(open_star(spark, data_dir)), supplier_id)
 
 
 def _matrix(spark: SparkSession, data_dir: str, *register_columns: str) -> SupplierMatrix:

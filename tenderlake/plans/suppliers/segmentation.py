@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.centres import mean_point, nearest_centre
-from tenderlake.operators.cluster_validity import adjusted_rand, compactness, with_silhouette
+from tenderlake.operators.cluster_validity import (
+    CELLS_PER_GROUP,
+    adjusted_rand,
+    compactness,
+    with_silhouette,
+)
 from tenderlake.operators.kmeans import MAX_STEPS, best_kmeans
 from tenderlake.plans.suppliers.matrix import DIMENSIONS, VARIABLES, SupplierMatrix
 from tenderlake.session import run_concurrently
@@ -130,7 +135,7 @@ def refine(members: DataFrame, max_rounds: int = MAX_STEPS) -> DataFrame:
     )
 
 
-def compare_group_counts(matrix: SupplierMatrix) -> DataFrame:
+def compare_group_counts(matrix: SupplierMatrix, resolution: int = CELLS_PER_GROUP) -> DataFrame:
     """For each number of groups: its centres, and four views on how well it fits."""
     suppliers = matrix.established.select("supplier_id", "z")
     spark, distinct = suppliers.sparkSession, _distinct_points(suppliers)
@@ -155,7 +160,7 @@ def compare_group_counts(matrix: SupplierMatrix) -> DataFrame:
     shapes, silhouettes, stability = run_concurrently(
         spark,
         lambda: compactness(members, DIMENSIONS),
-        lambda: _mean_silhouettes(members),
+        lambda: _mean_silhouettes(members, resolution),
         lambda: _stability(members),
     )
     rows = [
@@ -177,8 +182,8 @@ def _distinct_points(suppliers: DataFrame) -> int:
     return suppliers.select("z").distinct().count()
 
 
-def _mean_silhouettes(members: DataFrame) -> dict[int, float]:
-    scored = with_silhouette(members, "supplier_id", DIMENSIONS)
+def _mean_silhouettes(members: DataFrame, resolution: int) -> dict[int, float]:
+    scored = with_silhouette(members, "supplier_id", DIMENSIONS, resolution)
     return dict(scored.groupBy("grouping").avg("silhouette").collect())
 
 

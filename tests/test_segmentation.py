@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators.cluster_validity import adjusted_rand, with_silhouette
-from tenderlake.operators.kmeans import SEEDING_POOL, best_kmeans
+from tenderlake.operators.kmeans import best_kmeans
 from tenderlake.plans.curated.star import open_star
 from tenderlake.plans.suppliers import diagnostics, features, profiles, queries, segmentation
+from tenderlake.plans.suppliers.dashboard import DASHBOARD_FOLDER
 from tenderlake.plans.suppliers.matrix import VARIABLES, SupplierMatrix
+from tenderlake.sources.published import current_release
 from tenderlake.sources.scratch import small_frame
-from tests.compare import assert_same_rows, defined
+from tests.compare import assert_same_rows, assert_same_table, defined
 
 POINTS = "id bigint, grouping int, group int, z array<double>"
 
@@ -23,13 +25,8 @@ def matrix_of(spark, folder):
 
 
 @pytest.fixture(scope="module")
-def matrix(spark, sample_warehouse):
-    return matrix_of(spark, sample_warehouse)
-
-
-@pytest.fixture(scope="module")
-def members(matrix):
-    return matrix.established.withColumn("profile", segmentation.rule_profile())
+def sample(spark, sample_warehouse):
+    return spark, sample_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -94,13 +91,13 @@ def column_by_supplier(rows, ids, column):
     return rows.toPandas().set_index("supplier_id")[column][ids].to_numpy()
 
 
-def test_principal_components(matrix, known):
+def test_principal_components(sample, known):
     ids, points, _ = known
     _, singular, vectors = np.linalg.svd(points, full_matrices=False)
     vectors = np.array([vector * np.sign(max(vector, key=abs)) for vector in vectors[:2]])
     shares = singular**2 / (singular**2).sum()
     assert_same_rows(
-        diagnostics.component_loadings(matrix).collect(),
+        queries.supplier_pca_loadings(*sample).collect(),
         [
             (number + 1, name, float(vectors[number, axis]), float(shares[number]))
             for number in range(2)
@@ -108,14 +105,14 @@ def test_principal_components(matrix, known):
         ],
     )
     expected = zip(ids, *(points @ vectors.T).T.tolist(), strict=True)
-    assert_same_rows(diagnostics.projection(matrix).collect(), expected)
+    assert_same_rows(queries.supplier_pca_projection(*sample).collect(), expected)
 
 
-def test_refining_moves_suppliers_until_nobody_moves(members, known):
+def test_refining_moves_suppliers_until_nobody_moves(sample, known):
     ids, points, start = known
     end, rounds = settled(points, start)
     expected = zip(ids, start, end, to_own_mean(points, end).tolist(), itertools.repeat(rounds))
-    assert_same_rows(segmentation.refine(members).collect(), expected)
+    assert_same_rows(queries.refine_supplier_profiles(*sample).collect(), expected)
 
 
 def test_the_segmentation_is_tight_and_named_by_its_centres(
@@ -144,9 +141,14 @@ def test_the_segmentation_is_tight_and_named_by_its_centres(
     assert dict(summary.select("profile", "suppliers").collect()) == sizes
 
 
-def test_group_counts_are_rated_on_their_own_centres(matrix, known):
-    _, points, _ = known
-    rows = segmentation.compare_group_counts(matrix).orderBy("k").collect()
+def test_group_counts_are_rated_on_their_own_centres(sample, known, monkeypatch):
+    def watched(*arguments):
+        solutions.update(best_kmeans(*arguments))
+        return solutions
+
+    (_, points, _), solutions = known, {}
+    monkeypatch.setattr(segmentation, "best_kmeans", watched)
+    rows = queries.cluster_count_selection(*sample).orderBy("k").collect()
     assert [row.k for row in rows] == list(range(2, 9))
     assert all(fewer.inertia >= more.inertia for fewer, more in itertools.pairwise(rows))
     for row in rows:
@@ -157,10 +159,12 @@ def test_group_counts_are_rated_on_their_own_centres(matrix, known):
         assert row.smallest_group == np.bincount(labels).min()
         assert row.davies_bouldin == pytest.approx(davies_bouldin(points, labels))
         assert row.silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=0.005)
-        assert 0 < row.stability <= 1
+        others = [distances(points, solutions[row.k, seed].centres) for seed in (1, 2, 3)]
+        agreements = [rand_index_by_pairs(labels, other.argmin(axis=1)) for other in others]
+        assert row.stability == pytest.approx(np.mean(agreements))
 
 
-def test_quality_scores(members, known):
+def test_quality_scores(sample, known):
     _, points, labels = known
     expected = (
         len(set(labels)),
@@ -169,13 +173,13 @@ def test_quality_scores(members, known):
         float(davies_bouldin(points, labels)),
         float(rand_index_by_pairs(labels, reassigned(points, labels))),
     )
-    assert_same_rows(profiles.quality_scores(members).collect(), [expected])
+    assert_same_rows(queries.profile_quality_scores(*sample).collect(), [expected])
     assert adjusted_rand({("a", 1): 5, ("b", 0): 1}) == 1
 
 
-def test_silhouettes_of_small_profiles_are_exact(members, known):
+def test_silhouettes_of_small_profiles_are_exact(sample, known):
     ids, points, labels = known
-    exact, rows = silhouettes(points, labels), profiles.silhouettes(members)
+    exact, rows = silhouettes(points, labels), queries.supplier_silhouette(*sample)
     assert column_by_supplier(rows, ids, "silhouette") == pytest.approx(exact, abs=1e-6)
     for profile, mean, share in rows.drop("supplier_id", "silhouette").distinct().collect():
         own = exact[labels == profile]
@@ -196,7 +200,7 @@ def test_silhouettes_of_large_groups_are_close(spark):
 
 def test_kmeans_uses_all_points_whatever_their_layout(spark):
     draw = np.random.default_rng(4)
-    labels = draw.choice(3, 4 * SEEDING_POOL, p=[0.7, 0.25, 0.05])
+    labels = draw.choice(3, 4000, p=[0.7, 0.25, 0.05])
     points = draw.normal(size=(len(labels), 2)) + 30 * labels[:, None]
     rows = zip(itertools.count(), itertools.repeat(0), labels.tolist(), points.tolist())
     frame = small_frame(spark, rows, POINTS)
@@ -207,6 +211,31 @@ def test_kmeans_uses_all_points_whatever_their_layout(spark):
         assert solution.inertia == pytest.approx((to_own_mean(points, labels) ** 2).sum())
 
 
+def test_seeding_finds_a_few_far_points_among_very_many(spark):
+    z = "array(IF(id < 3, 1e4, 0) + sin(id), IF(id % 2 = 0, 50, 0) + cos(id))"
+    points = spark.range(100_000).selectExpr("id", f"{z} AS z")
+    (solution,) = best_kmeans(points, "id", [3], [42], starts=1).values()
+    assert sorted(solution.sizes) == [3, 49_998, 49_999]
+
+
+def test_the_dashboard_takes_every_figure_from_the_stored_profiles(sample, tmp_path, monkeypatch):
+    arguments = (*sample, str(tmp_path))
+    rows = queries.supplier_dashboard_build(*arguments)
+    monkeypatch.delattr(segmentation, "best_kmeans")
+    benchmarks = queries.supplier_vs_profile(*arguments)
+    assert_same_table(rows.select(*benchmarks.columns), benchmarks)
+    release = current_release(sample[0], str(tmp_path / DASHBOARD_FOLDER))
+    for panel in (queries.profile_size_mix, queries.profile_size_association):
+        assert_same_table(release.read(panel.__name__), panel(*arguments))
+
+    cards = rows.where("variable = 'lines'").toPandas()
+    assert (cards.profile_suppliers == cards.groupby("profile").profile.transform("size")).all()
+    shares = cards.dropna(subset="size_share").drop_duplicates(["profile", "supplier_size"])
+    assert np.allclose(shares.groupby("profile").size_share.sum(), 1)
+    chosen = queries.supplier_dashboard_build(*arguments, supplier_id=cards.supplier_id[0])
+    assert_same_table(chosen, rows.where(rows.supplier_id == cards.supplier_id[0]))
+
+
 def test_size_association(spark):
     cells = {
         ("niche", "Grande"): 10,
