@@ -5,6 +5,7 @@ from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _PACKAGES = (
     "plans.staging",
@@ -18,6 +19,19 @@ _PACKAGES = (
     "plans.daily",
 )
 
+# Reports without a rank that read best with the largest value of a column first.
+_LARGEST_FIRST = {
+    "institution_activity": "tenders",
+    "offers_by_segment": "offers",
+    "market_opportunity_map": "lines_published",
+    "ranked_open_offers": "probability",
+    "score_open_offers": "probability",
+    "daily_refresh": "probability",
+    "supplier_open_offer_summary": "open_offers",
+}
+# The columns that, ahead of a rank, name the group within which it counts.
+_RANKED_WITHIN = ("report", "breakdown", "term", "segment", "supplier_id")
+
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `queries` modules. All take `(spark, data_dir, **options)`."""
@@ -28,3 +42,12 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of an entry point by their rank or main figure, else by their columns in turn."""
+    order = [F.desc_nulls_last(_LARGEST_FIRST[name])] if name in _LARGEST_FIRST else []
+    if rank := next((column for column in ("rank", "position") if column in rows.columns), None):
+        ahead = rows.columns[: rows.columns.index(rank)]
+        order += [F.asc_nulls_last(column) for column in ahead if column in _RANKED_WITHIN] + [rank]
+    return rows.orderBy(*order, *map(F.asc_nulls_last, rows.columns))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args
 
-from tenderlake.catalog import entry_points
+from tenderlake.catalog import entry_points, in_reading_order
 from tenderlake.functions.calendar import local_day
 from tenderlake.session import build_session
 from tenderlake.sources.published import superseded_folders
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(shown, truncate=40)
+        in_reading_order(command, rows).show(shown, truncate=40)
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:

@@ -2,15 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import mark, merge_groups, stack
-from tenderlake.operators.ordering import top_rows
+from tenderlake.operators.ordering import number_rows, top_rows
 from tenderlake.operators.quantiles import quantiles
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.sources.schemas import TENDER_LINE
 
+BREAKDOWNS = {"supplier_size": "dim_suppliers", "procedure_type": "fact_tender_lines"}
+
 
 def totals(star: StarSchema) -> DataFrame:
     """One row: active buyers, the dates covered, awards, and lines without any offer."""
@@ -84,20 +86,20 @@ def offer_sizes(star: StarSchema) -> DataFrame:
     return merge_groups([widths, amounts, median])
 
 
-def category_counts(star: StarSchema) -> DataFrame:
-    """Registered suppliers by size and tender lines by procedure type, most frequent first."""
-    breakdowns = {"supplier_size": "dim_suppliers", "procedure_type": "fact_tender_lines"}
+def category_sizes(star: StarSchema) -> DataFrame:
+    """Registered suppliers by size and tender lines by procedure type."""
     values = stack(
         star.table(table, column).toDF("category").withColumn("breakdown", F.lit(column))
-        for column, table in breakdowns.items()
-    )
-    # The window sees only the counted categories, which are short code lists.
-    order = [F.desc("row_count"), F.asc_nulls_last("category")]
-    return (
-        values.groupBy("breakdown", "category")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("breakdown").orderBy(*order)))
+        for column, table in BREAKDOWNS.items()
     )
+    return values.groupBy("breakdown", "category").agg(F.count("*").alias("row_count"))
+
+
+def category_counts(star: StarSchema) -> DataFrame:
+    """The `category_sizes`, ranked from the most frequent."""
+    counts = category_sizes(star)
+    ranked = number_rows(counts, ["breakdown"], [F.desc("row_count"), F.asc_nulls_last("category")])
+    return ranked.select(*counts.columns, F.col("position").cast("int").alias("rank"))
 
 
 def largest_tenders(star: StarSchema, since: date, limit: int) -> DataFrame:

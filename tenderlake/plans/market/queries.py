@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.functions.money import PRICE
 from tenderlake.plans.curated.star import open_star
-from tenderlake.plans.market import competition, overview, supply
+from tenderlake.plans.market import competition, overview, report, supply
 from tenderlake.sources.schemas import TENDER_LINE
 from tenderlake.sources.warehouse import Warehouse
 
@@ -48,6 +48,19 @@ def market_opportunity_map(
     return Warehouse(spark, warehouse_dir).publish("opportunity_map", segments)
 
 
+def market_report_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Publish the market report; returns the entries of its five ranked tables, or one in order.
+
+    The tables are buyers, products, segments, supplier_size and procedure_type.
+    """
+    if table not in (None, *report.RANKINGS):
+        raise ValueError(f"the table must be one of {', '.join(report.RANKINGS)}")
+    entries = report.build_report(open_star(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return entries.where(entries.report == table).orderBy("rank") if table else entries
+
+
 def market_winner_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the cheapest offer wins, across the whole market."""
     star = open_star(spark, data_dir)

@@ -31,8 +31,17 @@ def top_products(star: StarSchema, limit: int) -> DataFrame:
         .groupBy("rank", "product_code")
         .agg(*_reach())
     )
+    return _labelled(star, reach, "rank")
+
+
+def all_products(star: StarSchema) -> DataFrame:
+    """As `top_products`, for every code and without a rank."""
+    return _labelled(star, star.offer_lines(*_OFFER_COLUMNS).groupBy("product_code").agg(*_reach()))
+
+
+def _labelled(star: StarSchema, reach: DataFrame, *leading: str) -> DataFrame:
     return star.with_product(reach, "description", "segment", "segment_name").select(
-        "rank",
+        *leading,
         "product_code",
         F.substring(F.coalesce("description", "product_code"), 1, LABEL_LENGTH).alias("label"),
         "segment",

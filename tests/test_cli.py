@@ -1,7 +1,8 @@
 from datetime import date, datetime, timezone
 
-from tenderlake.catalog import entry_points
+from tenderlake.catalog import entry_points, in_reading_order
 from tenderlake.cli import build_parser, main
+from tenderlake.sources.scratch import small_frame
 
 NOW = datetime(2027, 3, 1, 2, 0, tzinfo=timezone.utc)
 
@@ -27,3 +28,15 @@ def test_a_report_is_written_where_asked(spark, sample_warehouse, tmp_path):
     main(["largest_tenders", sample_warehouse, *options])
     rows = spark.read.parquet(output).collect()
     assert len(rows) == 3 and all(row.published_on >= date(2026, 1, 1) for row in rows)
+
+
+def test_reports_are_shown_in_their_order(spark, sample_warehouse, capsys):
+    main(["segment_top_buyers", sample_warehouse, "--show", "30"])
+    lines = [line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    header, *rows = [[cell.strip() for cell in line] for line in lines]
+    places = [(int(row[header.index("segment")]), int(row[header.index("rank")])) for row in rows]
+    assert len(places) == 30 and places == sorted(places) and places[0][1] == 1
+
+    buyers = small_frame(spark, [("a", 1), ("b", None), ("c", 9)], "id string, tenders int")
+    ordered = in_reading_order("institution_activity", buyers)
+    assert [row.id for row in ordered.collect()] == ["c", "a", "b"]
