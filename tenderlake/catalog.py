@@ -1,13 +1,13 @@
 """The names under which jobs and reports can be run."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PACKAGES = (
+PACKAGES = (
     "plans.staging",
     "streaming",
     "plans.curated",
@@ -33,9 +33,9 @@ _LARGEST_FIRST = {
 _RANKED_WITHIN = ("report", "breakdown", "term", "segment", "supplier_id")
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `queries` modules. All take `(spark, data_dir, **options)`."""
-    modules = [import_module(f"tenderlake.{package}.queries") for package in _PACKAGES]
+    modules = [import_module(f"tenderlake.{package}.queries") for package in PACKAGES]
     return {
         name: value
         for module in modules

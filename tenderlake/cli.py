@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args
 
-from tenderlake.catalog import entry_points, in_reading_order
+from tenderlake.catalog import PACKAGES, entry_points, in_reading_order
 from tenderlake.functions.calendar import local_day
 from tenderlake.session import build_session
 from tenderlake.sources.published import superseded_folders
@@ -15,9 +15,9 @@ from tenderlake.sources.published import superseded_folders
 _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run one job or report, and show or store its rows."""
-    options = vars(build_parser(datetime.now(timezone.utc)).parse_args(arguments))
+    options = vars(build_parser(datetime.now(timezone.utc), packages).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenderlake").setLevel(logging.INFO)
     command = options.pop("command")
@@ -28,18 +28,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(folder)
         return
     output, shown = options.pop("output"), options.pop("show")
-    rows = entry_points()[command](spark, **options)
+    rows = entry_points(packages)[command](spark, **options)
     if output:
         rows.write.parquet(output)
     else:
         in_reading_order(command, rows).show(shown, truncate=40)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """The parser of all subcommands; dates and times default to `now`."""
     parser = argparse.ArgumentParser("tenderlake", description="Public-procurement analytics")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in entry_points().items():
+    for name, function in entry_points(packages).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the export or warehouse to read")

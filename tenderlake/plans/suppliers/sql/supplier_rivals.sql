@@ -16,6 +16,7 @@ WITH bids AS (
         count(*) FILTER (rival.won) AS rival_won_lines
     FROM bids own JOIN bids rival USING (tender_no, line_no)
     WHERE own.supplier_id <> rival.supplier_id
+    GROUP BY own.supplier_id, rival.supplier_id
 )
 SELECT pairs.supplier_id,
     CAST(row_number() OVER (
