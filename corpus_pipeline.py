@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import store
+from tenderlake.llm.corpus import QUALITY_LABELS, TOXICITY_LABELS, packing_report, read_table
 from tenderlake.llm.jaccard_join import drop_near_duplicates
 from tenderlake.llm.line_dedup import deduplicate_lines
 from tenderlake.llm.quality import fit_quality
-from tenderlake.llm.queries import QUALITY_LABELS, TOXICITY_LABELS, packing_report, read_table
 from tenderlake.llm.toxicity import fit_toxicity
 
 

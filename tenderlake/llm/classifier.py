@@ -32,14 +32,14 @@ class Classifier(ABC):
 
     def score(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and the columns of `schema` for every row; further columns are ignored."""
-        verdict = self._verdict(documents).alias("verdict")
-        return documents.select(F.col("doc_id").cast("long"), verdict).select("doc_id", "verdict.*")
+        found = self._assessment(documents).alias("found")
+        return documents.select(F.col("doc_id").cast("long"), found).select("doc_id", "found.*")
 
     def keep(self, documents: DataFrame, label: int) -> DataFrame:
         """The rows, with all their columns, that are predicted `label`; 0.5 itself predicts 1."""
-        return documents.where((self._verdict(documents)["score"] >= THRESHOLD) == bool(label))
+        return documents.where((self._assessment(documents)["score"] >= THRESHOLD) == bool(label))
 
-    def _verdict(self, documents: DataFrame) -> Column:
+    def _assessment(self, documents: DataFrame) -> Column:
         def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return self.assess(batches)
 

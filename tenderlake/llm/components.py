@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, part_links: int = PART_LINKS) -> Data
     stored = forest = store(links.where(F.col("id") != F.col("root")).select(*ends).distinct())
     while parts := -(-stored.count() // part_links):
         dealt = forest.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)))
-        stored = store(dealt.applyInArrow(_contract, LINKS))
+        stored = store(dealt.applyInArrow(_union_find, LINKS))
         if parts == 1 or _is_settled(stored):
             break
         lowest = stored.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("lower"))
@@ -40,7 +40,7 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "id")).drop("root")
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _union_find(links: pa.Table) -> pa.Table:
     """Union-find on all links at once: hook each root under a smaller one, then compress paths."""
     ids, ends = np.unique([links["id"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
     parent = np.arange(len(ids))

@@ -4,30 +4,30 @@ The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`.
 decoded texts are reported as digests; the operators themselves return them in full.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.bpe import encode_documents
-from tenderlake.llm.classifier import THRESHOLD
+from tenderlake.llm.corpus import (
+    BYTE_TOKENIZER,
+    FILE_END_ID,
+    QUALITY_LABELS,
+    TOXICITY_LABELS,
+    WORD_TOKENIZER,
+    packing_report,
+    read_table,
+)
 from tenderlake.llm.exact_search import exact_top_k
 from tenderlake.llm.jaccard_join import jaccard_classes
 from tenderlake.llm.line_dedup import deduplicate_lines
 from tenderlake.llm.multiprobe import approximate_top_k
-from tenderlake.llm.packing import pack_documents, placements
 from tenderlake.llm.quality import fit_quality
 from tenderlake.llm.token_counts import count_tokens
 from tenderlake.llm.token_files import read_token_files, write_token_files
 from tenderlake.llm.toxicity import fit_toxicity
 from tenderlake.llm.vocabulary import tokenizer_file
-from tenderlake.session import configure
 from tenderlake.sources.scratch import scratch_path
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-FILE_END_ID = 2
-SEQUENCE_END_ID = 0
 TOKEN_LIMIT = 512
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
@@ -53,39 +53,6 @@ QUALIFY rank <= {NEIGHBOURS}
 """
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
-
-
-@dataclass(frozen=True)
-class LabelSplit:
-    """A column of `labels`. Rows whose id's CRC-32 leaves `remainder` are kept for evaluation."""
-
-    column: str
-    modulus: int
-    remainder: int
-
-    def is_held_out(self) -> Column:
-        """Whether a row's label must not be learned from."""
-        checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
-        return (checksum % self.modulus).eqNullSafe(self.remainder)
-
-    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """`doc_id` and `label` of the rows that are not held out."""
-        labels = read_table(spark, data_dir, "labels").where(~self.is_held_out())
-        return labels.select("doc_id", F.col(self.column).alias("label"))
-
-    def report(self, scored: DataFrame) -> DataFrame:
-        """Each document's score and predicted label, and whether it was held out."""
-        predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-        return scored.select("doc_id", self.is_held_out().alias("held_out"), "score", predicted)
-
-
-QUALITY_LABELS = LabelSplit("quality", modulus=3, remainder=1)
-TOXICITY_LABELS = LabelSplit("toxic", modulus=5, remainder=0)
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic."""
     documents = read_table(spark, data_dir, "documents")
@@ -154,14 +121,6 @@ def packed_pieces(
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """As `packed_pieces`, for any documents."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = placements(pack_documents(documents, tokenizer, SEQUENCE_END_ID))
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")
-
-
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate nearest neighbours, by inner product, of every twentieth embedding."""
     embeddings = read_table(spark, data_dir, "embeddings")

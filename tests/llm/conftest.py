@@ -1,7 +1,7 @@
 import pytest
 from tokenizers import Tokenizer
 
-from tenderlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tenderlake.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from tenderlake.llm.vocabulary import tokenizer_file
 from tests.llm import made_up
 

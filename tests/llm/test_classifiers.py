@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tenderlake.llm import queries
+from tenderlake.llm import corpus, queries
 from tenderlake.llm.abuse_lexicon import Lexicon
 from tenderlake.llm.attention import GatedAttention, TrainingSettings
 from tenderlake.llm.classifier import SampleBounds, labelled_sample
@@ -20,8 +20,8 @@ from tests.llm.made_up import ODD_ROWS, documents, labels, prose, words
 
 
 def assess(model, *texts):
-    (verdicts,) = model.assess([pa.array(texts)])
-    return verdicts.to_pylist()
+    (assessments,) = model.assess([pa.array(texts)])
+    return assessments.to_pylist()
 
 
 def with_junk(seed, place):
@@ -69,10 +69,10 @@ def test_composed_transducers_read_each_other_and_multiply_weights():
     ],
 )
 def test_clauses_are_weighed_by_their_pattern(toxicity_model, text, weights):
-    (verdict,) = assess(toxicity_model, text)
-    assert [clause["weight"] for clause in verdict["clauses"]] == pytest.approx(weights)
+    (assessment,) = assess(toxicity_model, text)
+    assert [clause["weight"] for clause in assessment["clauses"]] == pytest.approx(weights)
     if sum(weights) != 1:
-        assert (verdict["score"] >= 0.5) == (sum(weights) > 1)
+        assert (assessment["score"] >= 0.5) == (sum(weights) > 1)
 
 
 def test_no_scope_reaches_into_the_next_text():
@@ -93,6 +93,11 @@ def test_stems_are_learned_but_not_the_words_of_a_copied_text(spark):
     assert unseen["score"] > 0.5 > cleaned["score"]
 
 
+def test_no_insult_is_learned_from_a_single_text(spark):
+    rows = documents(spark, [(1, prose(1, 20)), (2, prose(2, 20)), (3, None)])
+    assert fit_toxicity(rows, labels(spark, [(1, 1), (2, 0), (3, 1)])).lexicon.insults == ()
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     draw, settings = np.random.default_rng(1), TrainingSettings(encoding_units=4, attention_units=3)
     shapes = [layer.shape for layer in GatedAttention.untrained(5, settings)]
@@ -161,8 +166,8 @@ def test_the_sample_keeps_within_its_bounds(spark):
 @pytest.mark.parametrize(
     ("query", "split"),
     [
-        (queries.quality_scores, queries.QUALITY_LABELS),
-        (queries.toxicity_scores, queries.TOXICITY_LABELS),
+        (queries.quality_scores, corpus.QUALITY_LABELS),
+        (queries.toxicity_scores, corpus.TOXICITY_LABELS),
     ],
 )
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path, query, split):

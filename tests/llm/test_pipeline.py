@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tenderlake.llm import queries
+from tenderlake.llm import corpus, queries
 from tenderlake.llm.batches import store
 from tenderlake.llm.vocabulary import tokenizer_file
 from tests.llm.made_up import ODD_ROWS, documents, edited, prose
@@ -20,7 +20,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, mo
 
     monkeypatch.setattr(corpus_pipeline, "store", watched_store)
     pieces = corpus_pipeline.run(spark, sample_dir).toPandas()
-    given = queries.read_table(spark, sample_dir, "documents")
+    given = corpus.read_table(spark, sample_dir, "documents")
     assert all(rows.dtypes == given.dtypes for rows in stored[:-1])
     polite, good, trimmed, single = (rows.toPandas() for rows in stored[:-1])
 
@@ -58,11 +58,11 @@ def test_an_empty_table_stays_empty(spark, no_documents, small_dir, name):
 
 def test_counts_and_digests_of_a_corpus_are_those_of_the_library(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    by_byte = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    by_byte = Tokenizer.from_file(tokenizer_file(corpus.BYTE_TOKENIZER))
     counts = [(len(each), len(each) > 512) for each in by_byte.encode_batch(texts)]
     assert [row[2:] for row in sorted(queries.token_counts(spark, small_dir).collect())] == counts
 
-    by_word = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    by_word = Tokenizer.from_file(tokenizer_file(corpus.WORD_TOKENIZER))
     rows = sorted(queries.bpe_round_trip(spark, small_dir).collect())
     for row, encoding in zip(rows, by_word.encode_batch(texts), strict=True):
         spelt = " ".join(map(str, encoding.ids)), by_word.decode(encoding.ids, False)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tenderlake.llm import exact_search, queries
+from tenderlake.llm.corpus import read_table
 from tenderlake.llm.exact_search import exact_top_k
 from tenderlake.llm.multiprobe import (
     ProbeSettings,
@@ -108,6 +109,6 @@ def test_clustered_vectors_are_found_among_few_candidates(spark):
 
 
 def test_the_nearest_neighbours_of_a_table_reach_the_recall(spark, sample_dir):
-    embeddings = queries.read_table(spark, sample_dir, "embeddings")
+    embeddings = read_table(spark, sample_dir, "embeddings")
     exact = exact_top_k(embeddings.where("vec_id % 20 = 0"), embeddings, 20)
     assert recall(queries.nearest_neighbours(spark, sample_dir), exact) >= 0.9

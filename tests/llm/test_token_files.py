@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tenderlake.llm import queries
+from tenderlake.llm import corpus, queries
 from tenderlake.llm.bit_packing import (
     BLOCK_IDS,
     ShardReader,
@@ -24,7 +24,7 @@ from tests.llm.made_up import ODD_ROWS
 
 @pytest.fixture(scope="module")
 def path():
-    return tokenizer_file(queries.WORD_TOKENIZER)
+    return tokenizer_file(corpus.WORD_TOKENIZER)
 
 
 @pytest.mark.parametrize(("size", "bits"), [(1, 1), (2, 1), (3, 2), (65_536, 16), (65_537, 17)])
