@@ -1,6 +1,7 @@
 """Packing tokenized documents into training sequences by best-two-fit."""
 
 from bisect import bisect_left, bisect_right, insort
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +61,11 @@ def pack_documents(
             full = batch.filter(is_full)
             yield _sequences(full, np.arange(len(full) + 1), id_type)
             rests.append(batch.filter(pc.invert(is_full)))
+            # Only a flood of identical rows can swell a pool this much.
+            if sum(map(len, rests)) >= 2 * pool_documents:
+                yield from _pack_rests(rests, capacity, id_type)
         if rests:
-            pool = pa.concat_batches(rests)
-            rests.clear()
-            bins = best_two_fit(pool["length"].to_pylist(), capacity)
-            step = max(1, BATCH_BYTES // (4 * capacity))
-            for at in range(0, len(bins), step):
-                offsets, members = arrays.from_lists(pa.array(bins[at : at + step]))
-                yield _sequences(pool.take(members), offsets, id_type)
+            yield from _pack_rests(rests, capacity, id_type)
 
     rows = texts(documents)
     pools = max(1, -(-rows.count() // pool_documents))
@@ -157,6 +155,16 @@ def _pieces(
     )
 
 
+def _pack_rests(rests: list[pa.RecordBatch], capacity: int, id_type: np.dtype) -> Batches:
+    """Empty a list of pieces into sequences."""
+    pool = pa.concat_batches(rests)
+    rests.clear()
+    bins = best_two_fit(pool["length"].to_pylist(), capacity)
+    for some in batched(bins, max(1, BATCH_BYTES // (4 * capacity))):
+        offsets, members = arrays.from_lists(pa.array(some))
+        yield _sequences(pool.take(members), offsets, id_type)
+
+
 def _sequences(pieces: pa.RecordBatch, bounds: np.ndarray, id_type: np.dtype) -> pa.RecordBatch:
     """Join pieces that lie in sequence order; `bounds` has each sequence's first piece."""
     positions, ids = arrays.from_blobs(pieces["ids"], id_type)

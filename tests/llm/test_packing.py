@@ -7,10 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tenderlake.llm import queries
+from tenderlake.llm import corpus, queries
 from tenderlake.llm.packing import best_two_fit, pack_documents, placements
 from tenderlake.llm.vocabulary import tokenizer_file
-from tests.llm.made_up import ODD_ROWS
+from tests.llm.made_up import ODD_ROWS, documents
 
 
 def best_two_fit_by_trying_all(lengths, capacity):
@@ -46,7 +46,7 @@ def test_bins_are_those_of_the_definition(lengths):
 
 @pytest.mark.parametrize("pool_documents", [4, 1000])
 def test_odd_rows_are_packed_whole_and_without_gaps(odd_documents, pool_documents):
-    path = tokenizer_file(queries.WORD_TOKENIZER)
+    path = tokenizer_file(corpus.WORD_TOKENIZER)
     sequences = pack_documents(odd_documents, path, 0, capacity=64, pool_documents=pool_documents)
     rows = sequences.collect()
     assert len({row.sequence_id for row in rows}) == len(rows)
@@ -65,7 +65,7 @@ def test_odd_rows_are_packed_whole_and_without_gaps(odd_documents, pool_document
 
 
 def test_the_layout_of_the_input_changes_nothing(odd_documents):
-    path = tokenizer_file(queries.WORD_TOKENIZER)
+    path = tokenizer_file(corpus.WORD_TOKENIZER)
     first, second = (
         pack_documents(rows, path, 0, pool_documents=5).collect()
         for rows in (odd_documents.coalesce(1), odd_documents.repartition(2))
@@ -73,11 +73,17 @@ def test_the_layout_of_the_input_changes_nothing(odd_documents):
     assert first == second
 
 
+def test_a_flood_of_identical_rows_is_packed_in_full(spark):
+    path, rows = tokenizer_file(corpus.WORD_TOKENIZER), documents(spark, [(1, "a b c")] * 25_000)
+    sequences = pack_documents(rows, path, 0, capacity=40, pool_documents=5000)
+    assert sequences.groupBy("n_tokens").count().collect() == [(40, 2500)]
+
+
 def test_an_empty_table_gives_no_sequences(no_documents):
-    assert queries.packing_report(no_documents).collect() == []
+    assert corpus.packing_report(no_documents).collect() == []
 
 
 def test_a_corpus_is_packed_nearly_without_waste(spark, small_dir):
     pieces = queries.packed_pieces(spark, small_dir).toPandas()
-    assert pieces.doc_id.nunique() == queries.read_table(spark, small_dir, "documents").count()
+    assert pieces.doc_id.nunique() == corpus.read_table(spark, small_dir, "documents").count()
     assert pieces.sequence_id.nunique() <= 1.01 * pieces.length.sum() / 2048 + 1
