@@ -11,7 +11,7 @@ from tenderlake.plans.awards.encoding import Encoder
 from tenderlake.plans.awards.features import NUMBERS
 from tenderlake.plans.awards.models import AwardModel, TrainingData
 from tenderlake.sources.published import current_release
-from tenderlake.sources.scratch import small_frame
+from tenderlake.sources.scratch import materialize, small_frame
 from tenderlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, defined
 
@@ -153,7 +153,7 @@ def test_draws_are_different_and_repeatable(space):
 def test_any_number_of_categories_is_encoded(spark):
     blanks = [None] * (1 + len(NUMBERS))
     offers = [(f"F{n}", "1", None, n % 2 == 0, f"size {n:05d}", *blanks) for n in range(12_000)]
-    rows = small_frame(spark, offers, LABELLED)
+    rows = materialize(small_frame(spark, offers, LABELLED))
     model = TrainingData.of(rows).fit(Forest(trees=2, max_depth=2))
     (inputs,) = rows.where("offer_no = 'F11000'").select(model.encoder.inputs()).first()
     assert len(inputs) == 12_000 + len(blanks) and inputs.index(1.0) == 11_000
