@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.arrays import balanced_slices, from_blobs, offsets_of, runs, to_blobs
 from tenderlake.llm.batches import Batches, BatchTask, map_batches, store
+from tenderlake.llm.minhash import BAND_SHIFT
 from tenderlake.operators.joins import lookup
 
 _CELL = ("bucket", "left", "right")
@@ -85,29 +86,16 @@ def shared_buckets(
     return store(sent.groupBy("slot").applyInArrow(keep_shared, "bucket long, id long"))
 
 
-def distinct_buckets(members: DataFrame, weights: DataFrame, bounds: TaskBounds) -> DataFrame:
-    """The memberships with their item's `weight` and their bucket's number of `blocks`.
-
-    Near copies meet in many bands. Of buckets with the very same items only the first is kept.
-    """
-    weighed = members.join(weights, "id")
-    sized = weighed.groupBy("bucket").agg(
-        F.struct(F.min("id"), F.bit_xor(F.xxhash64("id"))).alias("content"),
-        bounds.blocks(F.sum("weight")).alias("blocks"),
-    )
-    first = sized.groupBy("content", "blocks").agg(F.min("bucket").alias("bucket"))
-    return store(lookup(weighed, first.drop("content"), ["bucket"], "inner"))
-
-
 def merged_buckets(members: DataFrame, weights: DataFrame, bounds: TaskBounds) -> DataFrame:
-    """As `distinct_buckets`, but all buckets with the same smallest item become one.
+    """Unite the buckets that have the same smallest item; adds `weight`, `blocks` and `bands`.
 
-    An item of a large group then travels two or three times instead of once per band. It may meet
-    items that share no band with it, and meet them more than once, so this is not for counting.
+    Near copies meet in many bands, and would otherwise travel once for each. `bands` has a bit for
+    each band that brings the item into the united bucket.
     """
     smallest = members.groupBy("bucket").agg(F.min("id").alias("smallest"))
-    named = lookup(members, smallest, ["bucket"], "inner").select("smallest", "id").distinct()
-    merged = store(named.withColumnRenamed("smallest", "bucket").join(weights, "id"))
+    united = lookup(members, smallest, ["bucket"], "inner").groupBy("smallest", "id")
+    bands = F.expr(f"bit_or(shiftleft(1L, int(shiftright(bucket, {BAND_SHIFT})))) AS bands")
+    merged = store(united.agg(bands).withColumnRenamed("smallest", "bucket").join(weights, "id"))
     sized = merged.groupBy("bucket").agg(bounds.blocks(F.sum("weight")).alias("blocks"))
     return store(lookup(merged, sized, ["bucket"], "inner"))
 

@@ -14,14 +14,14 @@ from tenderlake.llm import arrays
 from tenderlake.llm.batches import Batches, document_key, map_texts, store, whole_text
 from tenderlake.llm.buckets import (
     TaskBounds,
-    distinct_buckets,
     map_cells,
     meetings,
+    merged_buckets,
     shared_buckets,
     within_buckets,
 )
 from tenderlake.llm.components import connected_components, with_component
-from tenderlake.llm.minhash import Banding, band_of, independent_signatures
+from tenderlake.llm.minhash import Banding, independent_signatures
 from tenderlake.llm.shingles import Shingles, ShingleSets, word_shingles
 from tenderlake.operators.joins import lookup
 
@@ -143,7 +143,7 @@ def _verified_links(sets: DataFrame, keyed: DataFrame, settings: JoinSettings) -
     schema = "id long, copies long, buckets binary, shingles binary, signature binary"
     candidates = store(map_texts(with_text, partial(_describe, settings=settings), schema))
     weights = candidates.select("id", bounds.weight("shingles").alias("weight"))
-    placed = within_buckets(distinct_buckets(members, weights, bounds))
+    placed = within_buckets(merged_buckets(members, weights, bounds))
     verify, schema = partial(_verify, settings=settings), "id long, root long, links long"
     return store(map_cells(placed, candidates, verify, schema, bounds))
 
@@ -192,14 +192,13 @@ def _verify(batches: Batches, settings: JoinSettings) -> Batches:
         sets = ShingleSets(Shingles(*arrays.from_blobs(cells["shingles"], "u8")))
         signatures = arrays.rows_from_blobs(cells["signature"], "u2")
         keys = arrays.rows_from_blobs(cells["buckets"], "i8")
-        ids, copies, bucket = (cells[name].to_numpy() for name in ("id", "copies", "bucket"))
+        ids, copies, bands = (cells[name].to_numpy() for name in ("id", "copies", "bands"))
         roots, links = ids.copy(), np.zeros(len(ids), np.int64)
         for row, others, cell in meetings(cells):
-            # A pair counts in the first band in which it meets.
-            for band in range(band_of(bucket[row])):
-                if not len(others := others[keys[others, band] != keys[row, band]]):
-                    break
-            plausible = pruning.survivors(signatures, row, others)
+            # A pair counts only in the bucket that holds the first band in which it meets.
+            meets = keys[others] == keys[row]
+            counts_here = meets.any(axis=1) & ((bands[row] >> meets.argmax(axis=1)) % 2 == 1)
+            plausible = pruning.survivors(signatures, row, others[counts_here])
             if len(plausible) and len(similar := sets.similar(row, plausible, settings.threshold)):
                 links[row] += copies[similar].sum()
                 links[similar] += copies[row]

@@ -8,7 +8,8 @@ from tenderlake.llm.arrays import balanced_slices
 from tenderlake.llm.shingles import CACHED_VALUES, Shingles, scramble
 
 _EMPTY = np.uint32(0xFFFFFFFF)
-_BAND_SHIFT = 57
+# A bucket has its band in the bits from this one up.
+BAND_SHIFT = 57
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class Banding:
     rows: int
 
     def __post_init__(self):
-        if not 0 < self.bands <= 1 << (63 - _BAND_SHIFT) or self.rows < 1:
+        if not 0 < self.bands <= 1 << (63 - BAND_SHIFT) or self.rows < 1:
             raise ValueError("there must be 1 to 64 bands, of at least one row")
 
     @property
@@ -37,12 +38,7 @@ class Banding:
         keys = np.zeros(values.shape[:2], np.uint64)
         for row in range(self.rows):
             keys = scramble(keys + values[:, :, row])
-        return (keys >> (64 - _BAND_SHIFT)).astype(np.int64) | np.arange(self.bands) << _BAND_SHIFT
-
-
-def band_of(bucket: int) -> int:
-    """The band to which a bucket belongs."""
-    return bucket >> _BAND_SHIFT
+        return (keys >> (64 - BAND_SHIFT)).astype(np.int64) | np.arange(self.bands) << BAND_SHIFT
 
 
 def independent_signatures(shingles: Shingles, length: int, seed: int) -> np.ndarray:
