@@ -133,9 +133,10 @@ def _link(batches: Batches, settings: LineSettings) -> Batches:
     for cells in batches:
         sets = ShingleSets(character_shingles(cells["line"], settings.shingle_characters))
         component, links = cells["component"].to_numpy().copy(), []
+        bands = cells["bands"].to_numpy()
         for row, others, cell in meetings(cells):
-            own = component[row]
-            apart = others[component[others] != own]
+            own, shares_a_band = component[row], (bands[others] & bands[row]) != 0
+            apart = others[shares_a_band & (component[others] != own)]
             if len(apart) and len(similar := sets.similar(row, apart, settings.threshold)):
                 for joined in set(component[similar].tolist()):
                     links.append((joined, own))
