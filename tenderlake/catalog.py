@@ -35,7 +35,7 @@ _RANKED_WITHIN = ("report", "breakdown", "term", "segment", "supplier_id")
 
 def entry_points(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `queries` modules. All take `(spark, data_dir, **options)`."""
-    modules = [import_module(f"tenderlake.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"tenderlake.{package}.queries") for package in packages]
     return {
         name: value
         for module in modules

@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKA
 
 def build_parser(now: datetime, packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """The parser of all subcommands; dates and times default to `now`."""
-    parser = argparse.ArgumentParser("tenderlake", description="Public-procurement analytics")
+    parser = argparse.ArgumentParser("tenderlake", description="Run a job or a report on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in entry_points(packages).items():
         about = inspect.getdoc(function)
