@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tenderlake.cli import main
 from tenderlake.llm import corpus, queries
 from tenderlake.llm.batches import store
 from tenderlake.llm.vocabulary import tokenizer_file
@@ -67,3 +68,8 @@ def test_counts_and_digests_of_a_corpus_are_those_of_the_library(spark, small_di
     for row, encoding in zip(rows, by_word.encode_batch(texts), strict=True):
         spelt = " ".join(map(str, encoding.ids)), by_word.decode(encoding.ids, False)
         assert row[1:] == (len(encoding), *(sha256(each.encode()).hexdigest() for each in spelt))
+
+
+def test_the_command_line_runs_an_operator(spark, small_dir, capsys):
+    main(["token_counts", small_dir, "--show", "1"], packages=["llm"])
+    assert "n_tokens" in capsys.readouterr().out
