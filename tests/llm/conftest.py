@@ -1,10 +1,15 @@
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from tenderlake.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from tenderlake.llm.vocabulary import tokenizer_file
 from tests.llm import made_up
 
+# Spark may keep all cores busy, so the time that an example takes says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def tokenizer_path(request):

@@ -39,7 +39,7 @@ def test_words_add_up_to_their_texts(texts):
     assert ["".join(words[a:b].to_pylist()) for a, b in zip(offsets, offsets[1:])] == texts
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=TEXTS)
 def test_both_encoders_agree_with_the_library(library, encoders, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
