@@ -64,11 +64,6 @@ def deduplicate_lines(documents: DataFrame, settings: LineSettings = LineSetting
     return _rewrite(documents, kept.agg(F.collect_list("first.place").alias("kept")))
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text."""
-    return F.split(text, "\n")
-
-
 def _trimmed(line: Column) -> Column:
     # Trimming by a set of characters decodes the whole line, so most lines are spared it.
     mixed = line.contains("\t") | line.contains("\r")
@@ -78,7 +73,7 @@ def _trimmed(line: Column) -> Column:
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Every different `line` with an `id` and its `first` occurrence."""
     keyed = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    lines = keyed.select("document", F.posexplode(split_lines(keyed.text)).alias("place", "line"))
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     plain = lines.withColumn("line", F.lower(_trimmed(F.col("line"))))
     # The hash leads so that sorting compares numbers; copies collapse before the shuffle.
     copies = plain.groupBy(F.xxhash64("line"), "line")
@@ -146,10 +141,14 @@ def _link(batches: Batches, settings: LineSettings) -> Batches:
 
 
 def _rewrite(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    def staying(lines: Column) -> Column:
+        blank = F.transform(lines, lambda line, place: F.when(_trimmed(line) == "", place))
+        places = F.concat(F.array_compact(blank), F.coalesce("kept", F.array().cast("array<int>")))
+        return F.array_join(F.transform(F.sort_array(places), lambda place: lines[place]), "\n")
+
+    # As a lambda's argument the text is split once; as a column, a later filter would inline the
+    # split into every look-up.
+    text = F.transform(F.array(F.split("row.text", "\n")), staying)[0]
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
-    rows = rows.join(kept, "document", "left").withColumn("lines", split_lines(F.col("row.text")))
-    blank = F.transform("lines", lambda line, place: F.when(_trimmed(line) == "", place))
-    places = F.concat(F.array_compact(blank), F.coalesce("kept", F.array().cast("array<int>")))
-    staying = F.transform(F.sort_array(places), lambda place: F.col("lines")[place])
-    rewritten = F.col("row").withField("text", F.array_join(staying, "\n"))
-    return rows.select(rewritten.alias("row")).select("row.*")
+    rewritten = F.col("row").withField("text", text).alias("row")
+    return rows.join(kept, "document", "left").select(rewritten).select("row.*")

@@ -149,6 +149,12 @@ def test_odd_rows_keep_their_columns_and_blank_lines(spark):
     assert {row[2:] for row in rows} == {tuple(f"my {name}" for name in CLASHING)}
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
+    lines = [prose(number, 4) for number in range(50_000)]
+    rows = deduplicate_lines(documents(spark, [(1, "\n".join(lines * 2))]))
+    assert rows.where("text <> ''").first().text.split("\n") == lines
+
+
 @pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(bounds=TINY_TASKS)])
 def test_classes_and_link_counts_are_exact(spark, settings):
     at_the_threshold = [prose("tie", 8), prose("tie", 9)]
