@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.llm.arrays import from_blobs, to_blobs, to_lists, to_structs
+from tenderlake.llm.arrays import balanced_slices, from_blobs, to_blobs, to_lists, to_structs
 from tenderlake.llm.attention import GatedAttention, TrainingSettings, train
 from tenderlake.llm.batches import Batches, map_texts
 from tenderlake.llm.classifier import Classifier, SampleBounds, labelled_sample
@@ -16,6 +16,8 @@ from tenderlake.llm.passages import FEATURES, WORD_BUCKETS, describe_passages
 
 # Keeps a feature that hardly varies in the sample from being blown up by standardising.
 _LEAST_SPREAD = 0.02
+# Describing passages takes some thirty times the memory of their text.
+_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,16 @@ class QualityModel(Classifier):
     def assess(self, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         """The `score` and the `passages` of each text."""
         for texts in batches:
-            offsets, features, start_bytes, n_bytes = describe_passages(texts)
-            seen = self.network.forward(np.unique(offsets), (features - self.centre) / self.spread)
-            scores = np.zeros(len(texts))
-            scores[np.diff(offsets) > 0] = seen.scores
-            spans = to_structs(start_byte=start_bytes, n_bytes=n_bytes, attention=seen.attention)
-            yield to_structs(score=scores, passages=to_lists(offsets, spans))
+            parts = balanced_slices(from_blobs(texts)[0], _SLICE_BYTES)
+            yield pa.concat_arrays([self._assess(texts[part]) for part in parts])
+
+    def _assess(self, texts: pa.Array) -> pa.StructArray:
+        offsets, features, start_bytes, n_bytes = describe_passages(texts)
+        seen = self.network.forward(np.unique(offsets), (features - self.centre) / self.spread)
+        scores = np.zeros(len(texts))
+        scores[np.diff(offsets) > 0] = seen.scores
+        spans = to_structs(start_byte=start_bytes, n_bytes=n_bytes, attention=seen.attention)
+        return to_structs(score=scores, passages=to_lists(offsets, spans))
 
 
 def fit_quality(
