@@ -101,9 +101,11 @@ def merged_buckets(members: DataFrame, weights: DataFrame, bounds: TaskBounds) -
 
 
 def within_blocks(members: DataFrame) -> DataFrame:
-    """Place each member so that it meets the others of its block."""
-    own = _block("blocks")
-    return members.withColumns({"left": own, "right": own, "side": F.lit(_BOTH_SIDES)})
+    """Place each member so that it meets the others of its block and its bucket's smallest item."""
+    is_smallest, everywhere = F.col("id") == F.col("bucket"), _all_blocks("blocks")
+    blocks = F.when(is_smallest, everywhere).otherwise(F.array(_block("blocks")))
+    placed = members.withColumn("left", F.explode(blocks))
+    return placed.withColumns({"right": F.col("left"), "side": F.lit(_BOTH_SIDES)})
 
 
 def within_buckets(members: DataFrame) -> DataFrame:
@@ -149,8 +151,12 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id", "bucket"), F.col(blocks)).cast("int")
 
 
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
 def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    return F.explode(_all_blocks(blocks))
 
 
 def _cell_offsets(rows: pa.RecordBatch) -> np.ndarray:

@@ -95,8 +95,8 @@ def _band_buckets(lines: pa.RecordBatch, settings: LineSettings) -> np.ndarray:
 def _components(members: DataFrame, candidates: DataFrame, settings: LineSettings) -> DataFrame:
     """Link lines within blocks, and only then what that has left apart in the split buckets.
 
-    The bands split a large group of near copies in different ways, so the first step joins it at
-    linear cost. The second compares the lines outside a bucket's main component with all others.
+    A bucket's blocks have one line in common, so the first step joins a large group of near copies
+    at linear cost. The second compares the lines outside a bucket's main component with all others.
     """
     bounds, payloads = settings.bounds, candidates.select("id", "line")
     weights = candidates.select("id", bounds.weight("line").alias("weight"))

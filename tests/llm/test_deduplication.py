@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tenderlake.llm import queries
+from tenderlake.llm import line_dedup, queries
 from tenderlake.llm.buckets import TaskBounds
 from tenderlake.llm.components import LINKS, connected_components
 from tenderlake.llm.jaccard_join import (
@@ -125,7 +125,9 @@ def test_components_of_a_path_a_star_and_a_tangle(spark, part_links):
     assert sorted(found) == sorted(pair for pair in lowest.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("settings", [LineSettings(), LineSettings(bounds=TINY_TASKS)])
+@pytest.mark.parametrize(
+    "settings", [LineSettings(), LineSettings(banding=Banding(bands=8, rows=1), bounds=TINY_TASKS)]
+)
 def test_one_line_of_each_component_stays(spark, settings):
     lines = families(words=25, changes=4)
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
@@ -133,7 +135,8 @@ def test_one_line_of_each_component_stays(spark, settings):
     assert dict(found.collect()) == lines_by_brute_force(rows)
 
 
-def test_lines_in_different_blocks_of_their_only_bucket_are_linked(spark):
+def test_a_crowd_of_near_copies_is_joined_without_comparing_its_blocks(spark, monkeypatch):
+    monkeypatch.delattr(line_dedup, "against_buckets")
     # Repeating a line's start adds no shingle, so these all differ but share their signature.
     rows = [(copies, "abcde" * copies) for copies in range(2, 60)]
     settings = LineSettings(banding=Banding(bands=1, rows=4), bounds=TINY_TASKS)
