@@ -26,6 +26,22 @@ def mark(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> D
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def mark_distinct(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """`mark` on the distinct rows, whose keys must decide their other columns.
+
+    One aggregate over both sides replaces the join, so there is a single shuffle, and the copies
+    of a hot key collapse before it.
+    """
+    own = rows.withColumn("_own", F.lit(True))
+    merged = merge_groups([own, mentions(other, keys, flag)], *keys)
+    return merged.where("_own").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def mentions(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The keys that can match others, which null ones cannot, each with a true flag."""
+    return rows.select(*keys).dropna().withColumn(flag, F.lit(True))
+
+
 def join_groups(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

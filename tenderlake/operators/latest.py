@@ -5,21 +5,30 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.joins import mentions, stack
+
 
 def latest(
-    rows: DataFrame, keys: Sequence[str], columns: Collection[str] | None = None
+    rows: DataFrame, keys: Sequence[str], columns: Collection[str] | None = None, **flags: DataFrame
 ) -> DataFrame:
     """One row per key: the greatest `period`, then the greatest other columns, left to right.
 
     It is an aggregate, so the copies of a hot key collapse before the shuffle. If only some
     `columns` are wanted, those to the right of the last one cannot change the answer and are
-    neither read nor shuffled.
+    neither read nor shuffled. Each of `flags` becomes a column that says whether its table has
+    the key too; those tables share the one shuffle.
     """
     ranking = ["period", *(name for name in rows.columns if name not in (*keys, "period"))]
     wanted = [name for name in ranking if columns is None or name in columns]
-    if not wanted:
+    if not wanted and not flags:
         return rows.select(*keys).distinct()
-    deciding = ranking[: ranking.index(wanted[-1]) + 1]
+    deciding = ranking[: max(map(ranking.index, wanted), default=0) + 1]
+    versions = stack([rows, *(mentions(other, keys, flag) for flag, other in flags.items())])
     # Keys share long prefixes; with their hash in front, the aggregate's sort compares numbers.
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*deciding)).alias("row"))
-    return winners.select(*keys, *(f"row.{name}" for name in wanted))
+    winners = versions.groupBy(F.xxhash64(*keys), *keys).agg(
+        F.max(F.struct(*deciding)).alias("row"), *((F.count(own) > 0).alias(own) for own in flags)
+    )
+    if flags:
+        # Staged rows always have a period, so a key without one was only mentioned.
+        winners = winners.where(F.col("row.period").isNotNull())
+    return winners.select(*keys, *(f"row.{name}" for name in wanted), *flags)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import lookup, mark, stack
+from tenderlake.operators.joins import lookup, mark_distinct, stack
 from tenderlake.plans.curated.star import StarSchema
 
 SUPPLIER_DAY = ("supplier_id", "offered_on")
@@ -17,7 +17,7 @@ def daily_history(star: StarSchema, with_products: bool = True) -> DataFrame:
     row per calendar day. A product counts on the day it is first offered, which turns the running
     distinct count into a running sum.
     """
-    outcomes = mark(
+    outcomes = mark_distinct(
         _dated_offers(star),
         star.award_lines("offer_no", "supplier_id"),
         ["offer_no", "supplier_id"],
@@ -43,12 +43,13 @@ def daily_history(star: StarSchema, with_products: bool = True) -> DataFrame:
 def offer_history(star: StarSchema) -> DataFrame:
     """Every dated offer of a known supplier, with the supplier's record before that day."""
     star.keep(fact_offer_lines=["offer_no", *SUPPLIER_DAY, "product_code"])
-    offers = lookup(_dated_offers(star), daily_history(star), SUPPLIER_DAY, "inner")
+    offers = lookup(_dated_offers(star).distinct(), daily_history(star), SUPPLIER_DAY, "inner")
     return offers.select("offer_no", *SUPPLIER_DAY, *HISTORY)
 
 
 def _dated_offers(star: StarSchema) -> DataFrame:
-    return star.offer_lines("offer_no", *SUPPLIER_DAY).dropna().distinct()
+    """The header of each offer that has a supplier and a day, once for each of its lines."""
+    return star.offer_lines("offer_no", *SUPPLIER_DAY).dropna()
 
 
 def _product_debuts(star: StarSchema) -> DataFrame:

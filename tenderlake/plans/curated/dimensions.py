@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parsing import catalogue_code
-from tenderlake.operators.joins import mark, stack
+from tenderlake.operators.joins import mark_distinct, stack
 from tenderlake.sources.warehouse import Staging
 
 MAX_DESCRIPTION_LENGTH = 500
@@ -47,7 +47,7 @@ def with_track_record(suppliers: DataFrame, offers: DataFrame, awards: DataFrame
     """
     offer_key = ["offer_no", "supplier_id"]
     outcomes = (
-        mark(offers.select(*offer_key).distinct(), awards, offer_key, "won")
+        mark_distinct(offers.select(*offer_key), awards, offer_key, "won")
         .groupBy("supplier_id")
         .agg(F.count("*").alias("offers_made"), F.count_if("won").alias("offers_won"))
     )

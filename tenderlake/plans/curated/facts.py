@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import CURRENCY, in_colones
 from tenderlake.functions.parsing import read_date, read_number
-from tenderlake.operators.joins import lookup, mark
+from tenderlake.operators.joins import lookup
 from tenderlake.operators.latest import latest
 from tenderlake.operators.peers import with_rival_median
 from tenderlake.sources.schemas import (
@@ -43,11 +43,10 @@ def tender_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     needed = _with_currency(columns)
     if "line_amount" in needed:
         needed.add("reserved_amount")
-    lines = current(staging("stg_tender_lines"), TENDER_LINE, needed)
+    flags = {"awarded": staging("stg_award_lines")} if "awarded" in needed else {}
+    lines = typed(latest(staging("stg_tender_lines"), TENDER_LINE, needed, **flags))
     lines = lines.withColumnRenamed("reserved_amount", "line_amount")
     headers = current(staging("stg_tenders"), ["tender_no"], needed)
-    if "awarded" in needed:
-        lines = mark(lines, staging("stg_award_lines"), TENDER_LINE, "awarded")
     return _converted(lookup(lines, headers, ["tender_no"], "inner"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators import hot_groups
-from tenderlake.operators.joins import join_groups, lookup, mark
+from tenderlake.operators.joins import join_groups, lookup, mark, mark_distinct
 from tenderlake.operators.latest import latest
 from tenderlake.operators.ordering import number_rows, running_totals, top_per_group
 from tenderlake.operators.peers import with_group_median, with_rival_median
@@ -147,3 +147,19 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, capsys):
     top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_flags_from_one_aggregate_match_no_null_and_add_no_key(spark, capsys):
+    schema = "key string, value int, period string"
+    versions = [("a", 1, "202601"), ("a", 1, "202602"), ("b", None, "202601"), (None, 3, "202601")]
+    rows = small_frame(spark, versions, schema)
+    other = small_frame(spark, [("a",), ("a",), ("c",), (None,)], "key string")
+    expected = [("a", 1, True), ("b", None, False), (None, 3, False)]
+    for flagged in (
+        mark_distinct(rows.drop("period"), other, ["key"], "flag"),
+        latest(rows, ["key"], ["value"], flag=other),
+    ):
+        flagged.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert_same_rows(flagged.collect(), expected)
+    assert dict(latest(rows, ["key"], [], flag=other).collect()) == {"a": 1, "b": 0, None: 0}
