@@ -13,6 +13,7 @@ from tenderlake.sources.warehouse import Staging, Warehouse, staged_where
 
 _INPUTS = ("stg_tenders", "stg_tender_lines", "stg_award_lines")
 _OPEN_TENDERS = "open_tenders"
+_OPEN_MONTHS = "open_months"
 _FACT_COLUMNS = COLUMNS["fact_tender_lines"]
 
 
@@ -28,7 +29,7 @@ def open_fact(warehouse: Warehouse, staging: Staging, before: str) -> Partitione
     path = warehouse.folder("merged/fact_tender_lines")
     table = PartitionedTable(warehouse.spark, path, earlier.schema, MONTH)
     if not table.exists:
-        table.write(earlier, notes={"open_period": before})
+        table.write(earlier, notes={"open_period": before, _OPEN_MONTHS: []})
     return table
 
 
@@ -37,8 +38,9 @@ def merge_period(table: PartitionedTable, staging: Staging, period: str) -> Data
 
     The tenders that the open months name now, or named at the last merge, are derived again from
     all their versions. So a revised header reaches old lines, a late header finds the lines that
-    waited for it, and what a new copy of the month withdraws goes. Only publication months with a
-    change are rewritten. After a month before the open one was reloaded, rebuild instead.
+    waited for it, and what a new copy of the month withdraws goes. Of the stored fact, only the
+    publication months of those tenders are read, and only those with a change are rewritten. After
+    a month before the open one was reloaded, rebuild instead.
     """
     since = table.notes["open_period"]
     if period < since:
@@ -53,17 +55,27 @@ def merge_period(table: PartitionedTable, staging: Staging, period: str) -> Data
     def of_these_tenders(rows: DataFrame) -> DataFrame:
         return rows.join(tenders, "tender_no", "semi").select(*rows.columns)
 
-    fresh = _fact(lambda name: of_these_tenders(staging(name).where(F.col("period") <= period)))
-    changes = changed_rows(of_these_tenders(table.read()), fresh, TENDER_LINE)
+    def versions(name: str) -> DataFrame:
+        return of_these_tenders(staging(name).where(F.col("period") <= period))
+
+    # A stored line lies in the month of a header that is still staged, or was at the last merge.
+    published = _publication_months(versions("stg_tenders"))
+    stored = table.read({*published, *table.notes.get(_OPEN_MONTHS, table.folders)})
+    changes = changed_rows(of_these_tenders(stored), _fact(versions), TENDER_LINE)
     months = touched_months(changes)
     if months or period != since:
         rows = with_changes(table.read(months), changes, TENDER_LINE)
-        table.write(rows, replace=months, notes={"open_period": period})
+        table.write(rows, replace=months, notes={"open_period": period, _OPEN_MONTHS: published})
     if earlier:
         memory.publish(_OPEN_TENDERS, named)
     lines = changes.select(F.coalesce("new", "old").alias("line"), "change")
     return lines.select(*(f"line.{name}" for name in _FACT_COLUMNS), "change")
 
 
+def _publication_months(headers: DataFrame) -> list[str]:
+    months = with_month(facts.typed(headers.select("published_on"))).select(MONTH).distinct()
+    return sorted(month for (month,) in months.collect())
+
+
 def _fact(staging: Staging) -> DataFrame:
     return with_month(facts.tender_lines(staging, _FACT_COLUMNS).select(*_FACT_COLUMNS))

@@ -9,6 +9,7 @@ from tenderlake.plans.curated.star import COLUMNS, PublishedStar, open_star
 from tenderlake.plans.demand.queries import segment_kpis, segment_price_ratios
 from tenderlake.plans.demand.window import DemandWindow
 from tenderlake.plans.quality.queries import curated_null_profile
+from tenderlake.sources.published import PartitionedTable
 from tenderlake.sources.warehouse import Export, Warehouse
 from tests import made_up
 from tests.compare import assert_same_rows, assert_same_table, defined
@@ -96,6 +97,14 @@ def test_a_narrow_reader_does_not_scan_the_long_texts(spark, sample_dir, capsys)
     assert plan.count("EqualTo(tender_no,T1)") == 2
 
 
+def test_the_awarded_flag_costs_no_shuffle(strained_spark, sample_dir, capsys):
+    def shuffles(*columns):
+        open_star(strained_spark, sample_dir).tender_lines("quantity", *columns).explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    assert shuffles("awarded") == shuffles() == 4
+
+
 def test_the_star_can_be_queried_with_sql(spark, dirty_dir, dirty_warehouse):
     session = spark.newSession()
     open_star(session, dirty_warehouse).create_views()
@@ -122,6 +131,37 @@ def test_a_merge_removes_what_a_new_copy_of_the_month_withdraws(spark, tmp_path)
     assert merge("third", ("202609", "B", "1", "8")) == []
 
 
+def test_a_merge_reads_only_the_months_that_its_tenders_can_lie_in(spark, tmp_path, monkeypatch):
+    headers = [("202608", "A", "2026-01-05"), ("202608", "B", "2026-02-05")]
+    lines = [("202608", "A", "1"), ("202608", "B", "1"), ("202609", "A", "2")]
+    months_read, read_folders = set(), PartitionedTable.read_folders
+
+    def watched(table, folders):
+        months_read.update(folder[-6:] for folder in folders)
+        return read_folders(table, folders)
+
+    def merge(name, *revised_headers):
+        staged = {
+            "stg_tenders": [
+                made_up.staged("stg_tenders", period, tender_no=no, published_on=day)
+                for period, no, day in [*headers, *revised_headers]
+            ],
+            "stg_tender_lines": [
+                made_up.staged("stg_tender_lines", period, tender_no=no, line_no=line)
+                for period, no, line in lines
+            ],
+        }
+        export = made_up.write_export(tmp_path / name, staged)
+        changes = queries.merge_tender_lines(spark, export, str(tmp_path / "warehouse"))
+        return sorted(row[:3] for row in changes.collect())
+
+    monkeypatch.setattr(PartitionedTable, "read_folders", watched)
+    moved = merge("moved", ("202609", "A", "2026-03-05"))
+    assert moved == [("A", "1", "update"), ("A", "2", "insert")] and months_read == {"202601"}
+    assert merge("moved back") == [("A", "1", "update"), ("A", "2", "update")]
+    assert months_read == {"202601", "202603"}
+
+
 def test_a_short_window_reads_only_the_folders_of_its_months(spark, sample_dir, sample_warehouse):
     window = DemandWindow(open_star(spark, sample_warehouse), months=1)
     for rows in (window.offers(window.lines()), window.awards(window.lines())):
