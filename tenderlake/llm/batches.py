@@ -35,6 +35,19 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), version.alias("text"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Stored rows, dealt over all cores if their scan would leave half of those or more idle.
+
+    A Parquet row group cannot be split, so a table of few groups is read by few tasks. A table of
+    many files is returned as it is, without a job or a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) > cores:
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy > cores else rows.repartition(cores)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send Arrow batches of about `BATCH_BYTES`, unless the user has set a size."""
     settings = configure(spark).conf

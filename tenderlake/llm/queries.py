@@ -7,6 +7,7 @@ decoded texts are reported as digests; the operators themselves return them in f
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.llm.batches import spread
 from tenderlake.llm.bpe import encode_documents
 from tenderlake.llm.corpus import (
     BYTE_TOKENIZER,
@@ -57,14 +58,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, TOXICITY_LABELS.training_labels(spark, data_dir))
-    return TOXICITY_LABELS.report(model.score(documents))
+    return TOXICITY_LABELS.report(model.score(spread(documents)))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_quality(documents, QUALITY_LABELS.training_labels(spark, data_dir))
-    return QUALITY_LABELS.report(model.score(documents))
+    return QUALITY_LABELS.report(model.score(spread(documents)))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents it is linked to."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"))
+    return jaccard_classes(spread(read_table(spark, data_dir, "documents")))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

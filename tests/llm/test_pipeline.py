@@ -2,12 +2,13 @@ from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tenderlake.cli import main
 from tenderlake.llm import corpus, queries
-from tenderlake.llm.batches import store
+from tenderlake.llm.batches import spread, store
 from tenderlake.llm.vocabulary import tokenizer_file
 from tests.llm.made_up import ODD_ROWS, documents, edited, prose
 
@@ -73,3 +74,16 @@ def test_counts_and_digests_of_a_corpus_are_those_of_the_library(spark, small_di
 def test_the_command_line_runs_an_operator(spark, small_dir, capsys):
     main(["token_counts", small_dir, "--show", "1"], packages=["llm"])
     assert "n_tokens" in capsys.readouterr().out
+
+
+def test_only_a_table_that_few_tasks_read_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def stored(name, files):
+        spark.range(0, 100 * cores, numPartitions=files).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    shares = spread(stored("one", 1)).groupBy(F.spark_partition_id()).count()
+    assert [rows for _, rows in shares.collect()] == [100] * cores
+    many = stored("many", cores)
+    assert spread(many) is many
