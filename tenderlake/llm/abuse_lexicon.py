@@ -4,13 +4,13 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.abuse_grammar import Kind
 from tenderlake.llm.batches import store
+from tenderlake.sources.scratch import small_frame
 
 # The built-in words of each class: English first, then German, French and Spanish.
 _BUILT_IN = {
@@ -40,7 +40,8 @@ _STEM_LENGTHS = range(4, 9)
 _WORDS_PER_INSULT = 100
 _CLEAN_PENALTY = 2.0
 _LEAST_GAIN = 1.2
-_CANDIDATE_TERMS = 2000
+# How many terms leave Spark at a time. The learned terms do not depend on it.
+_TERMS_PER_FETCH = 2000
 
 
 class Lexicon:
@@ -73,19 +74,24 @@ class Lexicon:
 def learn_insults(sample: DataFrame) -> list[str]:
     """The few words and stems that account for a `labelled_sample`'s toxic texts and spare others.
 
-    Spark counts every term in every text and rates it alone. Among the best, a greedy cover then
-    credits a term only for what earlier ones leave unexplained, so ordinary words that merely occur
-    in many copies of one toxic text are not taken for insults.
+    Spark counts every term in every text; equal texts of one label count once. A greedy cover of
+    all terms then credits each only for what earlier ones leave unexplained, so ordinary words that
+    merely occur in many near copies of one toxic text cannot crowd out the insults.
     """
     weights = dict(sample.select("label", "weight").distinct().collect())
     if len(weights) < 2:
         return []
-    worth = F.when(F.col("label") == 1, 1.0).otherwise(-_CLEAN_PENALTY * weights[0] / weights[1])
-    uses = store(_term_uses(sample.withColumn("worth", worth)))
-    gains = uses.groupBy("term").agg(F.sum(F.col("worth") * F.col("explained")).alias("gain"))
-    promising = gains.where(F.col("gain") >= _LEAST_GAIN).orderBy(F.desc("gain"), "term")
-    candidates = uses.join(F.broadcast(promising.limit(_CANDIDATE_TERMS)), "term", "left_semi")
-    return _greedy_cover(candidates.toArrow().to_pandas())
+    firsts = sample.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
+    ids, labels = zip(*sorted(firsts.select("doc_id", "label").collect()), strict=True)
+    numbers = small_frame(sample.sparkSession, enumerate(ids), "number int, doc_id long")
+    uses = _term_uses(sample.join(F.broadcast(numbers), "doc_id"))
+    terms = uses.groupBy("term").agg(
+        F.sort_array(F.collect_list(F.struct("number", "explained"))).alias("uses"),
+        F.sum(F.col("label") * F.col("explained")).alias("ceiling"),
+    )
+    # Whatever is chosen before it, a term gains no more than it explains of the toxic texts.
+    possible = store(terms.where(F.col("ceiling") >= _LEAST_GAIN).drop("ceiling"))
+    return _greedy_cover(possible, np.where(labels, 1.0, -_CLEAN_PENALTY * weights[0] / weights[1]))
 
 
 def _term_uses(sample: DataFrame) -> DataFrame:
@@ -102,23 +108,48 @@ def _term_uses(sample: DataFrame) -> DataFrame:
     ]
     terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna(subset="term")
     explained = 1 - F.exp(-F.count("*") / F.col("expected"))
-    uses = terms.groupBy("doc_id", "worth", "expected", "term")
+    uses = terms.groupBy("number", "label", "expected", "term")
     return uses.agg(explained.alias("explained")).drop("expected")
 
 
-def _greedy_cover(uses: pd.DataFrame) -> list[str]:
+def _greedy_cover(terms: DataFrame, worth: np.ndarray) -> list[str]:
+    """Take the term of most gain until none gains enough; `worth` is what each text has to give."""
+    chosen = []
+    while True:
+        best = _best_terms(terms.where(~F.col("term").isin(chosen)), worth)
+        taken, worth = _take_while_ahead(best, worth)
+        if not taken:
+            return chosen
+        chosen += taken
+
+
+def _best_terms(terms: DataFrame, worth: np.ndarray) -> pa.Table:
+    """Rate all terms by what the texts are still worth, and fetch those that gain most."""
+    worths = F.split(F.lit(",".join(map(repr, worth.tolist()))), ",").cast("array<double>")
+    gain = F.aggregate(
+        "uses", F.lit(0.0), lambda total, use: total + worths[use["number"]] * use["explained"]
+    )
+    rated = terms.withColumns({"gain": gain, "breadth": -F.length(F.rtrim("term", F.lit("*")))})
+    best = rated.orderBy(F.desc("gain"), "breadth", "term").limit(_TERMS_PER_FETCH).toArrow()
     # Of terms that gain alike the first is taken, so the narrowest come first.
-    letters = uses["term"].str.rstrip("*").str.len()
-    uses = uses.assign(breadth=-letters).sort_values(["breadth", "term", "doc_id"])
-    (term, terms), (text, texts) = pd.factorize(uses["term"]), pd.factorize(uses["doc_id"])
-    worth, explained = uses["worth"].to_numpy(), uses["explained"].to_numpy()
-    unexplained, chosen = np.ones(len(texts)), []
-    while len(chosen) < len(terms):
-        gains = np.bincount(term, worth * explained * unexplained[text])
-        gains[chosen] = 0
-        if gains.max() < _LEAST_GAIN:
+    return best.sort_by([("breadth", "ascending"), ("term", "ascending")])
+
+
+def _take_while_ahead(best: pa.Table, worth: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The cover's next terms, as long as no unfetched one could beat them, and the worth left."""
+    uses = best["uses"].combine_chunks()
+    term = uses.value_parent_indices().to_numpy()
+    text, explained = (values.to_numpy() for values in uses.flatten().flatten())
+    unfetched = best["gain"].to_numpy().min() if len(best) == _TERMS_PER_FETCH else -np.inf
+    left, taken = worth.copy(), []
+    while len(taken) < len(best):
+        gains = np.bincount(term, left[text] * explained)
+        gains[taken] = 0
+        # A gain can only have risen by the penalties of clean texts that taken terms have paid.
+        rival = unfetched + np.maximum(left - worth, 0).sum()
+        if gains.max() < _LEAST_GAIN or (taken and gains.max() <= rival):
             break
-        chosen.append(gains.argmax())
-        used = term == chosen[-1]
-        unexplained[text[used]] *= 1 - explained[used]
-    return terms[chosen].tolist()
+        taken.append(gains.argmax())
+        used = term == taken[-1]
+        left[text[used]] *= 1 - explained[used]
+    return [best["term"][at].as_py() for at in taken], left

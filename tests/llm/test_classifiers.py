@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tenderlake.llm import corpus, queries
+from tenderlake.llm import abuse_lexicon, corpus, queries
 from tenderlake.llm.abuse_lexicon import Lexicon
 from tenderlake.llm.attention import GatedAttention, TrainingSettings
 from tenderlake.llm.classifier import SampleBounds, labelled_sample
@@ -93,6 +93,36 @@ def test_stems_are_learned_but_not_the_words_of_a_copied_text(spark):
     assert unseen["score"] > 0.5 > cleaned["score"]
 
 
+def fitted_on(spark, toxic, clean):
+    known = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return fit_toxicity(documents(spark, enumerate(toxic + clean)), known)
+
+
+@pytest.mark.parametrize("equal", [True, False])
+def test_a_long_text_in_a_third_of_the_rows_does_not_crowd_out_insults(spark, equal):
+    # Made up for the test: 1,500 words of random letters, which no other text has.
+    letters = np.random.default_rng(1).choice(list("bcdfghjklmnpqrstvw"), (1500, 9))
+    long_text = " ".join(map("".join, letters))
+    copies = [long_text if equal else f"{long_text} {n}" for n in range(60)]
+    insulting = [f"{prose(n, 20)} You zorb." for n in range(3)]
+    model = fitted_on(spark, copies + insulting, [prose(n, 60) for n in range(117)])
+    assert "zorb" in model.lexicon.insults
+    if equal:
+        assert model.lexicon.insults == ("zorb",)
+    insult, harmless = assess(model, "You zorb.", prose(999, 60))
+    assert insult["score"] > 0.5 > harmless["score"]
+
+
+@pytest.mark.parametrize("fetched", [1, 2, 2000])
+def test_the_cover_reaches_a_term_whose_gain_rises(spark, monkeypatch, fetched):
+    monkeypatch.setattr(abuse_lexicon, "_TERMS_PER_FETCH", fetched)
+    # Made-up insults. Alone "vex" gains too little, until "zob" has paid for the clean text.
+    counts = {"zob": 12, "vex": 4, "gak": 3, "wug": 2}
+    toxic = [f"{word} {n}" for word, count in counts.items() for n in range(count)]
+    model = fitted_on(spark, toxic, ["zob vex " * 5])
+    assert model.lexicon.insults == ("zob", "vex", "gak", "wug")
+
+
 def test_no_insult_is_learned_from_a_single_text(spark):
     rows = documents(spark, [(1, prose(1, 20)), (2, prose(2, 20)), (3, None)])
     assert fit_toxicity(rows, labels(spark, [(1, 1), (2, 0), (3, 1)])).lexicon.insults == ()
