@@ -102,7 +102,7 @@ def test_the_awarded_flag_costs_no_shuffle(strained_spark, sample_dir, capsys):
         open_star(strained_spark, sample_dir).tender_lines("quantity", *columns).explain()
         return capsys.readouterr().out.count("Exchange")
 
-    assert shuffles("awarded") == shuffles() == 4
+    assert shuffles("awarded") == shuffles() == 3
 
 
 def test_the_star_can_be_queried_with_sql(spark, dirty_dir, dirty_warehouse):

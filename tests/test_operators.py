@@ -143,6 +143,19 @@ def test_lookup_into_an_aggregate_splits_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_with_headers_splits_a_hot_header(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    ids = configure(session).range(0, 90_000, numPartitions=8)
+    rows = ids.selectExpr("id DIV 2 AS line", "IF(line % 3 = 0, 0, line) AS key", "id AS period")
+    lines = latest(rows, ["key", "line"], headers=rows.groupBy("key").count())
+    totals = lines.agg(F.count("*"), F.max("count"), F.sum("period"))
+    assert totals.collect() == [(45_000, 30_000, 45_000**2)]
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark, capsys):
     top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange")[-1]
