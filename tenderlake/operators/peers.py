@@ -3,6 +3,7 @@
 Groups of up to `MAX_PEERS` rows take one shuffle and a window over their sorted values. Larger ones
 get the same answer from ranks and joins, which spread over the cluster. The rows are read several
 times and should come from a stored table. Rows with a null key have no peers and get nulls.
+Without `keyless` they are left out, which lets a lookup by the same keys share the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.hot_groups import split_hot
-from tenderlake.operators.joins import lookup, stack
+from tenderlake.operators.joins import gathered, lookup, mark, stack
 from tenderlake.operators.ordering import by_group, number_rows, whole
 from tenderlake.operators.quantiles import interpolate, quantiles
 from tenderlake.sources.scratch import materialize
@@ -19,13 +20,15 @@ from tenderlake.sources.scratch import materialize
 MAX_PEERS = 1_000
 
 
-def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_group_median(
+    rows: DataFrame, keys: Sequence[str], value: str, keyless: bool = True
+) -> DataFrame:
     """Add `group_rows` and `group_median`, the median of the group's values, own included."""
     ordinary, hot = split_hot(rows.dropna(subset=list(keys)), keys, MAX_PEERS)
     group = whole(by_group(keys).orderBy(value))
     values = F.col("_values")
     lower, upper = (F.get(values, place - 1) for place in _middle_places(F.size(values)))
-    listed = ordinary.withColumns(
+    listed = gathered(ordinary, keys).withColumns(
         {"group_rows": F.count("*").over(group), "_values": F.collect_list(value).over(group)}
     )
     parts = [listed.withColumn("group_median", interpolate(lower, upper, 0.5)).drop("_values")]
@@ -34,29 +37,59 @@ def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
         sizes = hot.groupBy(*keys).agg(F.count("*").alias("group_rows"))
         medians = quantiles(hot, keys, value, {"group_median": 0.5}).drop("count")
         parts.append(lookup(hot, sizes.join(medians, list(keys), "left"), keys))
-    return stack([*parts, _without_key(rows, keys)])
+    return stack([*parts, without_key(rows, keys)] if keyless else parts)
 
 
-def with_rival_median(rows: DataFrame, keys: Sequence[str], owner: str, value: str) -> DataFrame:
+def with_rival_median(
+    rows: DataFrame, keys: Sequence[str], owner: str, value: Column | str, keyless: bool = True
+) -> DataFrame:
     """Add `owners`, the group's distinct owners, and `rival_median`.
 
     That is the median of the values of the group's other owners: all rows of the own owner are
     left out. Rows without an owner or a value neither have rivals nor count as one.
     """
-    owned = rows.withColumn("_value", F.when(F.col(owner).isNotNull(), F.col(value)))
-    ordinary, hot = split_hot(owned.dropna(subset=list(keys)), keys, MAX_PEERS)
-    parts = [_rivals_from_lists(ordinary, keys, owner), _without_key(rows, keys)]
+    owned = F.when(F.col(owner).isNotNull(), F.col(value) if isinstance(value, str) else value)
+    ordinary, hot = split_hot(rows.dropna(subset=list(keys)), keys, MAX_PEERS)
+    parts = [_rivals_from_lists(gathered(ordinary, keys).withColumn("_value", owned), keys, owner)]
+    if keyless:
+        parts.append(without_key(rows, keys))
     if hot is not None:
-        parts.append(_rivals_from_ranks(materialize(hot), keys, owner))
+        parts.append(_rivals_from_ranks(materialize(hot.withColumn("_value", owned)), keys, owner))
     median = F.when(F.col("_value").isNotNull(), F.col("rival_median"))
     return stack(parts).select(*rows.columns, "owners", median.alias("rival_median"))
 
 
+def mark_members(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str, group_flag: str
+) -> DataFrame:
+    """Two `mark`s in one lookup: `flag` by all columns of `members`, and `group_flag` by `keys`.
+
+    The members of a group are listed beside its rows; only those of hot groups are joined singly.
+    """
+    member = F.struct(*(name for name in members.columns if name not in keys))
+    complete = F.when(~_lacks_any(members.columns), member)
+    ordinary, hot = split_hot(members.dropna(subset=list(keys)), keys, MAX_PEERS)
+    listed = ordinary.select(*keys, complete.alias("_member"))
+    groups = listed if hot is None else stack([listed, hot.select(*keys)])
+    marked = lookup(rows, groups.groupBy(*keys).agg(F.collect_set("_member").alias("_all")), keys)
+    found = F.coalesce(F.array_contains("_all", member), F.lit(False))
+    if hot is not None:
+        marked = mark(marked, materialize(hot), members.columns, "_hot")
+        found |= F.col("_hot")
+    known = F.col("_all").isNotNull()
+    return marked.select(*rows.columns, found.alias(flag), known.alias(group_flag))
+
+
+def without_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have no peers because a key is null."""
+    return rows.where(_lacks_any(keys))
+
+
 def _rivals_from_lists(rows: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
-    own_rows = Window.partitionBy("_hash", *keys, owner).orderBy("_value")
-    group = whole(Window.partitionBy("_hash", *keys).orderBy("_value"))
-    # One shuffle by group serves both windows.
-    grouped = rows.withColumn("_hash", F.xxhash64(*keys)).repartition("_hash")
+    # With the hash last, rows leave in the order of their keys, in which they compress better.
+    own_rows = Window.partitionBy(*keys, "_hash", owner).orderBy("_value")
+    group = whole(Window.partitionBy(*keys, "_hash").orderBy("_value"))
+    grouped = rows.withColumn("_hash", F.xxhash64(*keys))
     listed = grouped.withColumns(
         {
             "_own": F.collect_list("_value").over(whole(own_rows)),
@@ -119,5 +152,5 @@ def _middle_places(size: Column) -> tuple[Column, Column]:
     return F.floor((size + 1) / 2), F.floor(size / 2) + 1
 
 
-def _without_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.where(" OR ".join(f"{key} IS NULL" for key in keys))
+def _lacks_any(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))

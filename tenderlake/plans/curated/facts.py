@@ -88,12 +88,13 @@ def with_bidders(offers: DataFrame) -> DataFrame:
 def with_competition(offers: DataFrame) -> DataFrame:
     """Add `bidders` and `relative_price`: the price over the median of the other suppliers.
 
-    A price without a quantity is no real bid, so it is neither compared nor compared with.
+    A price without a quantity is no real bid, so it is neither compared nor compared with. Every
+    offer must name its tender line.
     """
-    bids = offers.withColumn("bid", F.when(F.col("quantity") != 0, F.col("unit_price")))
-    compared = with_rival_median(bids, TENDER_LINE, "supplier_id", "bid")
+    bid = F.when(F.col("quantity") != 0, F.col("unit_price"))
+    compared = with_rival_median(offers, TENDER_LINE, "supplier_id", bid, keyless=False)
     return compared.withColumns(
-        {"bidders": F.col("owners"), "relative_price": F.try_divide("bid", "rival_median")}
+        {"bidders": F.col("owners"), "relative_price": F.try_divide(bid, "rival_median")}
     )
 
 

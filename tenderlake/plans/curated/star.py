@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.parsing import product_key
-from tenderlake.operators.joins import lookup
+from tenderlake.operators.joins import lookup, stack
+from tenderlake.operators.peers import without_key
 from tenderlake.plans.curated import dimensions, facts
 from tenderlake.session import map_concurrently
 from tenderlake.sources.published import Release, current_release
@@ -178,8 +179,11 @@ class DerivedStar(StarSchema):
 
     def offers_on(self, lines: DataFrame, *columns: str, selective: bool = False) -> DataFrame:
         """Offers are compared within their line, so a selection of lines can be made first."""
-        if not selective or _COMPARISON_INPUTS.keys().isdisjoint(columns):
+        if _COMPARISON_INPUTS.keys().isdisjoint(columns) or self._is_kept(FACTS[1], columns):
             return super().offers_on(lines, *columns)
+        if not selective:
+            wanted = list(dict.fromkeys([*TENDER_LINE, *columns]))
+            return lookup(self._offers_with_line(wanted), lines, TENDER_LINE, "inner")
         chosen = materialize(super().offers_on(lines, *_plain(columns)))
         return self._compared(chosen, columns).select(*dict.fromkeys([*lines.columns, *columns]))
 
@@ -216,12 +220,22 @@ class DerivedStar(StarSchema):
     def _offer_lines(self, columns: Sequence[str]) -> DataFrame:
         if _COMPARISON_INPUTS.keys().isdisjoint(columns):
             return facts.offer_lines(self._staging, columns)
+        compared = self._offers_with_line(columns)
+        others = without_key(self.offer_lines(*_plain(columns)), TENDER_LINE)
+        return stack([compared, others.withColumn(MONTH, F.lit(_UNDATED))])
+
+    def _offers_with_line(self, columns: Sequence[str]) -> DataFrame:
+        """The offers that name a line. Kept apart from the others, they are shuffled only once."""
         self.keep(fact_offer_lines=columns)
-        return self._compared(self.offer_lines(*_plain(columns)), columns)
+        named = self.offer_lines(*_plain(columns)).dropna(subset=list(TENDER_LINE))
+        return self._compared(named, columns).select(*columns)
 
     def _compared(self, offers: DataFrame, columns: Sequence[str]) -> DataFrame:
         if "relative_price" in columns:
             offers = facts.with_competition(offers)
+            if "line_amount" in _plain(columns):
+                # Multiplying again costs less than carrying the amount through the shuffle.
+                offers = facts.with_line_amount(offers)
         elif "bidders" in columns:
             offers = facts.with_bidders(offers)
         return self._beside_line(offers, columns)

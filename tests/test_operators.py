@@ -11,7 +11,7 @@ from tenderlake.operators import hot_groups
 from tenderlake.operators.joins import join_groups, lookup, mark, mark_distinct
 from tenderlake.operators.latest import latest
 from tenderlake.operators.ordering import number_rows, running_totals, top_per_group
-from tenderlake.operators.peers import with_group_median, with_rival_median
+from tenderlake.operators.peers import mark_members, with_group_median, with_rival_median
 from tenderlake.operators.quantiles import quantiles
 from tenderlake.session import configure
 from tenderlake.sources.scratch import small_frame
@@ -83,6 +83,17 @@ def test_group_median_includes_the_own_row(rows):
     assert_same_rows(found.select("id", "group_rows", "group_median").collect(), expected)
 
 
+def test_members_are_marked_in_ordinary_and_hot_groups(rows):
+    chosen = [row[1:3] for row in ROWS if row[0] % 3 == 0 and row[1]]
+    expected = [
+        (number, bool(owner) and (key, owner) in chosen, key in dict(chosen))
+        for number, key, owner, _ in ROWS
+    ]
+    members = rows.where("id % 3 = 0").select("key", "owner")
+    found = mark_members(rows, members, ["key"], "member", "known")
+    assert_same_rows(found.select("id", "member", "known").collect(), expected)
+
+
 def test_rows_are_numbered_without_gaps_across_slices(rows):
     expected = []
     for number, key, _, _ in ROWS:

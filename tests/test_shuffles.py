@@ -43,3 +43,9 @@ def test_lookups_on_the_same_keys_shuffle_the_rows_once_and_no_hash(strained_spa
     )
     shuffles = shuffled_columns(lookup(lookup(rows, first, ["key"]), second, ["key"]))
     assert [columns for columns in shuffles if "own" in columns] == [{"key", "own"}]
+
+
+def test_offers_meet_their_rivals_and_their_budget_in_one_shuffle(shuffles_of):
+    shuffles = shuffles_of("curated_rebuild")
+    offers = ("offer_no", "line_no", "offer_type")
+    assert (shuffles(*offers), shuffles(*offers, "published_month")) == (2, 1)
