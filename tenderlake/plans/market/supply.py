@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.hot_groups import split_hot
 from tenderlake.operators.joins import join_groups
 from tenderlake.operators.ordering import top_rows
 from tenderlake.plans.curated.star import StarSchema
@@ -36,7 +37,19 @@ def top_products(star: StarSchema, limit: int) -> DataFrame:
 
 def all_products(star: StarSchema) -> DataFrame:
     """As `top_products`, for every code and without a rank."""
-    return _labelled(star, star.offer_lines(*_OFFER_COLUMNS).groupBy("product_code").agg(*_reach()))
+    star.keep(fact_offer_lines=_OFFER_COLUMNS)
+    ordinary, hot = split_hot(star.offer_lines(*_OFFER_COLUMNS), ["product_code"])
+    # Each distinct count would shuffle its own copy of the offers, which only hot codes need.
+    line = F.when(F.concat(*TENDER_LINE).isNotNull(), F.struct(*TENDER_LINE))
+    by_code = ordinary.repartition("product_code").groupBy("product_code")
+    reach = by_code.agg(
+        F.count("*").alias("offers"),
+        F.size(F.collect_set(line)).cast("long").alias("tender_lines"),
+        F.size(F.collect_set("supplier_id")).cast("long").alias("suppliers"),
+    )
+    if hot is not None:
+        reach = reach.unionByName(hot.groupBy("product_code").agg(*_reach()))
+    return _labelled(star, reach)
 
 
 def _labelled(star: StarSchema, reach: DataFrame, *leading: str) -> DataFrame:

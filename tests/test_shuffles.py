@@ -51,5 +51,10 @@ def test_offers_meet_their_rivals_and_their_budget_in_one_shuffle(shuffles_of):
     assert (shuffles(*offers), shuffles(*offers, "published_month")) == (2, 1)
 
 
+def test_offers_of_ordinary_products_are_shuffled_in_one_copy(shuffles_of):
+    shuffles = shuffles_of("market_report_build")
+    assert shuffles("product_code", "tender_no", "supplier_id", "gid") == 0
+
+
 def test_offers_move_only_to_their_line_and_their_day_for_the_features(shuffles_of):
     assert shuffles_of("training_set")("offer_no", "line_no", "offered_on") == 2
