@@ -13,6 +13,7 @@ from tenderlake.sources.schemas import TENDER_LINE
 
 LATEST_TENDERS = 30
 LAST_OFFER_CLASS = 8
+AWARD_DATES = ("published_on", "awarded_on")
 TENDER_DETAILS = ("tender_title", "published_on", "opens_on", "estimated_amount", "tender_status")
 
 
@@ -61,18 +62,17 @@ def kpis(window: DemandWindow) -> DataFrame:
     return figures.fillna(0, "suppliers")
 
 
-def award_days(window: DemandWindow, lines: DataFrame, *keys: str) -> DataFrame:
+def award_days(awards: DataFrame, *keys: str) -> DataFrame:
     """Awards counted by `days` since publication; undated and backdated ones are left out."""
     days = F.datediff("awarded_on", "published_on")
-    awards = window.awards(lines, "awarded_on").where(days >= 0)
-    return awards.groupBy(*keys, days.alias("days")).count()
+    return awards.where(days >= 0).groupBy(*keys, days.alias("days")).count()
 
 
 def award_times(window: DemandWindow) -> DataFrame:
     """Per segment, the quartiles of the days from publication to award."""
     lines = window.stored_lines("published_on")
     quartiles = day_quantiles(
-        award_days(window, lines, "segment"),
+        award_days(window.all_awards(*AWARD_DATES), "segment"),
         ["segment"],
         {"p25_days": 0.25, "median_days": 0.5, "p75_days": 0.75},
     ).withColumnRenamed("count", "awards")
@@ -82,7 +82,7 @@ def award_times(window: DemandWindow) -> DataFrame:
 def monthly_activity(window: DemandWindow) -> DataFrame:
     """Per segment and month, the tenders published and the tenders awarded."""
     lines = window.stored_lines("published_on")
-    events = {"published": lines, "awarded": window.awards(lines, "awarded_on")}
+    events = {"published": lines, "awarded": window.all_awards("awarded_on")}
     dated = stack(
         rows.select(
             "segment",
@@ -117,7 +117,7 @@ def latest_tenders(window: DemandWindow, limit: int = LATEST_TENDERS) -> DataFra
 
 def offers_per_line(window: DemandWindow) -> DataFrame:
     """Per segment, the lines that drew one offer, two, and so on up to an open last class."""
-    per_line = window.offers(window.lines()).groupBy("segment", *TENDER_LINE).count()
+    per_line = window.all_offers().groupBy("segment", *TENDER_LINE).count()
     offers = F.least("count", F.lit(LAST_OFFER_CLASS)).cast("int").alias("offers")
     classes = per_line.groupBy("segment", offers).agg(F.count("*").alias("lines"))
     suffix = F.when(F.col("offers") == LAST_OFFER_CLASS, "+").otherwise("")

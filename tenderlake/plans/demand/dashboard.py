@@ -12,10 +12,10 @@ from tenderlake.operators.joins import stack
 from tenderlake.operators.quantiles import day_quantiles, nested_quantiles
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.plans.demand import activity, parties, prices
-from tenderlake.plans.demand.window import DemandWindow, shortest_window
+from tenderlake.plans.demand.window import DEFAULT_MONTHS, OF_LINE, DemandWindow, shortest_window
 from tenderlake.session import map_concurrently
 from tenderlake.sources.published import new_release
-from tenderlake.sources.schemas import AWARD_LINE, TENDER_LINE
+from tenderlake.sources.schemas import TENDER_LINE
 from tenderlake.sources.scratch import materialize
 from tenderlake.sources.warehouse import Warehouse
 
@@ -42,19 +42,24 @@ def build_dashboard(star: StarSchema, warehouse: Warehouse) -> DataFrame:
     star.keep(
         fact_tender_lines=[*TENDER_LINE, *_LINE_COLUMNS],
         fact_offer_lines=[*TENDER_LINE, "supplier_id", *PRICE],
-        fact_award_lines=[*AWARD_LINE, "supplier_id", "awarded_on", *PRICE, *AMOUNT],
+        fact_award_lines=[*TENDER_LINE, "supplier_id", "awarded_on", *PRICE, *AMOUNT],
         dim_products=["product_code", "description", "segment", "segment_name"],
         dim_institutions=["institution_id", "institution_name"],
         dim_suppliers=["supplier_id", "supplier_name", "supplier_size"],
     )
-    default_window = DemandWindow(star)
-    default_window.stored_lines(*_LINE_COLUMNS)
+    longest = DemandWindow(star, LONGEST_WINDOW)
+    longest.stored_lines(*_LINE_COLUMNS, "window_end", "estimated_price")
+    longest.keep(
+        offers=["published_on", "product_code", "window_end", "supplier_id", *PRICE],
+        awards=[*OF_LINE, "supplier_id", "awarded_on", "line_amount", *PRICE],
+    )
+    default_window = longest.shortened(DEFAULT_MONTHS)
 
     with new_release(star.spark, warehouse.folder(DASHBOARD_FOLDER)) as release:
 
         def store(name: str) -> DataFrame:
             if name == HEADLINE:
-                return release.write(name, headline(DemandWindow(star, LONGEST_WINDOW)))
+                return release.write(name, headline(longest))
             return release.write(name, PANELS[name](default_window))
 
         return map_concurrently(star.spark, store, [HEADLINE, *PANELS])[0]
@@ -62,10 +67,10 @@ def build_dashboard(star: StarSchema, warehouse: Warehouse) -> DataFrame:
 
 def headline(window: DemandWindow) -> DataFrame:
     """The headline figures of each segment for every window up to the given one."""
-    lines = window.stored_lines("published_on", "window_end", *PRICE)
-    priced_lines = lines.withColumn("since", shortest_window())
-    lines = priced_lines.drop(*PRICE)
-    offers = window.offers(lines, "supplier_id")
+    dates, since = ("published_on", "window_end"), shortest_window()
+    lines = window.stored_lines(*dates, "estimated_price").withColumn("since", since)
+    offers = window.all_offers(*dates, "supplier_id").withColumn("since", since)
+    awards = window.all_awards(*dates, "awarded_on", *AMOUNT).withColumn("since", since)
     grain = ["segment", "months"]
 
     def in_every_window(rows: DataFrame) -> DataFrame:
@@ -77,9 +82,7 @@ def headline(window: DemandWindow) -> DataFrame:
         offers.groupBy("segment", "since").agg(
             F.count("*").alias("offers"), F.count_distinct(*TENDER_LINE).alias("contested")
         ),
-        window.awards(lines, *AMOUNT)
-        .groupBy("segment", "since")
-        .agg(F.sum(reportable("line_amount")).alias("amount")),
+        awards.groupBy("segment", "since").agg(F.sum(reportable("line_amount")).alias("amount")),
     ]
     totals = (
         in_every_window(stack(additions))
@@ -91,11 +94,11 @@ def headline(window: DemandWindow) -> DataFrame:
             (F.sum("offers") / F.sum("contested")).alias("offers_per_line"),
         )
     )
-    ratios = prices.award_ratios(window, priced_lines).select("segment", "since", "ratio")
+    ratios = prices.award_ratios(window, *dates).select("segment", since.alias("since"), "ratio")
     ratio = nested_quantiles(
         materialize(ratios), ["segment"], "ratio", {"award_ratio": 0.5}, window.months
     ).withColumnRenamed("step", "months")
-    days = in_every_window(activity.award_days(window, lines, "segment", "since"))
+    days = in_every_window(activity.award_days(awards, "segment", "since"))
     pace = day_quantiles(days, grain, {"median_days": 0.5})
     return totals.join(ratio.drop("count"), grain, "left").join(pace.drop("count"), grain, "left")
 

@@ -7,7 +7,7 @@ from tenderlake.functions.money import AMOUNT, reportable
 from tenderlake.operators.joins import join_groups
 from tenderlake.operators.ordering import share_of_total, top_per_group
 from tenderlake.operators.quantiles import day_quantiles
-from tenderlake.plans.demand.activity import award_days
+from tenderlake.plans.demand.activity import AWARD_DATES, award_days
 from tenderlake.plans.demand.window import DemandWindow
 from tenderlake.sources.schemas import SUPPLIER_SIZES
 
@@ -23,7 +23,10 @@ def top_buyers(window: DemandWindow, limit: int = TOP_BUYERS) -> DataFrame:
     )
     counts = lines.groupBy(*buyer).agg(F.count_distinct("tender_no").alias("tenders"))
     order = [F.desc("tenders"), F.asc_nulls_last("institution_name")]
-    pace = day_quantiles(award_days(window, lines, *buyer), buyer, {"median_days": 0.5})
+    awards = window.all_awards("institution_id", *AWARD_DATES)
+    days = award_days(awards, "segment", "institution_id")
+    named = window.star.with_institution(days, "institution_name", how="inner")
+    pace = day_quantiles(named, buyer, {"median_days": 0.5})
     return join_groups(top_per_group(counts, ["segment"], order, limit), pace, buyer).select(
         "segment", "rank", "institution_name", "tenders", "median_days"
     )
@@ -69,5 +72,5 @@ def amount_by_size(window: DemandWindow) -> DataFrame:
 
 
 def _awards_of_listed_suppliers(window: DemandWindow, *columns: str) -> DataFrame:
-    awards = window.awards(window.lines(), "supplier_id", *AMOUNT)
+    awards = window.all_awards("supplier_id", *AMOUNT)
     return window.star.with_supplier(awards, *columns, how="inner")

@@ -21,24 +21,24 @@ LAST_RATIO_BIN = 19
 _EDGE_TOLERANCE = 1e-9
 
 
-def award_ratios(window: DemandWindow, lines: DataFrame) -> DataFrame:
+def award_ratios(window: DemandWindow, *columns: str) -> DataFrame:
     """The awards of priced window lines, with `ratio`: the awarded price over the estimate."""
-    return _with_ratio(window.awards(_estimates(lines), "offer_no", *PRICE))
+    return _with_ratio(window.all_awards("estimated_price", *PRICE, *columns))
 
 
 def award_ratio_lines(window: DemandWindow) -> DataFrame:
     """Every award that can be compared with its estimate: the rows behind the ratio panels."""
-    return award_ratios(window, window.lines(*PRICE)).select(
+    return award_ratios(window, "offer_no").select(
         "segment", *AWARD_LINE, "estimated_price", F.col("unit_price").alias("price"), "ratio"
     )
 
 
 def price_ratios(window: DemandWindow) -> DataFrame:
     """Per segment, the median ratio to the estimate of awarded and of offered prices."""
-    lines = window.stored_lines(*PRICE)
+    lines = window.stored_lines("estimated_price")
     ratios = {
-        "award_ratio": award_ratios(window, lines),
-        "offer_ratio": _with_ratio(window.offers(_estimates(lines), *PRICE)),
+        "award_ratio": award_ratios(window),
+        "offer_ratio": _with_ratio(window.all_offers("estimated_price", *PRICE)),
     }
     medians = _medians_side_by_side(ratios, ["segment"], F.col("ratio"))
     return (
@@ -53,7 +53,7 @@ def price_ratio_histogram(window: DemandWindow) -> DataFrame:
     """Per segment, awards by their change against the estimate, in steps of ten percent."""
     tenths = F.floor(F.least(10 * F.col("ratio") + _EDGE_TOLERANCE, F.lit(LAST_RATIO_BIN)))
     return (
-        award_ratios(window, window.lines(*PRICE))
+        award_ratios(window)
         .groupBy("segment", (10 * tenths - 100).cast("int").alias("from_percent"))
         .agg(F.count("*").alias("awards"))
     )
@@ -72,12 +72,12 @@ def product_prices(window: DemandWindow, limit: int = TOP_PRODUCTS) -> DataFrame
     leaders = materialize(
         top_per_group(counts, ["segment"], [F.desc("tenders"), "product_code"], limit)
     )
-    chosen = lines.join(leaders, product, "semi")
-    prices = {
-        "estimated": chosen,
-        "offered": window.offers(chosen.drop(*PRICE), *PRICE),
-        "awarded": window.awards(chosen.drop(*PRICE), *PRICE),
+    priced = {
+        "estimated": lines,
+        "offered": window.all_offers("product_code", *PRICE),
+        "awarded": window.all_awards("product_code", *PRICE),
     }
+    prices = {kind: rows.join(leaders, product, "semi") for kind, rows in priced.items()}
     return (
         window.star.with_product(leaders, "description")
         .join(_medians_side_by_side(prices, product, comparable_price()), product, "left")
@@ -95,16 +95,11 @@ def product_prices(window: DemandWindow, limit: int = TOP_PRODUCTS) -> DataFrame
 
 def winner_price_rank(window: DemandWindow) -> DataFrame:
     """Per segment, how often the winner was the cheapest offer, the second, the third or dearer."""
-    offers = window.offers(window.lines(), "supplier_id", *PRICE)
+    offers = window.all_offers("supplier_id", *PRICE)
     awards = window.star.award_lines(*TENDER_LINE, "supplier_id")
     return winner_price_ranks(offers, awards, "segment")
 
 
-def _estimates(lines: DataFrame) -> DataFrame:
-    priced = lines.withColumn("estimated_price", comparable_price()).drop(*PRICE)
-    return priced.where(F.col("estimated_price").isNotNull())
-
-
 def _with_ratio(rows: DataFrame) -> DataFrame:
     compared = rows.withColumn("ratio", comparable_price() / F.col("estimated_price"))
     return compared.where(F.col("ratio").isNotNull())

@@ -1,6 +1,6 @@
 """The scope of every demand figure: recently published tender lines with their segment."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.calendar import months_before
+from tenderlake.functions.money import PRICE, comparable_price
 from tenderlake.operators.joins import lookup
 from tenderlake.plans.curated.star import StarSchema
+from tenderlake.session import map_concurrently
 from tenderlake.sources.schemas import TENDER_LINE
 from tenderlake.sources.scratch import materialize
 
 DEFAULT_MONTHS = 12
+# The columns that an offer or award takes from its window line.
+OF_LINE = ("published_on", "window_end", "institution_id", "product_code", "estimated_price")
 
 
 class DemandWindow:
@@ -27,17 +31,17 @@ class DemandWindow:
         self.star = star
         self.months = months
         self.segment = segment
-        self._stored: DataFrame | None = None
+        self._stored: dict[str, DataFrame] = {}
 
     def lines(self, *columns: str) -> DataFrame:
         """The window lines: their key, `segment` and further columns."""
-        lines = self._stored if self._is_stored(columns) else self._select(columns)
+        lines = self._stored["lines"] if self._has("lines", columns) else self._select(columns)
         return lines.select(*TENDER_LINE, "segment", *columns)
 
     def stored_lines(self, *columns: str) -> DataFrame:
         """As `lines`, for use more than once. Later panels share them if the columns suffice."""
-        if not self._is_stored(columns):
-            self._stored = materialize(self.lines(*columns))
+        if not self._has("lines", columns):
+            self._stored["lines"] = materialize(self.lines(*columns))
         return self.lines(*columns)
 
     def offers(self, lines: DataFrame, *columns: str) -> DataFrame:
@@ -48,6 +52,27 @@ class DemandWindow:
         """The awards, of any date, of some window lines, with the columns of those lines."""
         return lookup(self._recent.award_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
 
+    def all_offers(self, *columns: str) -> DataFrame:
+        """The `offers` on all window lines, with columns of their own and of `OF_LINE`."""
+        return self._on_all_lines("offers", self.offers, columns)
+
+    def all_awards(self, *columns: str) -> DataFrame:
+        """The `awards` of all window lines, with columns of their own and of `OF_LINE`."""
+        return self._on_all_lines("awards", self.awards, columns)
+
+    def keep(self, offers: Sequence[str], awards: Sequence[str]) -> None:
+        """Join these columns of all offers and awards to their lines once, for many panels."""
+        joined = {"offers": self.all_offers(*offers), "awards": self.all_awards(*awards)}
+        stored = map_concurrently(self.star.spark, materialize, joined.values())
+        self._stored.update(zip(joined, stored, strict=True))
+
+    def shortened(self, months: int) -> "DemandWindow":
+        """A window of fewer months that reads what this one has stored with `published_on`."""
+        shorter = DemandWindow(self.star, months, self.segment)
+        inside = F.col("published_on") >= F.add_months(self._last_day(), -months)
+        shorter._stored = {name: rows.where(inside) for name, rows in self._stored.items()}
+        return shorter
+
     @cached_property
     def _end(self) -> date | None:
         return self.star.newest_publication()
@@ -56,23 +81,34 @@ class DemandWindow:
     def _recent(self) -> StarSchema:
         return self.star.since(months_before(self._end or date.min, self.months))
 
-    def _is_stored(self, columns: Sequence[str]) -> bool:
-        return self._stored is not None and set(columns) <= set(self._stored.columns)
+    def _last_day(self) -> Column:
+        # As a literal, the window's start reaches the scan.
+        return F.lit(self._end and self._end.isoformat()).cast("date")
+
+    def _has(self, name: str, columns: Sequence[str]) -> bool:
+        return name in self._stored and set(columns) <= set(self._stored[name].columns)
+
+    def _on_all_lines(self, name: str, join: Callable, columns: Sequence[str]) -> DataFrame:
+        if self._has(name, columns):
+            return self._stored[name].select(*TENDER_LINE, "segment", *columns)
+        lines = self.lines(*(column for column in columns if column in OF_LINE))
+        return join(lines, *(column for column in columns if column not in OF_LINE))
 
     def _select(self, columns: Sequence[str]) -> DataFrame:
-        own = [name for name in columns if name not in ("segment_name", "window_end")]
+        sources = {"segment_name": (), "window_end": (), "estimated_price": PRICE}
+        own = [source for name in columns for source in sources.get(name, [name])]
         own = [*TENDER_LINE, "published_on", "product_code", *own]
         self.star.keep(
             fact_tender_lines=own, dim_products=["product_code", "segment", "segment_name"]
         )
-        lines = self._recent.tender_lines(*own)
-        # As a literal, the window's start reaches the scan.
-        end = F.lit(self._end and self._end.isoformat()).cast("date")
+        lines, end = self._recent.tender_lines(*own), self._last_day()
         recent = lines.where(F.col("published_on") >= F.add_months(end, -self.months))
         lines = self.star.with_product(recent, "segment", "segment_name")
         lines = lines.where(F.col("segment_name").isNotNull())
         if self.segment is not None:
             lines = lines.where(F.col("segment") == self.segment)
+        if "estimated_price" in columns:
+            lines = lines.withColumn("estimated_price", comparable_price())
         return lines.withColumn("window_end", end)
 
 

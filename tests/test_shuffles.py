@@ -58,3 +58,8 @@ def test_offers_of_ordinary_products_are_shuffled_in_one_copy(shuffles_of):
 
 def test_offers_move_only_to_their_line_and_their_day_for_the_features(shuffles_of):
     assert shuffles_of("training_set")("offer_no", "line_no", "offered_on") == 2
+
+
+def test_the_demand_panels_share_one_join_of_the_awards(shuffles_of):
+    shuffles = shuffles_of("demand_dashboard_build")
+    assert shuffles("tender_no", "line_no", "awarded_on") == 1
