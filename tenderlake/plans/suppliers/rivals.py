@@ -1,17 +1,19 @@
 """Whom each supplier competes against.
 
-On an ordinary line the bidders are paired, and the pairs are summed before the shuffle. The bidders
-of a crowded line never are. Suppliers that bid on the same crowded lines form a circle, whose
-members differ only by their ids there, so a few of each circle are enough to find the top rivals
-and the circles' sizes give the number of all rivals. Both ways are exact.
+On an ordinary line the bidders are paired. One shuffle brings a supplier's pairs together to be
+summed, counted and ranked; only those of a very busy supplier are summed apart first. The bidders
+of a crowded line are never paired. Suppliers that bid on the same crowded lines form a circle,
+whose members differ only by their ids there, so a few of each circle are enough to find the top
+rivals and the circles' sizes give the number of all rivals. All ways are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators.hot_groups import split_hot
-from tenderlake.operators.joins import lookup, mark, stack
-from tenderlake.operators.ordering import top_per_group
+from tenderlake.operators.hot_groups import max_group_rows, split_hot
+from tenderlake.operators.joins import lookup, stack
+from tenderlake.operators.ordering import top_per_group, whole
+from tenderlake.operators.peers import mark_members
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.sources.schemas import TENDER_LINE
 from tenderlake.sources.scratch import materialize
@@ -26,35 +28,55 @@ _COUNTS = ("shared_lines", "resolved_lines", "won_lines", "rival_won_lines")
 def top_rivals(star: StarSchema, limit: int = LISTED_RIVALS) -> DataFrame:
     """Each supplier's first rivals by the lines both bid on, with who won them."""
     star.keep(fact_award_lines=_BID)
-    awards, bids = star.award_lines(*_BID), star.offer_lines(*_BID).dropna().distinct()
-    bids = materialize(mark(mark(bids, awards, _BID, "won"), awards, TENDER_LINE, "resolved"))
+    awards, bids = star.award_lines(*_BID), star.offer_lines(*_BID).dropna()
+    marked = mark_members(bids, awards, TENDER_LINE, "won", "resolved")
+    # With the hash that the lookup has shuffled by, repeated bids are dropped where they lie.
+    bids = materialize(marked.withColumn("hash", F.xxhash64(*TENDER_LINE)).distinct().drop("hash"))
     ordinary, crowded = split_hot(bids, TENDER_LINE, MAX_PAIRED_BIDDERS)
+    bidders = F.collect_list(F.struct("supplier_id", "won")).alias("bidders")
+    lines = ordinary.groupBy(*TENDER_LINE, "resolved").agg(bidders).drop(*TENDER_LINE)
+    seats = materialize(lines).withColumn("own", F.explode("bidders")).select("*", "own.*")
+    seats = lookup(seats.drop("own"), _busy_suppliers(seats, crowded), ["supplier_id"])
+
+    busy = _meetings(seats.where("busy"))
     if crowded is None:
-        pairs = materialize(_summed(_meetings(ordinary)))
+        pairs = materialize(_summed(busy))
         rivals = pairs.groupBy("supplier_id").agg(F.count("*").alias("rivals"))
     else:
-        pairs, rivals = _with_crowds(_meetings(ordinary), crowded, limit)
+        pairs, rivals = _with_crowds(busy, crowded, limit)
+    order = [F.desc("shared_lines"), "rival_id"]
+    of_busy = top_per_group(pairs, ["supplier_id"], order, limit).join(rivals, "supplier_id")
 
-    first = top_per_group(pairs, ["supplier_id"], [F.desc("shared_lines"), "rival_id"], limit)
+    own = Window.partitionBy("supplier_id").orderBy(*order)
+    ranked = _summed(_meetings(seats.where("busy IS NULL")).repartition("supplier_id")).withColumns(
+        {"rank": F.row_number().over(own), "rivals": F.count("*").over(whole(own))}
+    )
+    first = stack([of_busy, ranked.where(F.col("rank") <= limit)])
     names = star.table("dim_suppliers", "supplier_id", "supplier_name")
     named = lookup(first, names.toDF("rival_id", "rival_name"), ["rival_id"])
-    columns = ["supplier_id", "rank", "rival_id", "rival_name", *_COUNTS, "rivals"]
-    return named.join(rivals, "supplier_id").select(*columns)
+    return named.select("supplier_id", "rank", "rival_id", "rival_name", *_COUNTS, "rivals")
 
 
-def _meetings(bids: DataFrame) -> DataFrame:
-    """One row for each line and ordered pair of its bidders."""
-    bidders = F.collect_list(F.struct("supplier_id", "won")).alias("bidders")
-    lines = bids.groupBy(*TENDER_LINE, "resolved").agg(bidders)
-    met = lines.withColumn("own", F.explode("bidders")).withColumn("rival", F.explode("bidders"))
-    flags = (F.col(flag).cast("long") for flag in ("resolved", "own.won", "rival.won"))
-    rows = met.select("own.supplier_id", "rival.supplier_id", F.lit(1), *flags)
-    return rows.toDF(*_PAIR, *_COUNTS)
+def _busy_suppliers(seats: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The suppliers that have more meetings than one task should get, or bid on a crowded line."""
+    met = seats.groupBy("supplier_id").agg(F.sum(F.size("bidders")).alias("meetings"))
+    busy = met.where(F.col("meetings") > max_group_rows(seats.sparkSession)).select("supplier_id")
+    if crowded is not None:
+        busy = busy.union(crowded.select("supplier_id")).distinct()
+    return materialize(busy.withColumn("busy", F.lit(True)))
+
+
+def _meetings(seats: DataFrame) -> DataFrame:
+    """One row for each bid and other bidder on its line, with a bit for each of the counts."""
+    met = seats.withColumn("rival", F.explode("bidders")).where("supplier_id <> rival.supplier_id")
+    bits = F.expr("1 + 2 * int(resolved) + 4 * int(won) + 8 * int(rival.won)")
+    return met.select("supplier_id", "rival.supplier_id", bits).toDF(*_PAIR, "bits")
 
 
 def _summed(meetings: DataFrame) -> DataFrame:
     others = meetings.where(F.col("supplier_id") != F.col("rival_id")).fillna(0)
-    return others.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    counts = (F.sum(F.bit_get("bits", F.lit(at))).alias(name) for at, name in enumerate(_COUNTS))
+    return others.groupBy(*_PAIR).agg(*counts)
 
 
 def _with_crowds(

@@ -60,6 +60,12 @@ def test_offers_move_only_to_their_line_and_their_day_for_the_features(shuffles_
     assert shuffles_of("training_set")("offer_no", "line_no", "offered_on") == 2
 
 
+def test_bids_learn_their_outcome_in_one_shuffle_and_are_paired_as_bits(shuffles_of):
+    shuffles = shuffles_of("supplier_rivals")
+    assert shuffles("tender_no", "supplier_id", "won") == 0
+    assert shuffles("supplier_id", "rival_id", "bits") == 1
+
+
 def test_the_demand_panels_share_one_join_of_the_awards(shuffles_of):
     shuffles = shuffles_of("demand_dashboard_build")
     assert shuffles("tender_no", "line_no", "awarded_on") == 1
