@@ -7,14 +7,20 @@ from tenderlake.functions.calendar import DECISION_DAYS
 from tenderlake.functions.money import AMOUNT, reportable
 from tenderlake.operators.joins import join_groups, mark, stack
 from tenderlake.operators.quantiles import day_quantiles, quantiles
-from tenderlake.plans.curated.star import COLUMNS, FACTS, StarSchema
+from tenderlake.plans.curated.star import COLUMNS, FACTS, PLAIN_OFFER_COLUMNS, StarSchema
 from tenderlake.sources.schemas import AWARD_LINE, TENDER_LINE
 
 
 def null_profile(star: StarSchema) -> DataFrame:
-    """Every column of the six tables with its type and its nulls, in one pass per table."""
+    """Every column of the six tables with its type and its nulls."""
     star.keep(**{name: COLUMNS[name] for name in FACTS})
-    return stack(_table_nulls(name, star.table(name)) for name in COLUMNS)
+    # Counted apart, the offers' plain columns need not go through the shuffle that compares offers.
+    compared = [name for name in COLUMNS["fact_offer_lines"] if name not in PLAIN_OFFER_COLUMNS]
+    passes = {name: [columns] for name, columns in COLUMNS.items()}
+    passes["fact_offer_lines"] = [PLAIN_OFFER_COLUMNS, compared]
+    return stack(
+        _table_nulls(name, star.table(name, *some)) for name in passes for some in passes[name]
+    )
 
 
 def currency_rules(star: StarSchema) -> DataFrame:
@@ -111,7 +117,7 @@ def _table_nulls(name: str, table: DataFrame) -> DataFrame:
         F.struct(
             F.lit(column).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.lit(len(table.columns)).alias("column_count"),
+            F.lit(len(COLUMNS[name])).alias("column_count"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(column)).alias("null_count"),
         )

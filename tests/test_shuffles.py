@@ -51,6 +51,10 @@ def test_offers_meet_their_rivals_and_their_budget_in_one_shuffle(shuffles_of):
     assert (shuffles(*offers), shuffles(*offers, "published_month")) == (2, 1)
 
 
+def test_nulls_of_plain_offer_columns_are_counted_without_a_shuffle(shuffles_of):
+    assert shuffles_of("curated_null_profile")("line_no", "offer_type") == 0
+
+
 def test_offers_of_ordinary_products_are_shuffled_in_one_copy(shuffles_of):
     shuffles = shuffles_of("market_report_build")
     assert shuffles("product_code", "tender_no", "supplier_id", "gid") == 0
