@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import stack
+from tenderlake.operators.joins import lookup, stack
 from tenderlake.plans.curated import facts
 from tenderlake.plans.curated.changes import changed_rows, touched_months, with_changes
 from tenderlake.plans.curated.star import COLUMNS, MONTH, with_month
@@ -53,7 +53,7 @@ def merge_period(table: PartitionedTable, staging: Staging, period: str) -> Data
     tenders = memory.publish(_OPEN_TENDERS, named.union(earlier).distinct() if earlier else named)
 
     def of_these_tenders(rows: DataFrame) -> DataFrame:
-        return rows.join(tenders, "tender_no", "semi").select(*rows.columns)
+        return lookup(rows, tenders, ["tender_no"], "semi").select(*rows.columns)
 
     def versions(name: str) -> DataFrame:
         return of_these_tenders(staging(name).where(F.col("period") <= period))

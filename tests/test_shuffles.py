@@ -45,6 +45,12 @@ def test_lookups_on_the_same_keys_shuffle_the_rows_once_and_no_hash(strained_spa
     assert [columns for columns in shuffles if "own" in columns] == [{"key", "own"}]
 
 
+def test_a_merge_joins_lines_and_headers_without_a_shuffle_of_its_own(shuffles_of):
+    shuffles = shuffles_of("merge_tender_lines")
+    typed_lines = ("lot_no", "line_amount")
+    assert shuffles(*typed_lines) == shuffles(*typed_lines, "tender_title") > 0
+
+
 def test_offers_meet_their_rivals_and_their_budget_in_one_shuffle(shuffles_of):
     shuffles = shuffles_of("curated_rebuild")
     offers = ("offer_no", "line_no", "offer_type")
