@@ -9,7 +9,7 @@ from tenderlake.functions.money import AMOUNT, PRICE, reportable
 from tenderlake.functions.text import matching_terms
 from tenderlake.operators.joins import lookup, mark, merge_groups
 from tenderlake.operators.ordering import top_per_group
-from tenderlake.operators.peers import with_group_median
+from tenderlake.operators.peers import mark_members, with_group_median
 from tenderlake.operators.quantiles import quantiles
 from tenderlake.plans.curated.star import StarSchema
 from tenderlake.session import run_concurrently
@@ -118,10 +118,10 @@ def _volume() -> list[Column]:
 def _compared_bids(star: StarSchema) -> DataFrame:
     """Each bid against all rows of its line, anonymous and own ones included, and its outcome."""
     bids = star.offer_lines(*_BID, *PRICE).select(*_BID, reportable("unit_price").alias("price"))
-    compared = with_group_median(bids, TENDER_LINE, "price").dropna(subset=list(_BID))
-    awards = star.award_lines(*_BID)
+    compared = with_group_median(bids, TENDER_LINE, "price", keyless=False)
+    marked = mark_members(compared, star.award_lines(*_BID), TENDER_LINE, "won", "resolved")
     comparable = (F.col("group_rows") >= 2) & (F.col("group_median") > 0)
-    return mark(mark(compared, awards, TENDER_LINE, "resolved"), awards, _BID, "won").select(
+    return marked.dropna(subset="supplier_id").select(
         "supplier_id",
         "resolved",
         "won",
