@@ -2,10 +2,10 @@
 
 A file arrives in pieces, one row each, and every piece has its own header. Spark's CSV source wants
 one layout per read and cannot tell long records from short ones, so the pieces are cut up with
-regular expressions where they lie, without a shuffle. Python only matches names, once per piece.
+regular expressions where they lie, without a shuffle. Python only matches names, once per piece,
+and does so without pandas and Arrow, whose libraries would be most of each worker's memory.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -90,21 +90,18 @@ def staged_rows(records: DataFrame, target: str) -> DataFrame:
     return rows.select(*_FIELDS[: len(columns)], "period").toDF(*columns, "period")
 
 
-@F.pandas_udf(StringType())
-def _target_of(file_names: pd.Series) -> pd.Series:
-    return file_names.map(lambda name: _TARGETS.get(fold_name(name)))
+@F.udf(StringType(), useArrow=False)
+def _target_of(file_name: str) -> str | None:
+    return _TARGETS.get(fold_name(file_name))
 
 
-@F.pandas_udf(_LAYOUT)
-def _layout(targets: pd.Series, headers: pd.Series) -> pd.DataFrame:
+@F.udf(_LAYOUT, useArrow=False)
+def _layout(target: str, header: list[str | None]) -> tuple[list[int], list[str]]:
     """The last place of each declared column in a header, or -1, and the columns that it lacks."""
-    layouts = []
-    for target, header in zip(targets, headers, strict=True):
-        found = {fold_name(name or ""): place for place, name in enumerate(header)}
-        places = {column: found.get(name, -1) for column, name in _HEADERS[target].items()}
-        missing = [f"{target}.{column}" for column, place in places.items() if place < 0]
-        layouts.append((list(places.values()), missing))
-    return pd.DataFrame(layouts, columns=_LAYOUT.names)
+    found = {fold_name(name or ""): place for place, name in enumerate(header)}
+    places = {column: found.get(name, -1) for column, name in _HEADERS[target].items()}
+    missing = [f"{target}.{column}" for column, place in places.items() if place < 0]
+    return list(places.values()), missing
 
 
 def _split(record: Column) -> Column:

@@ -84,3 +84,9 @@ def test_bids_learn_their_outcome_in_one_shuffle_and_are_paired_as_bits(shuffles
 def test_the_demand_panels_share_one_join_of_the_awards(shuffles_of):
     shuffles = shuffles_of("demand_dashboard_build")
     assert shuffles("tender_no", "line_no", "awarded_on") == 1
+
+
+def test_downloads_are_checked_without_arrow_workers(spark, dirty_dir, capsys):
+    entry_points()["ingest_notices"](spark, dirty_dir).explain()
+    plan = capsys.readouterr().out
+    assert "_layout" in plan and "Arrow" not in plan
