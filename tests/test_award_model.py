@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.operators.ensembles import Boosting, Forest
 from tenderlake.plans.awards import comparison, evaluation, queries, scoring, splits, tuning
 from tenderlake.plans.awards.encoding import Encoder
-from tenderlake.plans.awards.features import NUMBERS
+from tenderlake.plans.awards.features import CATEGORIES, NUMBERS
 from tenderlake.plans.awards.models import AwardModel, TrainingData
 from tenderlake.sources.published import current_release
 from tenderlake.sources.scratch import materialize, small_frame
@@ -110,6 +110,19 @@ def test_unseen_categories_and_valueless_features_are_encoded(spark):
     assert inputs == [0, 0, 0, 1, 1.5, *[0] * len(blanks)]
 
 
+@pytest.mark.parametrize("count", [0, 1, 6, 31])
+def test_a_bin_is_found_without_testing_every_cut(spark, count):
+    cuts = [float(cut) for cut in range(count)]
+    encoder = Encoder(
+        dict.fromkeys(CATEGORIES, ["a"]), dict.fromkeys(NUMBERS, 2.5), dict.fromkeys(NUMBERS, cuts)
+    )
+    values = [-np.inf, -0.0, np.inf, np.nan, *(half / 2 for half in range(-1, 64))]
+    offers = [("F", "1", None, True, "a", "b", *[value] * 8) for value in [None, *values]]
+    found = small_frame(spark, offers, LABELLED).select(encoder.bins()).collect()
+    assert found == [([0, -1, *[place] * 8],) for place in np.searchsorted(cuts, [2.5, *values])]
+    assert "filter" not in str(encoder.bins())
+
+
 def test_a_single_class_can_be_learned(split):
     model = TrainingData.of(split.where("NOT won")).fit(Forest(trees=3))
     assert model.score(split).select("probability").distinct().collect() == [(0.0,)]
