@@ -59,7 +59,7 @@ def chronological_split(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """The labelled offers in time order: the oldest 80 percent train, the newest test."""
-    return _split(spark, data_dir, today).drop("block")
+    return splits.split_by_time(_labelled(spark, data_dir, today)).drop("block")
 
 
 def split_class_balance(
@@ -299,7 +299,7 @@ def _labelled(spark: SparkSession, data_dir: str, today: date, *attributes: str)
 
 
 def _split(spark: SparkSession, data_dir: str, today: date, *attributes: str) -> DataFrame:
-    return splits.split_by_time(_labelled(spark, data_dir, today, *attributes))
+    return splits.split_by_time(_labelled(spark, data_dir, today, *attributes), with_position=False)
 
 
 def _baseline_curve(spark: SparkSession, data_dir: str, today: date) -> DataFrame:

@@ -1,34 +1,52 @@
 """Splitting labelled offers by time, so that a model is always tested on its future."""
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left
+from collections.abc import Collection
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.ordering import number_rows
 from tenderlake.sources.schemas import OFFER_LINE
+from tenderlake.sources.scratch import materialize
 
 TRAIN_PERCENT = 80
 FOLDS = 5
+# Undated offers come after all others.
+_LAST_DAY = 2**31 - 1
 
 
-def split_by_time(labelled: DataFrame) -> DataFrame:
+def split_by_time(labelled: DataFrame, with_position: bool = True) -> DataFrame:
     """Add each row's `position` in time, its `split` and, for train rows, its validation `block`.
 
     The train rows are cut into blocks 0 to `FOLDS`, block 0 taking the remainder. Fold k fits on
     the blocks before k and checks on block k. With too few rows for that, `block` is null.
+
+    Only `position` takes a sort of all rows. Without it each row, one per offer line, stays where
+    it is and is compared with the last row of every block.
     """
-    ordered = number_rows(labelled, [], [F.asc_nulls_last("offered_on"), *OFFER_LINE])
-    is_train = F.col("position") <= F.col("train_rows")
-    blocks_after = F.expr(f"(train_rows - position) DIV (train_rows DIV {FOLDS + 1})")
-    in_a_block = is_train & (F.col("train_rows") > FOLDS)
-    block = F.when(in_a_block, F.greatest(FOLDS - blocks_after, F.lit(0)))
-    return ordered.withColumn("train_rows", F.expr(f"group_rows * {TRAIN_PERCENT} DIV 100")).select(
-        *labelled.columns,
-        "position",
+    rows = in_time_order(labelled) if with_position else materialize(labelled)
+    train_rows = rows.count() * TRAIN_PERCENT // 100
+    ends = [train_rows - later * (train_rows // (FOLDS + 1)) for later in range(FOLDS + 1)]
+    if with_position:
+        beyond = {end: F.col("position") > end for end in ends}
+    else:
+        beyond = _beyond(rows, ends) if train_rows else {0: F.lit(True)}
+    is_train = ~beyond[train_rows]
+    blocks_before = sum(beyond[end].cast("long") for end in ends[1:])
+    return rows.select(
+        "*",
         F.when(is_train, "train").otherwise("test").alias("split"),
-        block.alias("block"),
+        F.when(is_train & F.lit(train_rows > FOLDS), blocks_before).alias("block"),
     )
 
 
+def in_time_order(offers: DataFrame) -> DataFrame:
+    """Add each row's `position` in time, from 1."""
+    return number_rows(offers, [], [F.asc_nulls_last("offered_on"), *OFFER_LINE]).drop("group_rows")
+
+
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two parts of a split."""
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
@@ -70,3 +88,25 @@ def fold_summary(split: DataFrame) -> DataFrame:
         F.min(F.when(checks, F.col("first"))).alias("check_from"),
         F.max(F.when(checks, F.col("last"))).alias("check_until"),
     )
+
+
+def _beyond(offers: DataFrame, positions: Collection[int]) -> dict[int, Column]:
+    """For some positions in time among stored offers, whether a row comes later.
+
+    The sizes of the days tell on which ones the positions lie, and only those days are numbered.
+    """
+    day = F.coalesce(F.unix_date("offered_on"), F.lit(_LAST_DAY)).alias("day")
+    days, sizes = zip(*sorted(offers.groupBy(day).count().collect()), strict=True)
+    through = list(accumulate(sizes))
+    found = {position: bisect_left(through, position) for position in positions}
+    chosen = sorted(set(found.values()))
+    numbered = dict(zip(chosen, accumulate(sizes[at] for at in chosen), strict=True))
+    places = {position - through[at] + numbered[at]: position for position, at in found.items()}
+
+    keys = offers.select(day, *OFFER_LINE).where(F.col("day").isin([days[at] for at in chosen]))
+    marks = number_rows(keys, [], keys.columns).where(F.col("position").isin(list(places)))
+    own = F.struct(day, *OFFER_LINE)
+    return {
+        places[row.position]: own > F.struct(*(F.lit(row[key]).alias(key) for key in keys.columns))
+        for row in marks.collect()
+    }

@@ -144,6 +144,20 @@ def test_folds_need_six_train_rows(spark, blocks):
     assert [row.block for row in split.orderBy("position").collect()] == blocks
 
 
+@pytest.mark.parametrize("size, days", [(0, 1), (1, 1), (7, 3), (50, 1), (50, 3), (101, 20)])
+def test_the_split_is_the_same_without_positions(strained_spark, size, days):
+    dates = [None, *(date(2026, 1, day) for day in range(1, days))]
+    offers = [
+        (f"F{n // 2}", "1" if n % 2 else None, dates[n % days], True, *[None] * 10)
+        for n in range(size)
+    ]
+    rows = small_frame(strained_spark, offers, LABELLED)
+    assert_same_rows(
+        splits.split_by_time(rows, with_position=False).collect(),
+        splits.split_by_time(rows).drop("position").collect(),
+    )
+
+
 def test_the_area_under_the_curve_counts_ties_half(strained_spark):
     draw = np.random.default_rng(1)
     won, scores = (draw.random(300) < 0.3).tolist(), (draw.integers(0, 20, 300) / 20).tolist()

@@ -70,6 +70,10 @@ def test_offers_move_only_to_their_line_and_their_day_for_the_features(shuffles_
     assert shuffles_of("training_set")("offer_no", "line_no", "offered_on") == 2
 
 
+def test_features_are_split_by_time_without_being_shuffled(shuffles_of):
+    assert shuffles_of("feature_encoding")("offer_no", "prior_success_rate") == 0
+
+
 def test_bids_are_compared_and_given_their_outcome_in_one_shuffle(shuffles_of):
     shuffles = shuffles_of("supplier_features")
     assert (shuffles("supplier_id", "price"), shuffles("group_median")) == (1, 0)
