@@ -251,6 +251,26 @@ def test_trials_are_thinned_but_the_refit_uses_every_train_row(spark, split, spa
     assert refit == [splits.train_and_test(split)[0].count()] and max(trials) < 50 < refit[0]
 
 
+def test_trials_learn_from_whole_folds_by_default(spark, tmp_path, monkeypatch):
+    sizes, grow_all = [], tuning.grow_all
+
+    def watch(rows, sets, fits):
+        sizes.extend(census.rows for census in sets.values())
+        return grow_all(rows, sets, fits)
+
+    monkeypatch.setattr(tuning, "grow_all", watch)
+    train = spark.range(210_100).selectExpr(
+        "string(id) offer_no",
+        "'1' line_no",
+        "id % 2 = 0 won",
+        "id DIV 210000 block",
+        *(f"'any' {name}" for name in CATEGORIES),
+        *(f"double(id % 2) {name}" for name in NUMBERS),
+    )
+    (trial,) = tuning.Validation(train, Warehouse(spark, str(tmp_path))).rank([Boosting(rounds=1)])
+    assert sizes == [210_000] and trial.fold_aucs[0] == 1
+
+
 def test_search_and_comparison(spark, split, spaces, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     results = tuning.search(split, spaces, warehouse)
