@@ -298,3 +298,9 @@ def test_search_and_comparison(spark, split, spaces, tmp_path):
     release = current_release(spark, warehouse.folder(comparison.COMPARISON_FOLDER))
     assert release.read("class_reports").count() == 4
     assert {row.model for row in release.read("curves").collect()} == set(models)
+
+
+def test_numbers_are_binned_by_the_batch_in_the_step_that_scores_them(split, capsys):
+    TrainingData.of(split).fit(Forest(trees=2)).score(split).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
