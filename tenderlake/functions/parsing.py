@@ -12,6 +12,7 @@ _DAY_FIRST = r"^ *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z"
 _NUMBER_CHARACTERS = r"^[-+.0-9eE ]++\z"
 _UP_TO_16_SIGNIFICANT_DIGITS = r"^ *+0*\d{1,16} *+\z"
 _STARTS_WITH_16_DIGITS = r"^ *+\d{16}"
+_EXACTLY_16_DIGITS = r"^ *+\d{16} *+\z"
 _INFINITY = float("inf")
 
 
@@ -48,3 +49,9 @@ def catalogue_code(text: Column | str) -> Column:
 def product_key(text: Column | str) -> Column:
     """The product that a line refers to: its whole code as a number, if that fits 16 digits."""
     return F.when(F.rlike(text, F.lit(_UP_TO_16_SIGNIFICANT_DIGITS)), F.trim(text)).cast("bigint")
+
+
+def own_segment(text: Column | str) -> Column:
+    """The segment of a code that refers to the very product that it introduces."""
+    digits = F.substring(F.trim(text), 1, 2)
+    return F.when(F.rlike(text, F.lit(_EXACTLY_16_DIGITS)), digits).cast("int")

@@ -3,11 +3,25 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def key_hash(keys: Sequence[str], near: bool = False) -> Column:
+    """The hash that rows are shuffled by. With `near` it ignores the last byte of the last key.
+
+    Lines 10 to 19 of a tender then travel together. Such neighbours repeat much of each other and
+    compress well, however many partitions there are. A byte bounds how many keys can be neighbours.
+    """
+    if not near:
+        return F.xxhash64(*keys)
+    last = F.col(keys[-1]).cast("string").cast("binary")
+    return F.xxhash64(*keys[:-1], F.substring(last, 1, F.length(last) - 1))
+
+
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", near: bool = False
+) -> DataFrame:
     """Join rows to a table of unknown size on keys that may be hot in `rows`.
 
     Adaptive execution broadcasts `other` if it measures small. Otherwise it splits hot partitions,
@@ -15,19 +29,23 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     keys does not. Adding the keys' hash to the join gives both sides a shuffle of their own, and a
     cheap sort prefix. The hash is no column, so it is not shuffled, and lookups that follow each
     other on the same keys share one shuffle of the rows. The keys must have the same types on both
-    sides.
+    sides. `near` is that of `key_hash`, for an `other` that is unique by the keys.
     """
     theirs = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key) == F.col(name) for key, name in theirs.items()]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    if near:
+        # Spark shuffles by every equality of a join, so the last key is matched as a range.
+        last = F.col(theirs[keys[-1]])
+        same_keys[-1] = F.col(keys[-1]).between(last, last)
+    same_hash = key_hash(keys, near) == key_hash(list(theirs.values()), near)
     left = rows.select(*keys, *(name for name in rows.columns if name not in keys))
     joined = left.join(other.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
     return joined.drop(*theirs.values())
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gathered(rows: DataFrame, keys: Sequence[str], near: bool = False) -> DataFrame:
     """Rows of groups that are not hot, shuffled once for all windows and lookups by their keys."""
-    return rows.repartition(F.xxhash64(*keys), *keys)
+    return rows.repartition(key_hash(keys, near), *(keys[:-1] if near else keys))
 
 
 def mark(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -4,10 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.parsing import product_key
+from tenderlake.functions.parsing import own_segment, product_key
 from tenderlake.operators.joins import lookup, stack
 from tenderlake.operators.peers import without_key
 from tenderlake.plans.curated import dimensions, facts
@@ -119,6 +119,10 @@ class StarSchema(ABC):
             ["product_key"],
         ).drop("product_key")
 
+    def evident_segment(self) -> Column:
+        """The segment of a fact's `product_code` where it is certain without `with_product`."""
+        return F.lit(None).cast("int")
+
     def with_institution(self, rows: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add columns of each row's buyer; an inner join drops the rows of unlisted buyers."""
         buyers = self.table("dim_institutions", "institution_id", *columns)
@@ -187,6 +191,10 @@ class DerivedStar(StarSchema):
         chosen = materialize(super().offers_on(lines, *_plain(columns)))
         return self._compared(chosen, columns).select(*dict.fromkeys([*lines.columns, *columns]))
 
+    def evident_segment(self) -> Column:
+        """The catalogue comes from the same staging as the facts, so it has all their products."""
+        return own_segment("product_code")
+
     def adopt(self, name: str, stored: DataFrame) -> None:
         """Serve a table from a stored copy from now on."""
         self._kept[name] = stored

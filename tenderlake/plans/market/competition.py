@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import comparable_price
+from tenderlake.functions.parsing import product_key
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.ordering import share_of_total, top_per_group
 from tenderlake.plans.curated.star import StarSchema
@@ -23,15 +24,24 @@ def opportunity_map(star: StarSchema, min_lines: int = MIN_SEGMENT_LINES) -> Dat
     per_line = materialize(star.offer_lines(*TENDER_LINE).groupBy(*TENDER_LINE).count())
     lines = star.tender_lines(*TENDER_LINE, "product_code")
     covered = lookup(lines, per_line.select("tender_no").distinct(), ["tender_no"], "semi")
-    counted = covered.join(per_line, list(TENDER_LINE), "left").fillna(0, "count")
+    counted = lookup(covered, per_line, TENDER_LINE, near=True).fillna(0, "count")
+    # One code stands for all that evidently share its segment; the others are looked up singly.
+    evident = star.evident_segment()
+    doubtful = F.when(evident.isNull(), F.col("product_code"))
+    products = counted.groupBy(evident.alias("evident"), doubtful.alias("doubtful")).agg(
+        F.min(product_key("product_code")).cast("string").alias("product_code"),
+        F.count("*").alias("lines"),
+        F.sum("count").alias("offers"),
+        F.count_if(F.col("count") == 0).alias("unanswered"),
+    )
     segments = (
-        star.with_product(counted, "segment", "segment_name")
+        star.with_product(products, "segment", "segment_name")
         .where(F.col("segment").isNotNull())
         .groupBy("segment", "segment_name")
         .agg(
-            F.count("*").alias("lines_published"),
-            F.avg("count").alias("offers_per_line"),
-            (F.count_if(F.col("count") == 0) / F.count("*")).alias("share_without_offers"),
+            F.sum("lines").alias("lines_published"),
+            (F.sum("offers") / F.sum("lines")).alias("offers_per_line"),
+            (F.sum("unanswered") / F.sum("lines")).alias("share_without_offers"),
         )
         .where(F.col("lines_published") >= min_lines)
     )

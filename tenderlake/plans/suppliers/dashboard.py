@@ -18,6 +18,7 @@ DASHBOARD_FOLDER = "supplier_dashboard"
 
 def build_dashboard(star: StarSchema, warehouse: Warehouse) -> DataFrame:
     """Publish the benchmarks and four panels from one segmentation; returns the benchmarks."""
+    star.keep(dim_products=["product_code", "segment", "segment_name"])
     matrix = SupplierMatrix.of(features.behaviour(star, "supplier_size", "supplier_name"))
     learned = warehouse.published(PROFILE_TABLE)
     if learned is None:

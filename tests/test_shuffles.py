@@ -94,3 +94,21 @@ def test_downloads_are_checked_without_arrow_workers(spark, dirty_dir, capsys):
     entry_points()["ingest_notices"](spark, dirty_dir).explain()
     plan = capsys.readouterr().out
     assert "_layout" in plan and "Arrow" not in plan
+
+
+def test_the_supplier_dashboard_builds_the_catalogue_once(shuffles_of):
+    assert shuffles_of("supplier_dashboard_build")("code") == 1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_a_lookup_that_keeps_neighbours_together_matches_only_equal_keys(strained_spark, how):
+    lines = ["1", "01", "", "é", None, "2", "è", "10", "1"]
+    keys = [(tender, line) for line in lines for tender in ("a", "b", None)]
+    numbered = [(*key, number) for number, key in enumerate(keys)]
+    rows = small_frame(strained_spark, numbered, "tender string, line string, own int")
+    other = small_frame(strained_spark, numbered[:16], "tender string, line string, theirs int")
+    apart, together = (
+        sorted(lookup(rows, other, ["tender", "line"], how, near).collect(), key=str)
+        for near in (False, True)
+    )
+    assert together == apart
