@@ -61,6 +61,11 @@ def open_candidates(star: StarSchema, today: date, *attributes: str) -> DataFram
     return _candidates(star, attributes, today)
 
 
+def with_track_record(offers: DataFrame, star: StarSchema) -> DataFrame:
+    """Add `prior_offers` and `prior_wins`, counted over all offers, to some candidates."""
+    return _with_history(offers, star, with_products=False, with_size=False)
+
+
 def _candidates(star: StarSchema, attributes: Sequence[str], open_on: date | None) -> DataFrame:
     wanted = set(attributes).union(*(_DERIVED_FROM.get(name, ()) for name in attributes))
     of_offer = {name: source for name, source in _OF_OFFER.items() if name in wanted}

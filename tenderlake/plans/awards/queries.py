@@ -27,6 +27,7 @@ from tenderlake.plans.awards.features import (
     candidates,
     labelled,
     open_candidates,
+    with_track_record,
 )
 from tenderlake.plans.awards.history import offer_history
 from tenderlake.plans.awards.models import AwardModel, TrainingData
@@ -306,8 +307,11 @@ def _split(spark: SparkSession, data_dir: str, today: date, *attributes: str) ->
 
 
 def _baseline_curve(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    _, test = splits.train_and_test(_split(spark, data_dir, today, *BASELINE_INPUTS))
-    return evaluation.curve(test.withColumn("probability", baseline_score()))
+    star = open_star(spark, data_dir)
+    offers = labelled(candidates(star, "bidders", *OUTCOME), today).drop("tender_no")
+    _, test = splits.train_and_test(splits.split_by_time(offers, with_position=False))
+    scored = with_track_record(test, star).withColumn("probability", baseline_score())
+    return evaluation.curve(scored)
 
 
 def _scored(

@@ -112,3 +112,7 @@ def test_a_lookup_that_keeps_neighbours_together_matches_only_equal_keys(straine
         for near in (False, True)
     )
     assert together == apart
+
+
+def test_offers_are_split_before_they_move_to_their_history_for_the_baseline(shuffles_of):
+    assert shuffles_of("classification_report")("offer_no", "bidders", "won") == 0
