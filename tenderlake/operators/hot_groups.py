@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.operators.joins import key_hash, stack
 from tenderlake.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tenderlake.maxGroupRows"
@@ -41,3 +42,14 @@ def split_hot(
     hot_groups = materialize(hot_groups)
     is_hot = fingerprint == F.col("_hot")
     return rows.join(hot_groups, is_hot, "anti"), rows.join(hot_groups, is_hot, "semi")
+
+
+def can_gather(keys: Sequence[str], *tables: DataFrame) -> bool:
+    """Whether all rows of stored tables whose keys are `near` each other fit one task.
+
+    A join of such tables needs no splitting, so either side can be aggregated in the join's own
+    shuffle. Null keys match nothing and are not counted.
+    """
+    keyed = stack(table.select(*keys) for table in tables).dropna()
+    hashes = keyed.select(key_hash(keys, near=True).alias("_hash"))
+    return split_hot(hashes, ["_hash"], max_group_rows(hashes.sparkSession))[1] is None

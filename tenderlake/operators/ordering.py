@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import join_groups
+from tenderlake.operators.joins import join_groups, key_hash
 from tenderlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def by_group(keys: Sequence[str]) -> WindowSpec:
+def by_group(keys: Sequence[str], near: bool = False) -> WindowSpec:
     """A window per group, led by the keys' hash so that its sort compares numbers, not text."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return Window.partitionBy(key_hash(keys, near), *keys)
 
 
 def whole(window: WindowSpec) -> WindowSpec:

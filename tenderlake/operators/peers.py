@@ -4,6 +4,7 @@ Groups of up to `MAX_PEERS` rows take one shuffle and a window over their sorted
 get the same answer from ranks and joins, which spread over the cluster. The rows are read several
 times and should come from a stored table. Rows with a null key have no peers and get nulls.
 Without `keyless` they are left out, which lets a lookup by the same keys share the shuffle.
+Steps that share it must agree on `near`, which is that of `key_hash`.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.hot_groups import split_hot
-from tenderlake.operators.joins import gathered, lookup, mark, stack
+from tenderlake.operators.joins import gathered, key_hash, lookup, mark, stack
 from tenderlake.operators.ordering import by_group, number_rows, whole
 from tenderlake.operators.quantiles import interpolate, quantiles
 from tenderlake.sources.scratch import materialize
@@ -40,6 +41,18 @@ def with_group_median(
     return stack([*parts, without_key(rows, keys)] if keyless else parts)
 
 
+def with_owners(rows: DataFrame, keys: Sequence[str], owner: str, near: bool = False) -> DataFrame:
+    """Add `owners`, the group's distinct owners. Rows with a null key are left out."""
+    ordinary, hot = split_hot(rows.dropna(subset=list(keys)), keys, MAX_PEERS)
+    owners = F.size(F.collect_set(owner).over(by_group(keys, near))).cast("long")
+    parts = [gathered(ordinary, keys, near).withColumn("owners", owners)]
+    if hot is not None:
+        hot = materialize(hot)
+        counts = hot.groupBy(*keys).agg(F.count_distinct(owner).alias("owners"))
+        parts.append(lookup(hot, counts, keys))
+    return stack(parts)
+
+
 def with_rival_median(
     rows: DataFrame, keys: Sequence[str], owner: str, value: Column | str, keyless: bool = True
 ) -> DataFrame:
@@ -60,18 +73,29 @@ def with_rival_median(
 
 
 def mark_members(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str, group_flag: str
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    group_flag: str,
+    near: bool = False,
 ) -> DataFrame:
     """Two `mark`s in one lookup: `flag` by all columns of `members`, and `group_flag` by `keys`.
 
     The members of a group are listed beside its rows; only those of hot groups are joined singly.
+    With `near`, for rows that `can_gather`, they are listed in the lookup's own shuffle.
     """
     member = F.struct(*(name for name in members.columns if name not in keys))
     complete = F.when(~_lacks_any(members.columns), member)
     ordinary, hot = split_hot(members.dropna(subset=list(keys)), keys, MAX_PEERS)
     listed = ordinary.select(*keys, complete.alias("_member"))
     groups = listed if hot is None else stack([listed, hot.select(*keys)])
-    marked = lookup(rows, groups.groupBy(*keys).agg(F.collect_set("_member").alias("_all")), keys)
+    if near and hot is None:
+        grouped = gathered(groups, keys, near).groupBy(key_hash(keys, near), *keys)
+    else:
+        grouped = groups.groupBy(*keys)
+    lists = grouped.agg(F.collect_set("_member").alias("_all")).select(*keys, "_all")
+    marked = lookup(rows, lists, keys, near=near)
     found = F.coalesce(F.array_contains("_all", member), F.lit(False))
     if hot is not None:
         marked = mark(marked, materialize(hot), members.columns, "_hot")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.calendar import DECISION_DAYS
 from tenderlake.functions.money import PRICE
+from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.joins import lookup, mark, stack
 from tenderlake.operators.peers import mark_members
 from tenderlake.plans.awards.history import HISTORY, SUPPLIER_DAY, daily_history
@@ -73,11 +74,14 @@ def _candidates(star: StarSchema, attributes: Sequence[str], open_on: date | Non
     offer_columns = [*IDENTITY, "offered_on", *of_offer.values()]
     with_history, with_products = not wanted.isdisjoint(HISTORY), "prior_products" in wanted
     with_outcome, reread = not wanted.isdisjoint(OUTCOME), {}
-    if with_history:
+    only_counted = with_outcome and "bidders" in wanted and "relative_price" not in wanted
+    if with_history or only_counted:
         reread["fact_offer_lines"] = offer_columns + (["product_code"] if with_products else [])
     if with_history or with_outcome:
         reread["fact_award_lines"] = [*_WINNER, *wanted.intersection(["institution_id"])]
     star.keep(**reread)
+    # Prices are compared line by line; without them, neighbouring lines can stay together.
+    near = only_counted and can_gather(TENDER_LINE, star.offer_lines(*TENDER_LINE))
 
     # What is the same for a whole line is joined to the lines, which are fewer and narrower. The
     # offers then move twice: to their line, and to their supplier's day.
@@ -87,12 +91,12 @@ def _candidates(star: StarSchema, attributes: Sequence[str], open_on: date | Non
         lines = mark(lines, star.award_lines("tender_no"), ["tender_no"], "decided")
     if "awarded_suppliers" in wanted:
         lines = star.with_institution(lines, "awarded_suppliers")
-    rows = star.offers_on(lines, *offer_columns, selective=bool(open_on))
+    rows = star.offers_on(lines, *offer_columns, selective=bool(open_on), near=near)
     rows = rows.withColumnsRenamed({source: name for name, source in of_offer.items()})
     if "budget_ratio" in wanted:
         rows = rows.withColumn("budget_ratio", budget_ratio())
     if with_outcome:
-        rows = mark_members(rows, star.award_lines(*_WINNER), TENDER_LINE, "won", "resolved")
+        rows = mark_members(rows, star.award_lines(*_WINNER), TENDER_LINE, "won", "resolved", near)
     if with_history:
         rows = _with_history(rows, star, with_products, "supplier_size" in wanted)
     elif "supplier_size" in wanted:

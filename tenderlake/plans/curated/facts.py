@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import CURRENCY, in_colones
 from tenderlake.functions.parsing import read_date, read_number
-from tenderlake.operators.joins import lookup
 from tenderlake.operators.latest import latest
-from tenderlake.operators.peers import with_rival_median
+from tenderlake.operators.peers import with_owners, with_rival_median
 from tenderlake.sources.schemas import (
     AWARD_LINE,
     DATE_COLUMNS,
@@ -79,10 +78,10 @@ def budget_ratio() -> Column:
     return F.try_divide("budget", "line_amount")
 
 
-def with_bidders(offers: DataFrame) -> DataFrame:
-    """Add `bidders`: the distinct suppliers on the tender line."""
-    bidders = offers.groupBy(*TENDER_LINE).agg(F.count_distinct("supplier_id").alias("bidders"))
-    return lookup(offers, bidders, TENDER_LINE)
+def with_bidders(offers: DataFrame, near: bool = False) -> DataFrame:
+    """Add `bidders`: the distinct suppliers on the tender line, which every offer must name."""
+    counted = with_owners(offers, TENDER_LINE, "supplier_id", near)
+    return counted.withColumnRenamed("owners", "bidders")
 
 
 def with_competition(offers: DataFrame) -> DataFrame:

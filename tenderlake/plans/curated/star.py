@@ -106,9 +106,11 @@ class StarSchema(ABC):
         """One row per (tender_no, line_no, offer_no)."""
         return self.table("fact_award_lines", *columns)
 
-    def offers_on(self, lines: DataFrame, *columns: str, selective: bool = False) -> DataFrame:
+    def offers_on(
+        self, lines: DataFrame, *columns: str, selective: bool = False, near: bool = False
+    ) -> DataFrame:
         """The offers on some tender lines, with the lines' columns; `selective` if they are few."""
-        return lookup(self.offer_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner")
+        return lookup(self.offer_lines(*TENDER_LINE, *columns), lines, TENDER_LINE, "inner", near)
 
     def with_product(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each line's product, null if its code names none."""
@@ -181,13 +183,15 @@ class DerivedStar(StarSchema):
         )
         self._kept.update(zip(missing, stored, strict=True))
 
-    def offers_on(self, lines: DataFrame, *columns: str, selective: bool = False) -> DataFrame:
+    def offers_on(
+        self, lines: DataFrame, *columns: str, selective: bool = False, near: bool = False
+    ) -> DataFrame:
         """Offers are compared within their line, so a selection of lines can be made first."""
         if _COMPARISON_INPUTS.keys().isdisjoint(columns) or self._is_kept(FACTS[1], columns):
-            return super().offers_on(lines, *columns)
+            return super().offers_on(lines, *columns, near=near)
         if not selective:
             wanted = list(dict.fromkeys([*TENDER_LINE, *columns]))
-            return lookup(self._offers_with_line(wanted), lines, TENDER_LINE, "inner")
+            return lookup(self._offers_with_line(wanted, near), lines, TENDER_LINE, "inner", near)
         chosen = materialize(super().offers_on(lines, *_plain(columns)))
         return self._compared(chosen, columns).select(*dict.fromkeys([*lines.columns, *columns]))
 
@@ -232,20 +236,20 @@ class DerivedStar(StarSchema):
         others = without_key(self.offer_lines(*_plain(columns)), TENDER_LINE)
         return stack([compared, others.withColumn(MONTH, F.lit(_UNDATED))])
 
-    def _offers_with_line(self, columns: Sequence[str]) -> DataFrame:
+    def _offers_with_line(self, columns: Sequence[str], near: bool = False) -> DataFrame:
         """The offers that name a line. Kept apart from the others, they are shuffled only once."""
         self.keep(fact_offer_lines=columns)
         named = self.offer_lines(*_plain(columns)).dropna(subset=list(TENDER_LINE))
-        return self._compared(named, columns).select(*columns)
+        return self._compared(named, columns, near).select(*columns)
 
-    def _compared(self, offers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _compared(self, offers: DataFrame, columns: Sequence[str], near: bool = False) -> DataFrame:
         if "relative_price" in columns:
             offers = facts.with_competition(offers)
             if "line_amount" in _plain(columns):
                 # Multiplying again costs less than carrying the amount through the shuffle.
                 offers = facts.with_line_amount(offers)
         elif "bidders" in columns:
-            offers = facts.with_bidders(offers)
+            offers = facts.with_bidders(offers, near)
         return self._beside_line(offers, columns)
 
     def _beside_line(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

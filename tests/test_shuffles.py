@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tenderlake.catalog import entry_points
+from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.joins import lookup
+from tenderlake.operators.peers import with_owners
 from tenderlake.sources.scratch import small_frame
 
 
@@ -116,3 +118,23 @@ def test_a_lookup_that_keeps_neighbours_together_matches_only_equal_keys(straine
 
 def test_offers_are_split_before_they_move_to_their_history_for_the_baseline(shuffles_of):
     assert shuffles_of("classification_report")("offer_no", "bidders", "won") == 0
+
+
+def test_bidders_are_counted_where_the_offers_meet_their_lines(shuffles_of):
+    shuffles = shuffles_of("roc_pr_curve")
+    assert shuffles("_other_line_no", "bidders") == 0
+    assert shuffles("tender_no", "line_no", "offered_on") == 1
+
+
+def test_owners_are_counted_alike_in_ordinary_and_hot_groups(strained_spark):
+    bids = [("1", "a"), ("1", "a"), ("1", None), ("2", None), (None, "a")]
+    bids += [("3", owner) for owner in ("a", "b", None)] * 10
+    rows = small_frame(strained_spark, bids, "line string, owner string")
+    counted = with_owners(rows, ["line"], "owner", near=True).groupBy("line", "owners").count()
+    assert sorted(counted.collect()) == [("1", 1, 3), ("2", 0, 1), ("3", 2, 30)]
+
+
+def test_neighbours_are_gathered_only_if_together_they_fit_a_task(strained_spark):
+    rows = strained_spark.range(100).selectExpr("if(id < 50, string(id), NULL) AS key")
+    assert can_gather(["key"], rows)
+    assert not can_gather(["key"], rows, rows)
