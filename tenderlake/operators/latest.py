@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import lookup, mentions, stack
+from tenderlake.operators.joins import gathered, key_hash, lookup, mentions, stack
 
 
 def latest(
@@ -13,6 +13,7 @@ def latest(
     keys: Sequence[str],
     columns: Collection[str] | None = None,
     headers: DataFrame | None = None,
+    near: bool = False,
     **flags: DataFrame,
 ) -> DataFrame:
     """One row per key: the greatest `period`, then the greatest other columns, left to right.
@@ -22,10 +23,13 @@ def latest(
     neither read nor shuffled. Each of `flags` becomes a column that says whether its table has
     the key too. With `headers`, which are unique by some of the keys, only rows that have a header
     remain, with its columns. The flags and the headers' join share the one shuffle of the rows.
+
+    With `near`, for tables that `can_gather`, neighbouring keys stay together in that shuffle, and
+    the result can serve as `headers` without moving again.
     """
     ranking = ["period", *(name for name in rows.columns if name not in (*keys, "period"))]
     wanted = [name for name in ranking if columns is None or name in columns]
-    if not wanted and not flags and headers is None:
+    if not wanted and not flags and headers is None and not near:
         return rows.select(*keys).distinct()
     deciding = ranking[: max(map(ranking.index, wanted), default=0) + 1]
     own = rows.select(*keys, *deciding)
@@ -34,9 +38,12 @@ def latest(
     if headers is not None:
         shared = [key for key in keys if key in headers.columns]
         inherited = [name for name in headers.columns if name not in shared]
-        versions = lookup(versions, headers, shared, "inner")
+        versions = lookup(versions, headers, shared, "inner", near)
         # Grouped by all that the lookup shuffles by, rows stay put unless it has split a hot key.
-        grouping.append(F.xxhash64(*shared))
+        grouping.append(key_hash(shared, near))
+    elif near:
+        versions = gathered(versions, keys, near)
+        grouping.insert(0, key_hash(keys, near))
     winners = versions.groupBy(*grouping).agg(
         F.max(F.struct(*deciding)).alias("row"),
         *((F.count(flag) > 0).alias(flag) for flag in flags),

@@ -1,7 +1,8 @@
 """The three fact tables: the latest version of every line, typed and with money in colones.
 
 Each function takes the columns that its caller needs and reads no more of staging than decides
-them. It may return further columns.
+them. It may return further columns. To `gather` is to look for hot keys first; where there are
+none, lines and headers are deduplicated and joined in one shuffle each.
 """
 
 from collections.abc import Collection, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import CURRENCY, in_colones
 from tenderlake.functions.parsing import read_date, read_number
+from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.latest import latest
 from tenderlake.operators.peers import with_owners, with_rival_median
 from tenderlake.sources.schemas import (
@@ -34,10 +36,14 @@ def typed(rows: DataFrame) -> DataFrame:
 
 
 def current(
-    rows: DataFrame, keys: Sequence[str], columns: Collection[str], **joined: DataFrame
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Collection[str],
+    near: bool = False,
+    **joined: DataFrame,
 ) -> DataFrame:
     """The latest staged row per key, typed; `joined` are the headers and flags of `latest`."""
-    return typed(latest(rows, keys, columns, **joined))
+    return typed(latest(rows, keys, columns, near=near, **joined))
 
 
 def tender_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
@@ -51,21 +57,25 @@ def tender_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
     return _converted(lines.withColumnRenamed("reserved_amount", "line_amount"))
 
 
-def offer_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
+def offer_lines(staging: Staging, columns: Collection[str], gather: bool = False) -> DataFrame:
     """What is offered: one row per offer line that has a header, before any comparison."""
     needed = _with_currency(columns)
     if "line_amount" in needed:
         needed |= {"quantity", "unit_price"}
-    headers = current(staging("stg_offers"), ["offer_no"], needed)
-    lines = _converted(current(staging("stg_offer_lines"), OFFER_LINE, needed, headers=headers))
+    offers, versions = staging("stg_offers"), staging("stg_offer_lines")
+    near = gather and can_gather(["offer_no"], offers, versions)
+    headers = current(offers, ["offer_no"], needed, near)
+    lines = _converted(current(versions, OFFER_LINE, needed, near, headers=headers))
     return with_line_amount(lines) if "line_amount" in needed else lines
 
 
-def award_lines(staging: Staging, columns: Collection[str]) -> DataFrame:
+def award_lines(staging: Staging, columns: Collection[str], gather: bool = False) -> DataFrame:
     """What is won: one row per winner of a decided line, each with the line's whole amount."""
     needed = _with_currency(columns)
-    decisions = current(staging("stg_awards"), TENDER_LINE, needed - {"product_code"})
-    return _converted(current(staging("stg_award_lines"), AWARD_LINE, needed, headers=decisions))
+    awards, versions = staging("stg_awards"), staging("stg_award_lines")
+    near = gather and can_gather(TENDER_LINE, awards, versions)
+    decisions = current(awards, TENDER_LINE, needed - {"product_code"}, near)
+    return _converted(current(versions, AWARD_LINE, needed, near, headers=decisions))
 
 
 def with_line_amount(offers: DataFrame) -> DataFrame:

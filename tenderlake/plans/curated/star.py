@@ -178,9 +178,7 @@ class DerivedStar(StarSchema):
             for name, columns in columns_by_table.items()
             if not self._is_kept(name, _plain(columns))
         }
-        stored = map_concurrently(
-            self.spark, lambda name: materialize(self.table(name, *missing[name])), missing
-        )
+        stored = map_concurrently(self.spark, lambda each: self._store(*each), missing.items())
         self._kept.update(zip(missing, stored, strict=True))
 
     def offers_on(
@@ -203,6 +201,13 @@ class DerivedStar(StarSchema):
         """Serve a table from a stored copy from now on."""
         self._kept[name] = stored
 
+    def _store(self, name: str, columns: Sequence[str]) -> DataFrame:
+        derive = {FACTS[1]: facts.offer_lines, FACTS[2]: facts.award_lines}.get(name)
+        if derive is None or not columns:
+            return materialize(self.table(name, *columns))
+        rows = derive(self._staging, columns, gather=True)
+        return materialize(rows.select(*dict.fromkeys(columns)))
+
     def _is_kept(self, name: str, columns: Collection[str]) -> bool:
         return name in self._kept and set(columns) <= set(self._kept[name].columns)
 

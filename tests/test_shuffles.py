@@ -138,3 +138,9 @@ def test_neighbours_are_gathered_only_if_together_they_fit_a_task(strained_spark
     rows = strained_spark.range(100).selectExpr("if(id < 50, string(id), NULL) AS key")
     assert can_gather(["key"], rows)
     assert not can_gather(["key"], rows, rows)
+
+
+def test_headers_are_deduplicated_where_they_meet_their_lines(shuffles_of):
+    shuffles = shuffles_of("supplier_features")
+    assert shuffles("offer_no", "max") == shuffles("tender_no", "line_no", "max") == 0
+    assert shuffles("_other_offer_no") == shuffles("_other_line_no", "line_amount") == 0
