@@ -22,14 +22,14 @@ MAX_PEERS = 1_000
 
 
 def with_group_median(
-    rows: DataFrame, keys: Sequence[str], value: str, keyless: bool = True
+    rows: DataFrame, keys: Sequence[str], value: str, keyless: bool = True, near: bool = False
 ) -> DataFrame:
     """Add `group_rows` and `group_median`, the median of the group's values, own included."""
     ordinary, hot = split_hot(rows.dropna(subset=list(keys)), keys, MAX_PEERS)
-    group = whole(by_group(keys).orderBy(value))
+    group = whole(by_group(keys, near).orderBy(value))
     values = F.col("_values")
     lower, upper = (F.get(values, place - 1) for place in _middle_places(F.size(values)))
-    listed = gathered(ordinary, keys).withColumns(
+    listed = gathered(ordinary, keys, near).withColumns(
         {"group_rows": F.count("*").over(group), "_values": F.collect_list(value).over(group)}
     )
     parts = [listed.withColumn("group_median", interpolate(lower, upper, 0.5)).drop("_values")]

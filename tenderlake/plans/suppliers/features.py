@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import AMOUNT, PRICE, reportable
 from tenderlake.functions.text import matching_terms
+from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.joins import lookup, mark, merge_groups
 from tenderlake.operators.ordering import top_per_group
 from tenderlake.operators.peers import mark_members, with_group_median
@@ -118,8 +119,9 @@ def _volume() -> list[Column]:
 def _compared_bids(star: StarSchema) -> DataFrame:
     """Each bid against all rows of its line, anonymous and own ones included, and its outcome."""
     bids = star.offer_lines(*_BID, *PRICE).select(*_BID, reportable("unit_price").alias("price"))
-    compared = with_group_median(bids, TENDER_LINE, "price", keyless=False)
-    marked = mark_members(compared, star.award_lines(*_BID), TENDER_LINE, "won", "resolved")
+    near = can_gather(TENDER_LINE, bids)
+    compared = with_group_median(bids, TENDER_LINE, "price", keyless=False, near=near)
+    marked = mark_members(compared, star.award_lines(*_BID), TENDER_LINE, "won", "resolved", near)
     comparable = (F.col("group_rows") >= 2) & (F.col("group_median") > 0)
     return marked.dropna(subset="supplier_id").select(
         "supplier_id",

@@ -144,3 +144,7 @@ def test_headers_are_deduplicated_where_they_meet_their_lines(shuffles_of):
     shuffles = shuffles_of("supplier_features")
     assert shuffles("offer_no", "max") == shuffles("tender_no", "line_no", "max") == 0
     assert shuffles("_other_offer_no") == shuffles("_other_line_no", "line_amount") == 0
+
+
+def test_winners_are_listed_where_they_meet_the_bids(shuffles_of):
+    assert shuffles_of("profile_size_association")("_all") == 0
