@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.money import AMOUNT, PRICE, reportable
 from tenderlake.functions.text import matching_terms
 from tenderlake.operators.hot_groups import can_gather
-from tenderlake.operators.joins import lookup, mark, merge_groups
+from tenderlake.operators.joins import lookup, mark, merge_groups, stack
 from tenderlake.operators.ordering import top_per_group
 from tenderlake.operators.peers import mark_members, with_group_median
 from tenderlake.operators.quantiles import quantiles
@@ -144,8 +144,10 @@ def _reach(star: StarSchema) -> DataFrame:
             F.nullif(F.count_distinct("institution_id"), F.lit(0)).alias("institutions"),
         )
     )
+    evident = star.evident_segment()
+    looked_up = star.with_product(bids.where(evident.isNull()), "segment")
     segments = (
-        star.with_product(bids, "segment")
+        stack([bids.where(evident.isNotNull()).withColumn("segment", evident), looked_up])
         .groupBy("supplier_id")
         .agg(F.count_distinct("segment").alias("segments"))
     )

@@ -9,6 +9,7 @@ from tenderlake.catalog import entry_points
 from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.peers import with_owners
+from tenderlake.plans.curated.star import DerivedStar
 from tenderlake.sources.scratch import small_frame
 
 
@@ -148,3 +149,20 @@ def test_headers_are_deduplicated_where_they_meet_their_lines(shuffles_of):
 
 def test_winners_are_listed_where_they_meet_the_bids(shuffles_of):
     assert shuffles_of("profile_size_association")("_all") == 0
+
+
+def test_only_irregular_codes_move_to_the_catalogue_for_their_segment(spark):
+    evident_and_listed = {
+        "4300000000000001": (43, 43),
+        " 0700000000000002 ": (7, 7),
+        "700000000000002": (None, 7),
+        "004300000000000001": (None, 43),
+        "430000000000000100000009": (None, None),
+        "43": (None, None),
+        None: (None, None),
+    }
+    codes = small_frame(spark, zip(evident_and_listed), "product_code string")
+    star = DerivedStar(spark, lambda name: codes)
+    rows = star.with_product(codes, "segment").withColumn("evident", star.evident_segment())
+    found = {row.product_code: (row.evident, row.segment) for row in rows.collect()}
+    assert found == evident_and_listed
