@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.hot_groups import max_group_rows, split_hot
-from tenderlake.operators.joins import join_groups
+from tenderlake.operators.joins import gathered, join_groups
 from tenderlake.operators.ordering import by_group, running_totals, whole
 from tenderlake.sources.scratch import materialize
 
@@ -97,7 +97,7 @@ def interpolate(lower: Column, upper: Column, fraction: Column | float) -> Colum
 def _rank_all(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every value the 0-based ranks `_first` to `_last` that it covers among `_size`."""
     ascending = by_group(keys).orderBy("_value")
-    ranked = values.withColumns(
+    ranked = gathered(values, keys).withColumns(
         {"_first": F.row_number().over(ascending) - 1, "_size": F.count("*").over(whole(ascending))}
     )
     return ranked.withColumn("_last", F.col("_first"))

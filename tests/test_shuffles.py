@@ -9,6 +9,7 @@ from tenderlake.catalog import entry_points
 from tenderlake.operators.hot_groups import can_gather
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.peers import with_owners
+from tenderlake.operators.quantiles import quantiles
 from tenderlake.plans.curated.star import DerivedStar
 from tenderlake.sources.scratch import small_frame
 
@@ -166,3 +167,9 @@ def test_only_irregular_codes_move_to_the_catalogue_for_their_segment(spark):
     rows = star.with_product(codes, "segment").withColumn("evident", star.evident_segment())
     found = {row.product_code: (row.evident, row.segment) for row in rows.collect()}
     assert found == evident_and_listed
+
+
+def test_quantiles_shuffle_only_keys_and_values(strained_spark):
+    rows = small_frame(strained_spark, [("a", 1.0), ("a", 2.0)], "key string, price double")
+    shuffles = shuffled_columns(quantiles(rows, ["key"], "price", {"median": 0.5}))
+    assert [columns for columns in shuffles if "_value" in columns] == [{"key", "_value"}]
