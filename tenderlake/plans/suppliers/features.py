@@ -136,8 +136,11 @@ def _reach(star: StarSchema) -> DataFrame:
     """Per supplier: the tenders, buyers and segments that it bid in, and the money that it won."""
     bids = star.offer_lines(*_BID, "product_code").dropna(subset=list(_BID))
     buyers = star.tender_lines("tender_no", "institution_id").distinct()
+    # With the hash that the lookup shuffles by, the repeats are dropped where they lie.
     tenders = (
-        lookup(bids.select("supplier_id", "tender_no").distinct(), buyers, ["tender_no"])
+        lookup(bids.select("supplier_id", "tender_no"), buyers, ["tender_no"])
+        .withColumn("_hash", F.xxhash64("tender_no"))
+        .distinct()
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("tenders"),

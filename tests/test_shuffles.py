@@ -173,3 +173,8 @@ def test_quantiles_shuffle_only_keys_and_values(strained_spark):
     rows = small_frame(strained_spark, [("a", 1.0), ("a", 2.0)], "key string, price double")
     shuffles = shuffled_columns(quantiles(rows, ["key"], "price", {"median": 0.5}))
     assert [columns for columns in shuffles if "_value" in columns] == [{"key", "_value"}]
+
+
+def test_a_suppliers_tenders_are_counted_where_they_meet_their_buyers(shuffles_of):
+    # Staged offers, staged winners, compared bids, listed winners, and the bids to their buyers.
+    assert shuffles_of("supplier_matrix")("supplier_id", "tender_no") == 5
