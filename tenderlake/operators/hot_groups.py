@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import key_hash, stack
@@ -11,6 +11,8 @@ from tenderlake.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.tenderlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 500
+# On average a pool of groups holds this share of the rows that make one group hot.
+_POOL_FILL = 0.25
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,15 +27,22 @@ def split_hot(
 
     A group is hot beyond `spark.tenderlake.maxGroupRows` rows, or beyond `at_most` if that is
     lower. Groups are counted by hash, so a collision can only send an ordinary group the hot way.
+    With `at_most`, most groups are taken to be tiny. They are first counted in pools, and singly
+    only where a whole pool is beyond the limit, as that of a hot group must be.
     The rows are read several times and should come from a stored table.
     """
     limit = max_group_rows(rows.sparkSession)
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("_hot")).count()
-    hot_groups = sizes.where(F.col("count") > min(limit, at_most or limit)).select("_hot")
-
-    # Sorted, the limit takes one job instead of trying ever more partitions.
-    listed = [group[0] for group in hot_groups.sort("_hot").take(MAX_LISTED_GROUPS + 1)]
+    fingerprint, suspects = F.xxhash64(*keys), rows
+    if at_most:
+        limit, total = min(limit, at_most), rows.count()
+        pool = F.pmod(fingerprint, F.lit(int(total / (max(limit, 1) * _POOL_FILL)) + 1))
+        crowded = _listed(_beyond(rows, pool, limit)) if total > limit else []
+        if not crowded:
+            return rows, None
+        if len(crowded) <= MAX_LISTED_GROUPS:
+            suspects = rows.where(pool.isin(crowded))
+    hot_groups = _beyond(suspects, fingerprint, limit)
+    listed = _listed(hot_groups)
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_GROUPS:
@@ -53,3 +62,12 @@ def can_gather(keys: Sequence[str], *tables: DataFrame) -> bool:
     keyed = stack(table.select(*keys) for table in tables).dropna()
     hashes = keyed.select(key_hash(keys, near=True).alias("_hash"))
     return split_hot(hashes, ["_hash"], max_group_rows(hashes.sparkSession))[1] is None
+
+
+def _beyond(rows: DataFrame, group: Column, limit: int) -> DataFrame:
+    return rows.groupBy(group.alias("_hot")).count().where(F.col("count") > limit).select("_hot")
+
+
+def _listed(groups: DataFrame) -> list[int]:
+    # Sorted, the limit takes one job instead of trying ever more partitions.
+    return [group[0] for group in groups.sort("_hot").take(MAX_LISTED_GROUPS + 1)]

@@ -3,10 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, GroupedData
 
 from tenderlake.catalog import entry_points
-from tenderlake.operators.hot_groups import can_gather
+from tenderlake.operators.hot_groups import can_gather, split_hot
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.peers import with_owners
 from tenderlake.operators.quantiles import quantiles
@@ -178,3 +178,17 @@ def test_quantiles_shuffle_only_keys_and_values(strained_spark):
 def test_a_suppliers_tenders_are_counted_where_they_meet_their_buyers(shuffles_of):
     # Staged offers, staged winners, compared bids, listed winners, and the bids to their buyers.
     assert shuffles_of("supplier_matrix")("supplier_id", "tender_no") == 5
+
+
+def test_a_hot_group_is_found_without_a_count_for_every_tiny_one(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("if(id < 1001, -1, if(id < 2001, -2, id)) AS key")
+    tallies, count = [], GroupedData.count
+
+    def watched(groups):
+        tallies.append(count(groups))
+        return tallies[-1]
+
+    monkeypatch.setattr(GroupedData, "count", watched)
+    ordinary, hot = split_hot(rows, ["key"], 1_000)
+    assert (ordinary.count(), hot.count()) == (18_999, 1_001)
+    assert sum(tally.count() for tally in tallies) < 1_000
