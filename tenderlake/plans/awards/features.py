@@ -79,7 +79,7 @@ def _candidates(star: StarSchema, attributes: Sequence[str], open_on: date | Non
         reread["fact_offer_lines"] = offer_columns + (["product_code"] if with_products else [])
     if with_history or with_outcome:
         reread["fact_award_lines"] = [*_WINNER, *wanted.intersection(["institution_id"])]
-    star.keep(**reread)
+    star.keep(gather=only_counted, **reread)
     # Prices are compared line by line; without them, neighbouring lines can stay together.
     near = only_counted and can_gather(TENDER_LINE, star.offer_lines(*TENDER_LINE))
 

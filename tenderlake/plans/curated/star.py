@@ -73,8 +73,11 @@ class StarSchema(ABC):
         """A table with at least these columns."""
 
     @abstractmethod
-    def keep(self, **columns_by_table: Collection[str]) -> None:
-        """Announce columns that will be read more than once, to make reading them cheap."""
+    def keep(self, gather: bool = False, **columns_by_table: Collection[str]) -> None:
+        """Announce columns that will be read more than once, to make reading them cheap.
+
+        To `gather` costs a look for hot keys, and saves a shuffle each of offers and of awards.
+        """
 
     def newest_publication(self) -> date | None:
         """The day on which the last tender was published."""
@@ -145,7 +148,7 @@ class PublishedStar(StarSchema):
         self._first_month = first_month
         self._opened: dict[str, DataFrame] = {}
 
-    def keep(self, **columns_by_table: Collection[str]) -> None:
+    def keep(self, gather: bool = False, **columns_by_table: Collection[str]) -> None:
         """Stored tables are cheap to read as they are."""
 
     def newest_publication(self) -> date | None:
@@ -171,14 +174,16 @@ class DerivedStar(StarSchema):
         self._staging = staging
         self._kept: dict[str, DataFrame] = {}
 
-    def keep(self, **columns_by_table: Collection[str]) -> None:
+    def keep(self, gather: bool = False, **columns_by_table: Collection[str]) -> None:
         """Deduplicate and type the announced columns once, into scratch tables."""
         missing = {
             name: _plain(columns)
             for name, columns in columns_by_table.items()
             if not self._is_kept(name, _plain(columns))
         }
-        stored = map_concurrently(self.spark, lambda each: self._store(*each), missing.items())
+        stored = map_concurrently(
+            self.spark, lambda name: self._store(name, missing[name], gather), missing
+        )
         self._kept.update(zip(missing, stored, strict=True))
 
     def offers_on(
@@ -201,9 +206,9 @@ class DerivedStar(StarSchema):
         """Serve a table from a stored copy from now on."""
         self._kept[name] = stored
 
-    def _store(self, name: str, columns: Sequence[str]) -> DataFrame:
+    def _store(self, name: str, columns: Sequence[str], gather: bool) -> DataFrame:
         derive = {FACTS[1]: facts.offer_lines, FACTS[2]: facts.award_lines}.get(name)
-        if derive is None or not columns:
+        if not (gather and derive and columns):
             return materialize(self.table(name, *columns))
         rows = derive(self._staging, columns, gather=True)
         return materialize(rows.select(*dict.fromkeys(columns)))

@@ -49,7 +49,11 @@ def bidding_volume(star: StarSchema) -> DataFrame:
 
 def behaviour(star: StarSchema, *register_columns: str) -> DataFrame:
     """Each bidder's `MEASURES`, after the columns asked for from the supplier register."""
-    star.keep(fact_offer_lines=[*_BID, "product_code", *PRICE], fact_award_lines=[*_BID, *AMOUNT])
+    star.keep(
+        gather=True,
+        fact_offer_lines=[*_BID, "product_code", *PRICE],
+        fact_award_lines=[*_BID, *AMOUNT],
+    )
     bids, reach = run_concurrently(
         star.spark, lambda: materialize(_compared_bids(star)), lambda: materialize(_reach(star))
     )

@@ -176,8 +176,8 @@ def test_quantiles_shuffle_only_keys_and_values(strained_spark):
 
 
 def test_a_suppliers_tenders_are_counted_where_they_meet_their_buyers(shuffles_of):
-    # Staged offers, staged winners, compared bids, listed winners, and the bids to their buyers.
-    assert shuffles_of("supplier_matrix")("supplier_id", "tender_no") == 5
+    # Staged offers, staged winners, compared bids, and the bids to their buyers.
+    assert shuffles_of("supplier_matrix")("supplier_id", "tender_no") == 4
 
 
 def test_a_hot_group_is_found_without_a_count_for_every_tiny_one(spark, monkeypatch):
